@@ -1,0 +1,21 @@
+"""Join helpers that only broadcast what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension we ship to every executor: a few MB of narrow rows.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only when it holds at most ``max_rows`` rows.
+
+    The size is checked with a bounded count (it stops after ``max_rows + 1``
+    rows).  Beyond the bound the frame is returned unhinted and Spark picks a
+    shuffle join, or a broadcast at runtime if adaptive execution measures the
+    side as small.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
