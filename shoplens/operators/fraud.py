@@ -73,13 +73,20 @@ def accepted_clicks(clicks: DataFrame, bans: DataFrame) -> DataFrame:
     )
 
 
-def fraud_counters(counts: DataFrame, bans: DataFrame) -> DataFrame:
-    """Accepted clicks per (day, user_id, ads_id), with ``banned`` for listed users."""
-    kept = counts.join(bans, "user_id", "left").where(is_accepted(F.col("batch")))
-    return kept.groupBy("day", "user_id", "ads_id").agg(
-        F.sum("n").cast("long").alias("clicks"),
+def fraud_counters(counts: DataFrame, bans: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """Accepted clicks per (day, user_id, ads_id), with ``banned`` for listed users.
+
+    With ``keep_zero`` every (day, user, ad) of ``counts`` is returned, zero
+    when none of its clicks were accepted, so a republished counter can
+    replace an outdated one.
+    """
+    joined = counts.join(bans, "user_id", "left")
+    accepted = F.when(is_accepted(F.col("batch")), F.col("n")).otherwise(F.lit(0))
+    counters = joined.groupBy("day", "user_id", "ads_id").agg(
+        F.sum(accepted).cast("long").alias("clicks"),
         F.max(F.col("from_start").isNotNull()).alias("banned"),
-    ).where(F.col("clicks") > 0)
+    )
+    return counters if keep_zero else counters.where(F.col("clicks") > 0)
 
 
 def blacklist_report(bans: DataFrame, seconds: int = ARRIVAL_BATCH_SECONDS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import math
 import os
 
@@ -26,8 +27,8 @@ def _norm(value):
         return round(value, 9)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if hasattr(value, "tzinfo") and value is not None and getattr(value, "tzinfo", None) is not None:
-        return value.replace(tzinfo=None) - (value.utcoffset() or 0)
+    if isinstance(value, _dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     return value
 
 
