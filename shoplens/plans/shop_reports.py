@@ -39,27 +39,33 @@ def cohort_actions(spark: SparkSession, folder: str, condition=DEFAULT_COHORT) -
     return coh.cohort_actions(tables.visit_actions(spark, folder), tables.user_profiles(spark, folder), condition)
 
 
-def cohort_profile_filter(
-    spark: SparkSession,
-    folder: str,
-    condition=DEFAULT_COHORT,
-    professionals=("engineer", "teacher", "designer"),
-    city_names=None,
-    gender="female",
-    keywords=None,
-    category_ids=None,
-) -> DataFrame:
-    """The cohort narrowed by profession and gender (other conditions open by default)."""
+# The reporting cohort narrowed to female engineers and teachers; other conditions open.
+DEFAULT_PROFILE_CONDITION = {
+    "startDate": "2026-10-03", "endDate": "2026-10-28", "startAge": "20", "endAge": "50",
+    "professionals": "engineer,teacher", "city": "", "gender": "female",
+    "keywords": "", "categoryIds": "",
+}
+
+
+def cohort_profile_filter(spark: SparkSession, folder: str, condition=None) -> DataFrame:
+    """Cohort actions narrowed by profession, city, gender, search keywords and categories.
+
+    ``condition`` is a mapping or JSON text with the cohort keys plus
+    ``professionals``, ``city``, ``gender``, ``keywords`` and ``categoryIds``
+    as comma-separated values; an empty value leaves that condition open.
+    """
+    condition = DEFAULT_PROFILE_CONDITION if condition is None else condition
+    filters = coh.ProfileFilters.parse(condition)
     return coh.cohort_profile_filter(
         tables.visit_actions(spark, folder),
         tables.user_profiles(spark, folder),
         tables.city_dim(spark, folder),
         condition,
-        professionals=professionals,
-        city_names=city_names,
-        gender=gender,
-        keywords=keywords,
-        category_ids=category_ids,
+        professionals=filters.professionals,
+        city_names=filters.city_names,
+        gender=filters.gender,
+        keywords=filters.keywords,
+        category_ids=filters.category_ids,
     )
 
 
@@ -205,6 +211,17 @@ def area_product_report(
     return report
 
 
+# Target page flow of the conversion report: pages 1 through 7 in order.
+DEFAULT_PAGE_FLOW = "1,2,3,4,5,6,7"
+
+
+def page_flow_conversion(spark: SparkSession, folder: str, flow: str = DEFAULT_PAGE_FLOW) -> DataFrame:
+    """Sessions stepping from each page of ``flow`` to the next, and the conversion rate."""
+    from shoplens.operators.pageflow import page_flow_conversion as conversion
+
+    return conversion(tables.visit_actions(spark, folder), flow)
+
+
 def recode_characters(spark: SparkSession, folder: str, source: str = "aeiou", target: str = "AEIOU") -> DataFrame:
     """Search keywords with their vowels recoded (a demonstration of literal recoding)."""
     from shoplens.functions.text import recode_characters as recode
