@@ -36,15 +36,22 @@ def batch_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("user_id", "day", "ads_id", "batch").agg(F.count(F.lit(1)).alias("n"))
 
 
-def ban_batches(counts: DataFrame, blocked: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def ban_batches(counts: DataFrame, blocked: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                broadcast_blocked: bool | None = None) -> DataFrame:
     """Every listed user: ``user_id, ban_batch, from_start``.
 
     ``counts`` are :func:`batch_counts`.  Members of ``blocked`` are listed
     from the start (``ban_batch`` null); anyone else at the first batch
     where a running (day, ad) sum of their clicks reaches ``threshold``.
+    ``broadcast_blocked`` says whether the initial list is known to be
+    small; when ``None`` its size is checked with a bounded count.
     """
     initial = blocked.select("user_id").distinct()
-    candidates = counts.join(broadcast_if_bounded(initial), "user_id", "left_anti")
+    if broadcast_blocked is None:
+        hinted = broadcast_if_bounded(initial)
+    else:
+        hinted = F.broadcast(initial) if broadcast_blocked else initial
+    candidates = counts.join(hinted, "user_id", "left_anti")
     running = F.sum("n").over(
         Window.partitionBy("user_id", "day", "ads_id")
         .orderBy("batch")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,17 +43,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, job state and lineage-cutting tables live here so
-    that they survive the loss of any executor.  The folder must be set by the
-    deployment; jobs never fall back to a machine-local path.
+    that they survive the loss of any executor.  On a cluster the folder must
+    be set by the deployment.  Only a single-machine ``local`` session
+    without one gets a fresh scratch folder, since there every task shares
+    the one machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running stateful or checkpointing jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "before running stateful or checkpointing jobs"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

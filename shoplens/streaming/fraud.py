@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from shoplens.operators import ads, fraud
+from shoplens.operators.joins import DEFAULT_BROADCAST_ROWS
 from shoplens.sources.serving import ServingStore
 from shoplens.streaming.tables import BatchTable
 
@@ -76,7 +77,9 @@ class ClickFraudStream:
                  threshold: int = fraud.DEFAULT_THRESHOLD):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.blocked = blocked.select("user_id")
+        self.blocked = blocked.select("user_id").distinct()
+        # The initial list is fixed for the life of the stream: check its size once.
+        self.broadcast_blocked = self.blocked.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
         self.threshold = threshold
         self.checkpoint = f"{self.root}/checkpoint"
         self.counts = BatchTable(spark, f"{self.root}/counts", COUNTS_SCHEMA,
@@ -96,26 +99,31 @@ class ClickFraudStream:
 
     def handle_batch(self, raw: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of raw messages."""
-        clicks = fraud.with_arrival_batch(ads.valid_clicks(raw))
-        deltas = fraud.batch_counts(clicks).withColumn("bucket", _bucket(F.col("user_id")))
-        self.counts.append(deltas, batch_id)
-
-        written = self.counts.history().where(F.col("batch_id") == batch_id)
-        touched = written.select("bucket", "user_id").distinct()
-        history = self._history(touched)
-        bans = fraud.ban_batches(history, self.blocked, self.threshold)
-        touched_bans = bans.join(touched.select("user_id"), "user_id", "left_semi")
-        listed = touched_bans.unionByName(
-            self.blocked.distinct().select(
+        clicks = fraud.with_arrival_batch(ads.valid_clicks(raw)).persist()
+        history = bans = None
+        try:
+            deltas = fraud.batch_counts(clicks).withColumn("bucket", _bucket(F.col("user_id")))
+            self.counts.append(deltas, batch_id)
+
+            written = self.counts.history().where(F.col("batch_id") == batch_id)
+            touched = written.select("bucket", "user_id").distinct()
+            history = self._history(touched).persist()
+            bans = fraud.ban_batches(history, self.blocked, self.threshold, self.broadcast_blocked).persist()
+            touched_bans = bans.join(touched.select("user_id"), "user_id", "left_semi")
+            initial = self.blocked.select(
                 "user_id", F.lit(None).cast("long").alias("ban_batch"), F.lit(True).alias("from_start")
             )
-        ).dropDuplicates(["user_id"])
-        counters = fraud.fraud_counters(history, bans, keep_zero=True)
-
-        self.accepted.append(fraud.accepted_clicks(clicks, bans), batch_id)
-        self.counters.append(counters, batch_id)
-        self.bans.append(listed, batch_id)
-        self.store.upsert(fraud.fraud_state_entries(counters, listed), batch_id)
+            listed = touched_bans.unionByName(initial).dropDuplicates(["user_id"])
+            counters = fraud.fraud_counters(history, bans, keep_zero=True)
+
+            self.accepted.append(fraud.accepted_clicks(clicks, bans), batch_id)
+            self.counters.append(counters, batch_id)
+            self.bans.append(listed, batch_id)
+            self.store.upsert(fraud.fraud_state_entries(counters, listed), batch_id)
+        finally:
+            for frame in (clicks, history, bans):
+                if frame is not None:
+                    frame.unpersist()
 
     def start(self, raw: DataFrame, available_now: bool = True,
               processing_time: str = "5 seconds", query_name: str | None = None) -> StreamingQuery:
