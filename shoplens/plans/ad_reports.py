@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import ads
 from shoplens.operators import fraud
 from shoplens.sources import tables
+from shoplens.sources.serving import ServingStore
 
 
 def _clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +47,18 @@ def daily_area_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return ads.daily_area_ad_clicks(_clicks(spark, folder))
 
 
-def ad_counts_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Dashboard totals per (day, area, city, ads_id) over the whole log."""
-    return ads.ad_counts(_clicks(spark, folder))
+def ad_counts_backfill(spark: SparkSession, folder: str, serving_root: str | None = None,
+                       version: int = 0) -> DataFrame:
+    """Dashboard totals per (day, area, city, ads_id) over the whole log.
+
+    With ``serving_root`` the totals also overwrite the serving hash
+    ``date:area:city:ads`` as absolute values at ``version`` (use a version
+    above the stream's last batch id to repair a running dashboard).
+    """
+    counts = ads.ad_counts(_clicks(spark, folder))
+    if serving_root is not None:
+        ServingStore(spark, serving_root).upsert(ads.ad_count_entries(counts), version)
+    return counts
 
 
 def serving_keys(spark: SparkSession, folder: str) -> DataFrame:

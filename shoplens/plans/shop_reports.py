@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens import schemas
 from shoplens.operators import categories as cat
 from shoplens.operators import cohort as coh
 from shoplens.operators import regions as reg
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources import tables
 
 # The reporting cohort: actions logged 2026-10-03 to 2026-10-28 by users aged 20 to 50.
@@ -18,7 +20,7 @@ DEFAULT_COHORT = coh.CohortCondition(
 
 def scan_visit_actions(spark: SparkSession, folder: str) -> DataFrame:
     """The visit log bound to the 13 action columns, failing on a missing column."""
-    return tables.scan_typed_table(spark, tables.table_path(folder, "visit_action"), tables.schemas.VISIT_ACTION)
+    return tables.scan_typed_table(spark, tables.table_path(folder, "visit_action"), schemas.VISIT_ACTION)
 
 
 def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,13 +119,18 @@ def top_sessions_per_category(spark: SparkSession, folder: str, n: int = 10) ->
 def category_session_reports(
     actions: DataFrame, users: DataFrame, condition=DEFAULT_COHORT, n_categories: int = 10, n_sessions: int = 10
 ) -> tuple[DataFrame, DataFrame]:
-    """The two cohort reports: top categories (task "01") and their top sessions (task "02")."""
-    cohort = coh.cohort_actions(actions, users, condition).select(
-        "session_id", "click_category_id", "order_category_ids", "pay_category_ids"
-    )
-    top = cat.top_categories(cohort, n_categories)
-    clicks = cat.semi_join_top_categories(cohort, top)
-    sessions = cat.top_sessions_per_category(cat.category_session_clicks(clicks), n_sessions).select(
+    """The two cohort reports: top categories (task "01") and their top sessions (task "02").
+
+    Both come from one (category, kind, click session) summary of the cohort,
+    checkpointed to the shared folder, so the visit log is scanned and joined
+    to the profiles once; left lazy, Catalyst would push each report's own
+    filters into the summary and scan the log twice.
+    """
+    ensure_checkpoint_dir(actions.sparkSession)
+    summary = cat.category_session_summary(coh.cohort_actions(actions, users, condition)).checkpoint(eager=True)
+    top = cat.top_categories_from_summary(summary, n_categories)
+    clicks = cat.top_category_session_clicks(summary, top)
+    sessions = cat.top_sessions_per_category(clicks, n_sessions).select(
         F.lit(cat.SESSION_TASK_ID).alias("task_id"), "category_id", "session_id", "click_count"
     )
     return top, sessions
@@ -146,7 +153,7 @@ def category_session_report(
     from shoplens.sources import jdbc
 
     actions = scan_visit_actions(spark, folder)
-    users = tables.scan_typed_table(spark, tables.table_path(folder, "user_profile"), tables.schemas.USER_PROFILE)
+    users = tables.scan_typed_table(spark, tables.table_path(folder, "user_profile"), schemas.USER_PROFILE)
     top, sessions = category_session_reports(actions, users, condition)
     if jdbc_url is not None:
         jdbc.insert_positional(sessions, jdbc_url, "sessiontop10bycid", jdbc_properties)

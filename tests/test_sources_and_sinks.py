@@ -88,3 +88,25 @@ def test_serving_store_upserts_and_replays(spark):
     store.upsert(spark.createDataFrame([("h", "a", "5")], schemas.SERVING_ENTRY), 1)
     store.upsert(spark.createDataFrame([("h", "a", "5")], schemas.SERVING_ENTRY), 1)
     assert sorted(map(tuple, store.current().collect())) == [("h", "a", "5"), ("h", "b", "2")]
+
+
+def test_category_report_writes_both_tables_by_position(spark, small_dir):
+    url = _derby()
+    sessions = shop_reports.category_session_report(spark, small_dir, jdbc_url=url)
+    stored = spark.read.jdbc(url, "sessiontop10bycid")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, sessions.collect()))
+    top = spark.read.jdbc(url, "category_top10")
+    assert top.count() == 10 and {r[0] for r in top.collect()} == {"01"}
+
+
+def test_backfill_overwrites_serving_totals(spark, small_dir):
+    from shoplens.plans import ad_reports
+
+    root = f"{shared_dir(spark)}/serving-{uuid.uuid4().hex[:8]}"
+    store = ServingStore(spark, root)
+    store.upsert(spark.createDataFrame([("date:area:city:ads", "stale", "1")], schemas.SERVING_ENTRY), 0)
+    counts = ad_reports.ad_counts_backfill(spark, small_dir, serving_root=root, version=1)
+    served = store.hash_entries("date:area:city:ads")
+    assert served.count() == counts.count() + 1
+    expected = ad_reports.ad_count_entries_backfill(spark, small_dir)
+    assert served.join(expected, ["hash_key", "field", "value"], "left_anti").count() == 1

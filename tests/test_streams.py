@@ -154,3 +154,18 @@ def test_fraud_day_keys_are_utc_days(spark, small_dir):
     counters = ad_reports.fraud_counters_backfill(spark, small_dir)
     assert counters.where(~F.col("day").rlike(r"^\d{4}-\d{2}-\d{2}$")).count() == 0
     assert fraud.DEFAULT_THRESHOLD == 100
+
+
+def test_fraud_stream_resumes_after_a_stop(spark, small_dir):
+    root = fresh(spark, "fraud-resume")
+    source = f"{root}/source"
+    raw = ad_log(spark, small_dir)
+    cut = raw.agg(F.expr("percentile_approx(unix_micros(arrival_ts), 0.6)")).first()[0]
+    early = F.unix_micros("arrival_ts") < F.lit(cut)
+    raw.where(early).write.mode("append").parquet(source)
+    blocked = blocked_users(spark, small_dir)
+    streams.run_fraud(spark, source, blocked, f"{root}/job")
+    raw.where(~early).write.mode("append").parquet(source)
+    resumed = streams.run_fraud(spark, source, blocked, f"{root}/job")
+    same(resumed.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
+    same(resumed.accepted_messages(), ad_reports.accepted_ad_clicks(spark, small_dir))
