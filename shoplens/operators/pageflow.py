@@ -30,26 +30,36 @@ def parse_flow(flow: str | list[int]) -> list[int]:
 
 
 def page_moves(actions: DataFrame) -> DataFrame:
-    """Every consecutive page pair of every session: ``session_id, from_page, to_page``."""
+    """Every consecutive page pair of every session: ``session_id, from_page, to_page``.
+
+    One shuffle on (session, minute) serves the de-duplication and the
+    within-minute window; the same window pass marks each minute's first
+    and last page, and only that one-row-per-minute summary is shuffled
+    again, by session, to pair a minute's last page with the next minute's
+    first page.
+    """
     visits = (
         actions.where(F.col("action_time").isNotNull())
-        .select("session_id", "action_time", "page_id")
-        .dropDuplicates(["session_id", "action_time", "page_id"])
-        .withColumn("minute", F.substring("action_time", 1, 16))
+        .select("session_id", "action_time", "page_id", F.substring("action_time", 1, 16).alias("minute"))
+        .repartition("session_id", "minute")
+        .dropDuplicates(["session_id", "minute", "action_time", "page_id"])
+    )
+    within = Window.partitionBy("session_id", "minute").orderBy("action_time", "page_id")
+    whole_minute = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = visits.select(
+        "session_id", "minute", "page_id",
+        F.lead("page_id").over(within).alias("to_page"),
+        F.first("page_id").over(whole_minute).alias("first_page"),
     )
-    order = [F.col("action_time"), F.col("page_id")]
-    within = Window.partitionBy("session_id", "minute").orderBy(*order)
-    inner = (
-        visits.withColumn("to_page", F.lead("page_id").over(within))
-        .where(F.col("to_page").isNotNull())
-        .select("session_id", F.col("page_id").alias("from_page"), "to_page")
+    inner = marked.where(F.col("to_page").isNotNull()).select(
+        "session_id", F.col("page_id").alias("from_page"), "to_page"
     )
-    buckets = visits.groupBy("session_id", "minute").agg(
-        F.min_by("page_id", F.struct(*order)).alias("first_page"),
-        F.max_by("page_id", F.struct(*order)).alias("last_page"),
+    minute_ends = marked.where(F.col("to_page").isNull()).select(
+        "session_id", "minute", F.col("page_id").alias("last_page"), "first_page"
     )
+    next_first = F.lead("first_page").over(Window.partitionBy("session_id").orderBy("minute"))
     across = (
-        buckets.withColumn("next_first", F.lead("first_page").over(Window.partitionBy("session_id").orderBy("minute")))
+        minute_ends.withColumn("next_first", next_first)
         .where(F.col("next_first").isNotNull())
         .select("session_id", F.col("last_page").alias("from_page"), F.col("next_first").alias("to_page"))
     )
