@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +80,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Temporarily set ``spark.sql.shuffle.partitions`` (``None`` leaves it alone).
+
+    A streaming query copies the session's settings when it starts and keeps
+    its state partition count in the checkpoint, so wrapping ``start()`` fixes
+    the state layout of a new query without changing the caller's session.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def state_partitions(spark: SparkSession, requested: int | None = None) -> int:
+    """State partitions for a new stream: as requested, else one per core of the cluster."""
+    return requested or max(1, spark.sparkContext.defaultParallelism)

@@ -29,6 +29,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from shoplens.operators import ads, fraud
 from shoplens.operators.joins import DEFAULT_BROADCAST_ROWS
+from shoplens.session import shuffle_partitions, state_partitions
 from shoplens.sources.serving import ServingStore
 from shoplens.streaming.tables import BatchTable
 
@@ -126,7 +127,9 @@ class ClickFraudStream:
                     frame.unpersist()
 
     def start(self, raw: DataFrame, available_now: bool = True,
-              processing_time: str = "5 seconds", query_name: str | None = None) -> StreamingQuery:
+              processing_time: str = "5 seconds", query_name: str | None = None,
+              partitions: int | None = None) -> StreamingQuery:
+        """Start the stream; ``partitions`` sizes each micro-batch's shuffles (one per core by default)."""
         writer = (
             raw.writeStream.option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.handle_batch)
@@ -134,7 +137,8 @@ class ClickFraudStream:
         if query_name:
             writer = writer.queryName(query_name)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-        return writer.start()
+        with shuffle_partitions(self.spark, state_partitions(self.spark, partitions)):
+            return writer.start()
 
     def final_counters(self) -> DataFrame:
         """Counters above zero with ``banned``: ``day, user_id, ads_id, clicks, banned``."""
