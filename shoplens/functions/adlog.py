@@ -31,7 +31,7 @@ def reject_reason(value: Column) -> Column:
     return (
         F.when(F.size(parts) < 5, F.lit(REASON_TOO_FEW_FIELDS))
         .when(F.array_contains(first_five, ""), F.lit(REASON_EMPTY_FIELD))
-        .when(~parts[0].rlike("^[0-9]+$"), F.lit(REASON_BAD_TS))
+        .when(~F.get(parts, 0).rlike("^[0-9]+$"), F.lit(REASON_BAD_TS))
     )
 
 

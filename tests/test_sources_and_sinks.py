@@ -110,3 +110,18 @@ def test_backfill_overwrites_serving_totals(spark, small_dir):
     assert served.count() == counts.count() + 1
     expected = ad_reports.ad_count_entries_backfill(spark, small_dir)
     assert served.join(expected, ["hash_key", "field", "value"], "left_anti").count() == 1
+
+
+def test_published_lines_replay_through_the_parser(spark, small_dir):
+    from shoplens.operators import ads
+    from shoplens.sources.adlog_stream import publish
+
+    folder = f"{shared_dir(spark)}/publish-{uuid.uuid4().hex[:8]}"
+    clicks = ads.valid_clicks(tables.ad_log(spark, small_dir))
+    publish(ads.publish_lines(clicks), folder)
+    lines = spark.read.text(folder)
+    replayed = ads.valid_clicks(lines.select(
+        F.lit(0).alias("kafka_partition"), F.lit(0).cast("long").alias("kafka_offset"),
+        F.current_timestamp().alias("arrival_ts"), "value"))
+    cols = ["ts", "day", "area", "city", "user_id", "ads_id"]
+    assert sorted(map(tuple, replayed.select(*cols).collect())) == sorted(map(tuple, clicks.select(*cols).collect()))
