@@ -68,6 +68,33 @@ def ban_batches(counts: DataFrame, blocked: DataFrame, threshold: int = DEFAULT_
     ).unionByName(crossed.select("user_id", "ban_batch", F.lit(False).alias("from_start")))
 
 
+def compact_counts(counts: DataFrame, bans: DataFrame, cutoff_batch: int) -> DataFrame:
+    """:func:`batch_counts` reduced to what can still matter, given no click arrives before ``cutoff_batch``.
+
+    * Users listed from the start have no rows: none of their clicks count.
+    * A user listed at a batch before the cutoff keeps only the rows up to
+      that batch, one per (day, ad) at its last batch: the listing can no
+      longer move, later clicks are never accepted, and the collapsed rows
+      still reach the threshold exactly at the listing batch.
+    * Anyone else keeps rows from the cutoff on as they are, and older rows
+      collapse to one per (day, ad) at its last batch before the cutoff:
+      their running sums stayed below the threshold, so later crossings
+      are found at the same batch.
+
+    Replays over the result give the same counters and listings as over
+    ``counts``.
+    """
+    joined = counts.join(bans, "user_id", "left").where(F.col("from_start").isNull() | ~F.col("from_start"))
+    settled = F.col("ban_batch").isNotNull() & (F.col("ban_batch") < cutoff_batch)
+    kept = joined.where(~settled | (F.col("batch") <= F.col("ban_batch")))
+    old = settled | (F.col("batch") < cutoff_batch)
+    collapsed = kept.where(old).groupBy("user_id", "day", "ads_id").agg(
+        F.max("batch").alias("batch"), F.sum("n").cast("long").alias("n")
+    )
+    recent = kept.where(~old).select("user_id", "day", "ads_id", "batch", "n")
+    return collapsed.unionByName(recent)
+
+
 def is_accepted(batch: F.Column) -> F.Column:
     """After a left join with :func:`ban_batches`: the click passes the filter."""
     return F.col("from_start").isNull() | (~F.col("from_start") & (batch <= F.col("ban_batch")))

@@ -4,24 +4,31 @@ Messages fall into 5-second arrival batches (by ``arrival_ts``).  A batch
 drops clicks of users listed before it, adds the rest to per (day, user,
 ad) counters, then lists every user who has a counter at the threshold.
 
-The stream keeps, per micro-batch, the *unfiltered* click counts per
-(user, day, ad, arrival batch) in a state table bucketed by user.  Because
-a user's accepted clicks and ban are a pure function of their unfiltered
-history (see :mod:`shoplens.operators.fraud`), each micro-batch re-derives
-the counters and ban of just the users it touched, from that history, and
-publishes absolute values:
+The stream keeps the *unfiltered* click counts per (user, day, ad, arrival
+batch): each micro-batch appends its own counts to a folder of its own, and
+every ``compact_every`` micro-batches a snapshot, bucketed by user, folds
+them into what can still matter (:func:`shoplens.operators.fraud.compact_counts`).
+Because a user's accepted clicks and listing are a pure function of their
+unfiltered history, each micro-batch re-derives the counters and listing of
+just the users it touched, from the newest snapshot (pruned to the touched
+users' buckets) plus the counts written since, and publishes absolute values:
 
 * per-day counter hashes (field ``<user>_<ad>``) and the ``blacklist`` set
   in the serving store,
 * counter, ban and accepted-message tables the reports read.
 
-This is exact whatever the micro-batch boundaries, even when an arrival
-batch is split across micro-batches or a message arrives out of order, and
-a replayed micro-batch rewrites identical rows.
+The work per micro-batch is thus bounded by the touched users' compacted
+state and the last few micro-batches, not by the whole history.  Results are
+exact whatever the micro-batch boundaries (an arrival batch split across
+micro-batches counts in full) provided no message is read more than
+``horizon_batches`` arrival batches after the newest one already read; a
+replayed micro-batch rewrites identical rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +36,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from shoplens.operators import ads, fraud
 from shoplens.operators.joins import DEFAULT_BROADCAST_ROWS
-from shoplens.session import shuffle_partitions, state_partitions
+from shoplens.session import list_dir, path_exists, shuffle_partitions, state_partitions
 from shoplens.sources.serving import ServingStore
 from shoplens.streaming.tables import BatchTable
 
@@ -40,6 +47,7 @@ COUNTS_SCHEMA = StructType([
     StructField("batch", LongType(), True),
     StructField("n", LongType(), True),
     StructField("bucket", LongType(), True),
+    StructField("batch_id", LongType(), True),
 ])
 COUNTER_SCHEMA = StructType([
     StructField("day", StringType(), True),
@@ -62,9 +70,13 @@ BAN_SCHEMA = StructType([
     StructField("from_start", BooleanType(), True),
 ])
 
-# Users are spread over this many state buckets; a micro-batch reads only
+# Users are spread over this many snapshot buckets; a micro-batch reads only
 # the buckets of the users it touched.
 DEFAULT_BUCKETS = 64
+# Snapshot every this many micro-batches.
+DEFAULT_COMPACT_EVERY = 50
+# Arrival batches (of 5 s) a message may trail the newest one read: one hour.
+DEFAULT_HORIZON_BATCHES = 720
 
 
 def _bucket(user_id) -> F.Column:
@@ -75,16 +87,20 @@ class ClickFraudStream:
     """State, serving store and checkpoint of one fraud stream under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, blocked: DataFrame,
-                 threshold: int = fraud.DEFAULT_THRESHOLD):
+                 threshold: int = fraud.DEFAULT_THRESHOLD,
+                 compact_every: int = DEFAULT_COMPACT_EVERY,
+                 horizon_batches: int = DEFAULT_HORIZON_BATCHES):
         self.spark = spark
         self.root = root.rstrip("/")
         self.blocked = blocked.select("user_id").distinct()
         # The initial list is fixed for the life of the stream: check its size once.
         self.broadcast_blocked = self.blocked.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
         self.threshold = threshold
+        self.compact_every = max(1, compact_every)
+        self.horizon_batches = max(0, horizon_batches)
         self.checkpoint = f"{self.root}/checkpoint"
-        self.counts = BatchTable(spark, f"{self.root}/counts", COUNTS_SCHEMA,
-                                 ["user_id", "day", "ads_id", "batch"], ["bucket"])
+        self.counts_root = f"{self.root}/counts"
+        self.snapshots_root = f"{self.root}/snapshots"
         self.counters = BatchTable(spark, f"{self.root}/counters", COUNTER_SCHEMA,
                                    ["day", "user_id", "ads_id"])
         self.bans = BatchTable(spark, f"{self.root}/bans", BAN_SCHEMA, ["user_id"])
@@ -92,23 +108,85 @@ class ClickFraudStream:
                                    ["kafka_partition", "kafka_offset"])
         self.store = ServingStore(spark, f"{self.root}/serving")
 
-    def _history(self, touched: DataFrame) -> DataFrame:
-        """Unfiltered counts of the touched users, each micro-batch's rows once."""
-        rows = self.counts.history().join(touched, ["bucket", "user_id"], "left_semi")
+    # -- unfiltered count history ------------------------------------------
+
+    def _counts_path(self, batch_id: int) -> str:
+        return f"{self.counts_root}/batch_id={batch_id}"
+
+    def _append_counts(self, deltas: DataFrame, batch_id: int) -> None:
+        deltas.select(*COUNTS_SCHEMA.fieldNames()[:-1]).write.mode("append").parquet(self._counts_path(batch_id))
+
+    def _latest_snapshot(self, upto: int) -> tuple[int, str] | None:
+        """The newest complete snapshot taken at or before micro-batch ``upto``."""
+        best = None
+        for name in list_dir(self.spark, self.snapshots_root):
+            head = name.split("-", 1)[0]
+            if not head.isdigit() or int(head) > upto:
+                continue
+            path = f"{self.snapshots_root}/{name}"
+            if (best is None or int(head) > best[0]) and path_exists(self.spark, f"{path}/_SUCCESS"):
+                best = (int(head), path)
+        return best
+
+    def _count_rows(self, upto: int) -> DataFrame:
+        """Snapshot rows plus every count row written after the snapshot, up to ``upto``."""
+        snapshot = self._latest_snapshot(upto)
+        first = 0 if snapshot is None else snapshot[0] + 1
+        paths = [self._counts_path(i) for i in range(first, upto + 1)]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        frames = []
+        if snapshot is not None:
+            frames.append(self.spark.read.schema(COUNTS_SCHEMA).parquet(snapshot[1]))
+        if paths:
+            frames.append(
+                self.spark.read.schema(COUNTS_SCHEMA).option("basePath", self.counts_root).parquet(*paths)
+            )
+        if not frames:
+            return self.spark.createDataFrame([], COUNTS_SCHEMA)
+        rows = frames[0]
+        for frame in frames[1:]:
+            rows = rows.unionByName(frame)
+        return rows
+
+    @staticmethod
+    def _aggregate(rows: DataFrame) -> DataFrame:
+        """Per (user, day, ad, batch) counts; a replayed micro-batch's rows count once."""
         deduped = rows.dropDuplicates(["batch_id", "user_id", "day", "ads_id", "batch"])
         return deduped.groupBy("user_id", "day", "ads_id", "batch").agg(F.sum("n").cast("long").alias("n"))
 
+    def _compact(self, batch_id: int) -> None:
+        """Write a snapshot of the whole history as of ``batch_id``, bucketed by user."""
+        history = self._aggregate(self._count_rows(batch_id)).persist()
+        try:
+            newest = history.agg(F.max("batch")).first()[0]
+            if newest is None:
+                return
+            bans = fraud.ban_batches(history, self.blocked, self.threshold, self.broadcast_blocked)
+            compacted = fraud.compact_counts(history, bans, newest - self.horizon_batches)
+            (
+                compacted.withColumn("bucket", _bucket(F.col("user_id")))
+                .withColumn("batch_id", F.lit(-1).cast("long"))
+                .repartition("bucket")
+                .write.partitionBy("bucket")
+                .parquet(f"{self.snapshots_root}/{batch_id}-{uuid.uuid4().hex[:8]}")
+            )
+        finally:
+            history.unpersist()
+
     def handle_batch(self, raw: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of raw messages."""
         clicks = fraud.with_arrival_batch(ads.valid_clicks(raw)).persist()
         history = bans = None
         try:
             deltas = fraud.batch_counts(clicks).withColumn("bucket", _bucket(F.col("user_id")))
-            self.counts.append(deltas, batch_id)
+            self._append_counts(deltas, batch_id)
 
-            written = self.counts.history().where(F.col("batch_id") == batch_id)
+            written = self.spark.read.schema(COUNTS_SCHEMA).option("basePath", self.counts_root).parquet(
+                self._counts_path(batch_id)
+            )
             touched = written.select("bucket", "user_id").distinct()
-            history = self._history(touched).persist()
+            rows = self._count_rows(batch_id).join(touched, ["bucket", "user_id"], "left_semi")
+            history = self._aggregate(rows).persist()
             bans = fraud.ban_batches(history, self.blocked, self.threshold, self.broadcast_blocked).persist()
             touched_bans = bans.join(touched.select("user_id"), "user_id", "left_semi")
             initial = self.blocked.select(
@@ -125,6 +203,8 @@ class ClickFraudStream:
             for frame in (clicks, history, bans):
                 if frame is not None:
                     frame.unpersist()
+        if batch_id % self.compact_every == 0:
+            self._compact(batch_id)
 
     def start(self, raw: DataFrame, available_now: bool = True,
               processing_time: str = "5 seconds", query_name: str | None = None,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import ads, fraud
 from shoplens.plans import ad_reports, streams
-from shoplens.session import shared_dir
+from shoplens.session import list_dir, shared_dir
 from shoplens.sources.adlog_stream import ad_log_stream
 from shoplens.sources.tables import ad_log, blocked_users
 from shoplens.streaming.dashboard import AdDashboard
@@ -169,3 +169,40 @@ def test_fraud_stream_resumes_after_a_stop(spark, small_dir):
     resumed = streams.run_fraud(spark, source, blocked, f"{root}/job")
     same(resumed.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
     same(resumed.accepted_messages(), ad_reports.accepted_ad_clicks(spark, small_dir))
+
+
+def test_compacted_counts_replay_to_the_same_state(spark, small_dir):
+    clicks = fraud.with_arrival_batch(ad_reports._clicks(spark, small_dir))
+    counts = fraud.batch_counts(clicks).persist()
+    # A low threshold lists many users, so every compaction rule is exercised.
+    blocked = blocked_users(spark, small_dir)
+    bans = fraud.ban_batches(counts, blocked, 3)
+    batches = sorted(r[0] for r in counts.select("batch").distinct().collect())
+    for cutoff in (batches[0], batches[len(batches) // 2], batches[-1] + 1):
+        compacted = fraud.compact_counts(counts, bans, cutoff)
+        assert compacted.count() <= counts.count()
+        again = fraud.ban_batches(compacted, blocked, 3)
+        same(again, bans)
+        same(fraud.fraud_counters(compacted, again), fraud.fraud_counters(counts, bans))
+    counts.unpersist()
+
+
+def test_fraud_stream_with_a_snapshot_after_every_batch(spark, small_dir):
+    root = fresh(spark, "fraud-compact")
+    source = f"{root}/source"
+    raw = ad_log(spark, small_dir).withColumn("b", F.floor(F.unix_micros("arrival_ts") / 5_000_000))
+    edges = raw.approxQuantile("b", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None, *edges, None]
+    for low, high in zip(bounds, bounds[1:]):
+        part = raw
+        if low is not None:
+            part = part.where(F.col("b") >= low)
+        if high is not None:
+            part = part.where(F.col("b") < high)
+        part.drop("b").coalesce(1).write.mode("append").parquet(source)
+    blocked = blocked_users(spark, small_dir)
+    job = ClickFraudStream(spark, f"{root}/job", blocked, compact_every=1, horizon_batches=0)
+    job.start(ad_log_stream(spark, source, 1)).awaitTermination()
+    assert len(list_dir(spark, job.snapshots_root)) >= 4
+    same(job.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
+    same(job.blacklist(), ad_reports.blacklist_backfill(spark, small_dir).select("user_id", "ban_batch"))
