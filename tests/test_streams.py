@@ -95,12 +95,26 @@ def test_late_click_updates_its_own_day(spark):
     day1 = ad_messages(spark, ["1790000000000 North Varn u 1"] * 2)
     day30 = ad_messages(spark, ["1792500000000 North Varn u 1"])
     late = ad_messages(spark, ["1790000000001 North Varn u 2"] * 3)
+    # Keys do not repeat across these batches, so each batch's counts are its running totals.
     for i, raw in enumerate([day1, day30, late]):
-        dashboard.handle_batch(ads.ad_counts(ads.valid_clicks(raw)), i)
+        dashboard.handle_batch(AdDashboard.running_totals(raw), i)
     top = {r.day: r.top3 for r in dashboard.top_ads().collect()}
     assert top[ads_day(1790000000000)] == '[{"2":3},{"1":2}]'
 
 
+def test_top_three_follow_growing_totals_across_batches(spark):
+    dashboard = AdDashboard(spark, fresh(spark, "grow"))
+    schema = "day string, area string, city string, ads_id string, clicks bigint, area_level boolean"
+
+    def batch(rows):
+        return spark.createDataFrame([("d", "N", None, ad, n, True) for ad, n in rows], schema)
+
+    dashboard.handle_batch(batch([("1", 5), ("2", 4), ("3", 3), ("4", 2)]), 0)
+    dashboard.handle_batch(batch([("4", 6)]), 1)
+    dashboard.handle_batch(batch([("5", 4), ("2", 5)]), 2)
+    assert dashboard.top_ads().first().top3 == '[{"4":6},{"1":5},{"2":5}]'
+
+
 def test_stream_source_delivers_every_message_once(spark, small_dir):
     got = streams.ad_log_stream_source(spark, small_dir)
     assert got.count() == ad_log(spark, small_dir).count()
