@@ -203,7 +203,7 @@ class ClickFraudStream:
             for frame in (clicks, history, bans):
                 if frame is not None:
                     frame.unpersist()
-        if batch_id % self.compact_every == 0:
+        if batch_id > 0 and batch_id % self.compact_every == 0:
             self._compact(batch_id)
 
     def start(self, raw: DataFrame, available_now: bool = True,

@@ -217,6 +217,6 @@ def test_fraud_stream_with_a_snapshot_after_every_batch(spark, small_dir):
     blocked = blocked_users(spark, small_dir)
     job = ClickFraudStream(spark, f"{root}/job", blocked, compact_every=1, horizon_batches=0)
     job.start(ad_log_stream(spark, source, 1)).awaitTermination()
-    assert len(list_dir(spark, job.snapshots_root)) >= 4
+    assert len(list_dir(spark, job.snapshots_root)) >= 3
     same(job.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
     same(job.blacklist(), ad_reports.blacklist_backfill(spark, small_dir).select("user_id", "ban_batch"))
