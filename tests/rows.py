@@ -1,4 +1,4 @@
-"""Small hand-built tables for edge-case tests."""
+"""Small hand-built tables for edge-case tests; every value in them is made up for the tests."""
 
 from __future__ import annotations
 

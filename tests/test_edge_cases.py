@@ -140,6 +140,7 @@ def test_equal_city_names_merge(spark):
 # --- ad log --------------------------------------------------------------
 
 def test_parse_keeps_extra_fields_and_rejects_the_rest(spark):
+    # Made-up messages for the test, most of them deliberately malformed.
     raw = ad_messages(spark, ["1 a b u 5 extra", "1 a b", "x a b u 5", "1 a  b u", "", "1.5 a b u 5"])
     parsed = rows_of(ads.parse_ad_logs(raw), "kafka_offset", "valid", "ts", "ads_id")
     assert parsed[0] == (0, True, 1, "5")
@@ -162,7 +163,7 @@ def test_day_in_utc_and_other_zones_independent_of_session_zone(spark):
 
 
 def _clicks(spark, specs):
-    """specs: (user, ad, day_ms_offset, count, arrival_second)."""
+    """Made-up ad clicks for the tests; specs: (user, ad, ts_ms, count, arrival_second)."""
     values, arrivals = [], []
     for user, ad, ts, count, arrival in specs:
         values += [f"{ts} North Varn {user} {ad}"] * count

@@ -60,6 +60,7 @@ def test_fraud_stream_matches_its_statement_on_odd_tables(spark, odd_dir):
 
 
 def _burst(spark, user, n, arrival_second):
+    # Made-up clicks of one user on one ad for the test.
     values = [f"1790000000000 North Varn {user} 1"] * n
     return ad_messages(spark, values, [arrival_second] * n)
 
