@@ -25,3 +25,14 @@ def test_date_filter_and_columns_reach_the_scan(spark, small_dir):
 def test_top_k_and_window_limits_are_used(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_text(shop_reports.top_categories(spark, small_dir))
     assert "WindowGroupLimit" in plan_text(shop_reports.top_sessions_per_category(spark, small_dir))
+
+
+def test_no_report_funnels_through_one_partition(spark, small_dir):
+    from shoplens.jobs import BATCH_JOBS
+
+    allowed = {"top_categories", "preview_table", "load_shop_tables", "replace_table"}
+    for name, fn in BATCH_JOBS.items():
+        if name in allowed:
+            continue
+        text = plan_text(fn(spark, small_dir))
+        assert "SinglePartition" not in text, name
