@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Files written by DataFrame.checkpoint() go away once the frame is unreachable.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Streaming state (running ad totals) lives in RocksDB with changelog
     # checkpoints, so state larger than memory survives and commits are cheap.
