@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import ads
 from shoplens.operators import fraud
+from shoplens.session import run_dir
 from shoplens.sources import tables
 from shoplens.sources.serving import ServingStore
+from shoplens.streaming.dashboard import TOTALS_SCHEMA
 
 
 def _clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,15 +51,19 @@ def daily_area_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def ad_counts_backfill(spark: SparkSession, folder: str, serving_root: str | None = None,
                        version: int = 0) -> DataFrame:
-    """Dashboard totals per (day, area, city, ads_id) over the whole log.
-
-    With ``serving_root`` the totals also overwrite the serving hash
-    ``date:area:city:ads`` as absolute values at ``version`` (use a version
-    above the stream's last batch id to repair a running dashboard).
+    """Dashboard totals per (day, area, city, ads_id) over the whole log, pushed to serving.
+
+    The totals are written once as a table in a fresh folder under the
+    shared folder, then overwrite the serving hash ``date:area:city:ads`` as
+    absolute values at ``version`` (use a version above a running stream's
+    last batch id to repair it), and are returned from the written table, so
+    the log is read and aggregated only once.  ``serving_root`` defaults to a
+    store next to the written totals.
     """
-    counts = ads.ad_counts(_clicks(spark, folder))
-    if serving_root is not None:
-        ServingStore(spark, serving_root).upsert(ads.ad_count_entries(counts), version)
+    root = run_dir(spark, "ad-counts-backfill")
+    ads.ad_counts(_clicks(spark, folder)).write.parquet(f"{root}/totals")
+    counts = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals")
+    ServingStore(spark, serving_root or f"{root}/serving").upsert(ads.ad_count_entries(counts), version)
     return counts
 
 
