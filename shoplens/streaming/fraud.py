@@ -114,6 +114,7 @@ class ClickFraudStream:
         return f"{self.counts_root}/batch_id={batch_id}"
 
     def _append_counts(self, deltas: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch's counts to its own folder (``batch_id`` is the folder's partition value)."""
         deltas.select(*COUNTS_SCHEMA.fieldNames()[:-1]).write.mode("append").parquet(self._counts_path(batch_id))
 
     def _latest_snapshot(self, upto: int) -> tuple[int, str] | None:
@@ -176,33 +177,30 @@ class ClickFraudStream:
     def handle_batch(self, raw: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of raw messages."""
         clicks = fraud.with_arrival_batch(ads.valid_clicks(raw)).persist()
-        history = bans = None
+        deltas = fraud.batch_counts(clicks).withColumn("bucket", _bucket(F.col("user_id"))).persist()
+        cached = [clicks, deltas]
         try:
-            deltas = fraud.batch_counts(clicks).withColumn("bucket", _bucket(F.col("user_id")))
             self._append_counts(deltas, batch_id)
-
-            written = self.spark.read.schema(COUNTS_SCHEMA).option("basePath", self.counts_root).parquet(
-                self._counts_path(batch_id)
-            )
-            touched = written.select("bucket", "user_id").distinct()
+            touched = deltas.select("bucket", "user_id").distinct()
             rows = self._count_rows(batch_id).join(touched, ["bucket", "user_id"], "left_semi")
             history = self._aggregate(rows).persist()
             bans = fraud.ban_batches(history, self.blocked, self.threshold, self.broadcast_blocked).persist()
+            cached += [history, bans]
             touched_bans = bans.join(touched.select("user_id"), "user_id", "left_semi")
             initial = self.blocked.select(
                 "user_id", F.lit(None).cast("long").alias("ban_batch"), F.lit(True).alias("from_start")
             )
-            listed = touched_bans.unionByName(initial).dropDuplicates(["user_id"])
-            counters = fraud.fraud_counters(history, bans, keep_zero=True)
+            listed = touched_bans.unionByName(initial).dropDuplicates(["user_id"]).persist()
+            counters = fraud.fraud_counters(history, bans, keep_zero=True).persist()
+            cached += [listed, counters]
 
             self.accepted.append(fraud.accepted_clicks(clicks, bans), batch_id)
             self.counters.append(counters, batch_id)
             self.bans.append(listed, batch_id)
             self.store.upsert(fraud.fraud_state_entries(counters, listed), batch_id)
         finally:
-            for frame in (clicks, history, bans):
-                if frame is not None:
-                    frame.unpersist()
+            for frame in cached:
+                frame.unpersist()
         if batch_id > 0 and batch_id % self.compact_every == 0:
             self._compact(batch_id)
 
