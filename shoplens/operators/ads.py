@@ -35,9 +35,20 @@ def ad_log_rejects(raw: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def valid_clicks(raw: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Valid messages as typed clicks with their ``day`` in ``zone`` (UTC by default)."""
+def valid_clicks(raw: DataFrame, zone: str = "UTC", strict: bool = False) -> DataFrame:
+    """Valid messages as typed clicks with their ``day`` in ``zone`` (UTC by default).
+
+    Malformed messages are left out (see :func:`ad_log_rejects`); with
+    ``strict`` the first malformed message fails the job instead.
+    """
     f = parsed_fields(F.col("value"))
+    reason = reject_reason(F.col("value"))
+    if strict:
+        failure = F.raise_error(F.concat(
+            F.lit("malformed ad-log message at partition "), F.col("kafka_partition").cast("string"),
+            F.lit(" offset "), F.col("kafka_offset").cast("string"), F.lit(": "), reason,
+        ))
+        raw = raw.withColumn("value", F.when(reason.isNull(), F.col("value")).otherwise(failure.cast("string")))
     return raw.where(reject_reason(F.col("value")).isNull()).select(
         "kafka_partition",
         "kafka_offset",

@@ -150,6 +150,15 @@ def test_parse_keeps_extra_fields_and_rejects_the_rest(spark):
                        (4, "too_few_fields"), (5, "bad_ts")]
 
 
+def test_strict_parsing_fails_on_a_malformed_message(spark):
+    # Made-up messages for the test; the second is deliberately truncated.
+    raw = ad_messages(spark, ["1 a b u 5", "1 a b"])
+    assert ads.valid_clicks(raw).count() == 1
+    with pytest.raises(Exception, match="malformed ad-log message"):
+        ads.valid_clicks(raw, strict=True).collect()
+    assert ads.valid_clicks(ad_messages(spark, ["1 a b u 5"]), strict=True).count() == 1
+
+
 def test_day_in_utc_and_other_zones_independent_of_session_zone(spark):
     df = spark.createDataFrame([(1552320000000,)], "ts bigint")
     previous = spark.conf.get("spark.sql.session.timeZone")
