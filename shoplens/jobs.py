@@ -52,6 +52,7 @@ BATCH_JOBS: dict[str, Job] = {
     "anti_join_blacklist": ad_reports.anti_join_blacklist,
     "merge_blacklist": ad_reports.merge_blacklist,
     "blacklist_backfill": ad_reports.blacklist_backfill,
+    "fraud_ban_report": ad_reports.fraud_ban_report,
     "load_shop_tables": loads.load_shop_tables,
     "replace_table": loads.replace_table,
     "preview_table": loads.preview_table,

@@ -95,6 +95,21 @@ def compact_counts(counts: DataFrame, bans: DataFrame, cutoff_batch: int) -> Dat
     return collapsed.unionByName(recent)
 
 
+def ban_causes(counts: DataFrame, bans: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """For each listing during the stream, the (day, ad) counters that reached the threshold.
+
+    Columns: ``ban_day, user_id, ban_batch, day, ads_id, clicks`` where
+    ``clicks`` is the counter's value at the end of the listing batch.
+    Users listed from the start have no cause and no row.
+    """
+    listed = bans.where(~F.col("from_start")).select("user_id", "ban_batch")
+    upto = counts.join(listed, "user_id", "inner").where(F.col("batch") <= F.col("ban_batch"))
+    totals = upto.groupBy("user_id", "ban_batch", "day", "ads_id").agg(F.sum("n").cast("long").alias("clicks"))
+    return totals.where(F.col("clicks") >= threshold).select(
+        batch_start_day(F.col("ban_batch")).alias("ban_day"), "user_id", "ban_batch", "day", "ads_id", "clicks"
+    )
+
+
 def is_accepted(batch: F.Column) -> F.Column:
     """After a left join with :func:`ban_batches`: the click passes the filter."""
     return F.col("from_start").isNull() | (~F.col("from_start") & (batch <= F.col("ban_batch")))

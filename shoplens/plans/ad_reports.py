@@ -103,6 +103,12 @@ def blacklist_backfill(spark: SparkSession, folder: str, threshold: int = fraud.
     return fraud.blacklist_report(bans)
 
 
+def fraud_ban_report(spark: SparkSession, folder: str, threshold: int = fraud.DEFAULT_THRESHOLD) -> DataFrame:
+    """Users listed by the fraud stream, by UTC day of listing, with the counters that listed them."""
+    _, counts, bans = _fraud_inputs(spark, folder, threshold)
+    return fraud.ban_causes(counts, bans, threshold)
+
+
 def accepted_ad_clicks(spark: SparkSession, folder: str, threshold: int = fraud.DEFAULT_THRESHOLD) -> DataFrame:
     """Every message the fraud stream's blacklist filter lets through, with its batch."""
     clicks, _, bans = _fraud_inputs(spark, folder, threshold)

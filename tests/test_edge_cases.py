@@ -203,6 +203,16 @@ def test_crossing_batch_counts_in_full_then_counters_freeze(spark):
     assert rows_of(fraud.fraud_counters(counts, bans), "clicks", "banned") == [(120, True)]
 
 
+def test_ban_cause_is_the_counter_that_crossed(spark):
+    start = 1_790_000_000
+    clicks = fraud.with_arrival_batch(_clicks(spark, [("u", "1", DAY1, 60, start), ("u", "2", DAY1, 30, start),
+                                                      ("u", "1", DAY1, 60, start + 5), ("u", "2", DAY1, 90, start + 10)]))
+    counts = fraud.batch_counts(clicks)
+    bans = fraud.ban_batches(counts, spark.createDataFrame([], "user_id string"), 100)
+    causes = rows_of(fraud.ban_causes(counts, bans, 100), "ads_id", "ban_batch", "clicks")
+    assert causes == [("1", start // 5 + 1, 120)]
+
+
 def test_blocked_users_are_dropped_from_the_start(spark):
     clicks = fraud.with_arrival_batch(_clicks(spark, [("b", "1", DAY1, 3, 0), ("u", "1", DAY1, 2, 0)]))
     blocked = spark.createDataFrame([("b",)], "user_id string")
