@@ -221,3 +221,26 @@ def test_fraud_stream_with_a_snapshot_after_every_batch(spark, small_dir):
     assert len(list_dir(spark, job.snapshots_root)) >= 3
     same(job.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
     same(job.blacklist(), ad_reports.blacklist_backfill(spark, small_dir).select("user_id", "ban_batch"))
+
+
+def test_ingest_resumes_without_loss_or_repeats(spark, small_dir):
+    from shoplens.streaming.ingest import AdLogIngest
+
+    root = fresh(spark, "ingest-resume")
+    source = f"{root}/source"
+    raw = ad_log(spark, small_dir)
+    cut = raw.agg(F.expr("percentile_approx(unix_micros(arrival_ts), 0.5)")).first()[0]
+    early = F.unix_micros("arrival_ts") < F.lit(cut)
+    raw.where(early).write.mode("append").parquet(source)
+    ingest = AdLogIngest(spark, f"{root}/job")
+    # The log arrives in two parts, earlier then later arrivals; the ingest stops in between.
+    for part in (1, 2):
+        ingest.start_clicks(ad_log_stream(spark, source)).awaitTermination()
+        ingest.start_rejects(ad_log_stream(spark, source)).awaitTermination()
+        ingest.start_messages(ad_log_stream(spark, source)).awaitTermination()
+        if part == 1:
+            raw.where(~early).write.mode("append").parquet(source)
+    cols = ["kafka_partition", "kafka_offset", "ts", "day", "area", "city", "user_id", "ads_id"]
+    same(ingest.clicks(), ads.valid_clicks(raw).select(*cols))
+    same(ingest.rejects(), ads.ad_log_rejects(raw))
+    same(ingest.messages(), raw)
