@@ -54,3 +54,55 @@ class ServingStore:
     def hash_entries(self, hash_key: str) -> DataFrame:
         """The current fields of one hash (or members of one set)."""
         return self.current().where(F.col("hash_key") == hash_key)
+
+
+def serving_commands(rows) -> list[tuple]:
+    """Key-value commands for serving entries: ``HSET`` for a value, ``SADD`` for a set member.
+
+    ``rows`` are (hash_key, field, value) tuples or rows; values are absolute,
+    so sending the same commands twice leaves the store unchanged.
+    """
+    commands = []
+    for hash_key, field, value in rows:
+        if value is None:
+            commands.append(("SADD", hash_key, field))
+        else:
+            commands.append(("HSET", hash_key, field, value))
+    return commands
+
+
+class RedisServing:
+    """Upserts serving entries into Redis from the executors, one connection per partition.
+
+    Needs the ``redis`` client package on the executors; the batch id is
+    not needed since every write is an absolute value.
+    """
+
+    def __init__(self, host: str, port: int = 6379, db: int = 0, pipeline_size: int = 500):
+        self.host, self.port, self.db, self.pipeline_size = host, port, db, pipeline_size
+
+    def upsert(self, entries: DataFrame, batch_id: int) -> None:
+        host, port, db, size = self.host, self.port, self.db, self.pipeline_size
+
+        def send(partition):
+            import redis
+
+            client = redis.Redis(host=host, port=port, db=db)
+            try:
+                pipe = client.pipeline(transaction=False)
+                pending = 0
+                for command in serving_commands((r.hash_key, r.field, r.value) for r in partition):
+                    if command[0] == "SADD":
+                        pipe.sadd(command[1], command[2])
+                    else:
+                        pipe.hset(command[1], command[2], command[3])
+                    pending += 1
+                    if pending >= size:
+                        pipe.execute()
+                        pending = 0
+                if pending:
+                    pipe.execute()
+            finally:
+                client.close()
+
+        entries.select("hash_key", "field", "value").foreachPartition(send)

@@ -89,7 +89,8 @@ class ClickFraudStream:
     def __init__(self, spark: SparkSession, root: str, blocked: DataFrame,
                  threshold: int = fraud.DEFAULT_THRESHOLD,
                  compact_every: int = DEFAULT_COMPACT_EVERY,
-                 horizon_batches: int = DEFAULT_HORIZON_BATCHES):
+                 horizon_batches: int = DEFAULT_HORIZON_BATCHES, store=None):
+        """``store`` receives the serving entries (a :class:`ServingStore` under ``root`` by default)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.blocked = blocked.select("user_id").distinct()
@@ -106,7 +107,7 @@ class ClickFraudStream:
         self.bans = BatchTable(spark, f"{self.root}/bans", BAN_SCHEMA, ["user_id"])
         self.accepted = BatchTable(spark, f"{self.root}/accepted", ACCEPTED_SCHEMA,
                                    ["kafka_partition", "kafka_offset"])
-        self.store = ServingStore(spark, f"{self.root}/serving")
+        self.store = store if store is not None else ServingStore(spark, f"{self.root}/serving")
 
     # -- unfiltered count history ------------------------------------------
 

@@ -125,3 +125,29 @@ def test_published_lines_replay_through_the_parser(spark, small_dir):
         F.current_timestamp().alias("arrival_ts"), "value"))
     cols = ["ts", "day", "area", "city", "user_id", "ads_id"]
     assert sorted(map(tuple, replayed.select(*cols).collect())) == sorted(map(tuple, clicks.select(*cols).collect()))
+
+
+def test_serving_commands_map_values_and_set_members():
+    from shoplens.sources.serving import serving_commands
+
+    rows = [("date:area:city:ads", "d:a:c:1", "5"), ("blacklist", "42", None)]
+    assert serving_commands(rows) == [("HSET", "date:area:city:ads", "d:a:c:1", "5"), ("SADD", "blacklist", "42")]
+
+
+def test_streams_accept_another_serving_store(spark, small_dir):
+    from shoplens.streaming.dashboard import AdDashboard
+
+    class Recorder:
+        """Collects what a stream would send to a key-value store."""
+
+        def __init__(self):
+            self.entries = 0
+
+        def upsert(self, entries, batch_id):
+            self.entries += entries.count()
+
+    recorder = Recorder()
+    dashboard = AdDashboard(spark, f"{shared_dir(spark)}/dash-{uuid.uuid4().hex[:8]}", store=recorder)
+    raw = tables.ad_log(spark, small_dir).limit(50)
+    dashboard.handle_batch(AdDashboard.running_totals(raw), 0)
+    assert recorder.entries > 0
