@@ -22,30 +22,37 @@ def _clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_ad_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ad-log message with its validity and typed fields."""
     return ads.parse_ad_logs(tables.ad_log(spark, folder))
 
 
 def ad_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad-log messages that cannot be parsed, with the reason, for quarantine."""
     return ads.ad_log_rejects(tables.ad_log(spark, folder))
 
 
 def ad_click_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid click's calendar day in UTC and at UTC+08:00."""
     return ads.ad_click_day(_clicks(spark, folder))
 
 
 def ad_log_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks written back as topic lines for replay into the streams."""
     return ads.publish_lines(_clicks(spark, folder))
 
 
 def daily_user_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks per day, user and ad."""
     return ads.daily_user_ad_clicks(_clicks(spark, folder))
 
 
 def threshold_offenders(spark: SparkSession, folder: str, threshold: int = fraud.DEFAULT_THRESHOLD) -> DataFrame:
+    """Users with at least ``threshold`` clicks on one ad on one day."""
     return ads.threshold_offenders(_clicks(spark, folder), threshold)
 
 
 def daily_area_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks per day, area and ad."""
     return ads.daily_area_ad_clicks(_clicks(spark, folder))
 
 
@@ -68,24 +75,29 @@ def ad_counts_backfill(spark: SparkSession, folder: str, serving_root: str | Non
 
 
 def serving_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard keys packed into serving fields and unpacked again."""
     return ads.serving_keys(_clicks(spark, folder))
 
 
 def top_ads_per_area(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The three ads with most clicks per day and area, ranked."""
     return ads.top_ads_per_area(ads.daily_area_ad_clicks(_clicks(spark, folder)), n)
 
 
 def top_ads_json(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Each day and area's top three ads as compact JSON."""
     return ads.top_ads_json(top_ads_per_area(spark, folder, n))
 
 
 def anti_join_blacklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks of users not on the initial blacklist."""
     clicks = _clicks(spark, folder).select("ts", "day", "area", "city", "user_id", "ads_id")
     kept = fraud.anti_join_blacklist(clicks, tables.blocked_users(spark, folder))
     return kept.select("ts", "day", "area", "city", "user_id", "ads_id")
 
 
 def merge_blacklist(spark: SparkSession, folder: str, threshold: int = fraud.DEFAULT_THRESHOLD) -> DataFrame:
+    """The initial blacklist merged with the threshold offenders, nobody removed."""
     offenders = ads.threshold_offenders(_clicks(spark, folder), threshold)
     return fraud.merge_blacklist(tables.blocked_users(spark, folder), offenders)
 
@@ -135,4 +147,5 @@ def ad_count_entries_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_ads_entries_backfill(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Top-ad JSON as serving entries of the per-day hashes, over the whole log."""
     return ads.top_ads_entries(top_ads_json(spark, folder, n))

@@ -24,20 +24,24 @@ def scan_visit_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit actions of the reporting date range (log date as text, both ends included)."""
     c = DEFAULT_COHORT
     return coh.filter_date_range(tables.visit_actions(spark, folder), c.start_date, c.end_date)
 
 
 def filter_age_range(spark: SparkSession, folder: str) -> DataFrame:
+    """User profiles of the reporting age range; a null age never qualifies."""
     c = DEFAULT_COHORT
     return coh.filter_age_range(tables.user_profiles(spark, folder), c.start_age, c.end_age)
 
 
 def join_actions_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit actions of known users, once per matching profile row."""
     return coh.join_actions_users(tables.visit_actions(spark, folder), tables.user_profiles(spark, folder))
 
 
 def cohort_actions(spark: SparkSession, folder: str, condition=DEFAULT_COHORT) -> DataFrame:
+    """Visit actions of the reporting cohort: date range joined to profiles in the age range."""
     return coh.cohort_actions(tables.visit_actions(spark, folder), tables.user_profiles(spark, folder), condition)
 
 
@@ -72,22 +76,27 @@ def cohort_profile_filter(spark: SparkSession, folder: str, condition=None) -> D
 
 
 def filter_product_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit actions that clicked a real product (id above 0)."""
     return reg.filter_product_clicks(tables.visit_actions(spark, folder))
 
 
 def classify_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click, order or payment with the category ids of its one kind."""
     return cat.classify_actions(tables.visit_actions(spark, folder))
 
 
 def explode_category_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Order and payment list tokens, one row each with their list position."""
     return cat.explode_category_ids(tables.visit_actions(spark, folder))
 
 
 def category_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences per category and kind over the whole log."""
     return cat.category_kind_counts(tables.visit_actions(spark, folder))
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Click, order and payment counts per category over the whole log."""
     return cat.category_counts(tables.visit_actions(spark, folder))
 
 
@@ -100,19 +109,23 @@ def _cohort_for_categories(spark: SparkSession, folder: str, condition) -> DataF
 
 
 def top_categories(spark: SparkSession, folder: str, condition=DEFAULT_COHORT, n: int = 10) -> DataFrame:
+    """The cohort's ten categories leading on clicks, then orders, then payments."""
     return cat.top_categories(_cohort_for_categories(spark, folder, condition), n)
 
 
 def semi_join_top_categories(spark: SparkSession, folder: str, condition=DEFAULT_COHORT, n: int = 10) -> DataFrame:
+    """The cohort's clicks on its ten leading categories."""
     cohort = _cohort_for_categories(spark, folder, condition)
     return cat.semi_join_top_categories(cohort, cat.top_categories(cohort, n))
 
 
 def category_session_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per category and session over the whole log."""
     return cat.category_session_clicks(cat.category_clicks(tables.visit_actions(spark, folder)))
 
 
 def top_sessions_per_category(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ten sessions with most clicks in every clicked category."""
     return cat.top_sessions_per_category(category_session_clicks(spark, folder), n)
 
 
@@ -166,34 +179,42 @@ def _city_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_clicks_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Product clicks with the area and city name of a known city."""
     return reg.join_clicks_cities(tables.visit_actions(spark, folder), tables.city_dim(spark, folder))
 
 
 def area_product_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Product clicks per area and product."""
     return reg.area_product_clicks(join_clicks_cities(spark, folder))
 
 
 def city_click_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's clicks and share of its area's clicks on a product."""
     return reg.city_click_shares(_city_counts(spark, folder))
 
 
 def format_click_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's share of an area and product as a two-decimal percentage."""
     return reg.format_click_shares(_city_counts(spark, folder))
 
 
 def top_cities_with_rest(spark: SparkSession, folder: str) -> DataFrame:
+    """The two cities with most clicks per area and product, and the rest."""
     return reg.top_cities_with_rest(_city_counts(spark, folder))
 
 
 def city_ratio_remark(spark: SparkSession, folder: str) -> DataFrame:
+    """A one-line remark per area and product on where its clicks came from."""
     return reg.city_ratio_remark(_city_counts(spark, folder))
 
 
 def rank_area_products(spark: SparkSession, folder: str, top: int = 3) -> DataFrame:
+    """Products ranked by clicks within each area, ranks one to three, ties kept."""
     return reg.rank_area_products(area_product_clicks(spark, folder), top)
 
 
 def join_product_names(spark: SparkSession, folder: str, top: int = 3) -> DataFrame:
+    """The ranked area products with their catalog names, named after ranking."""
     return reg.join_product_names(rank_area_products(spark, folder, top), tables.product_catalog(spark, folder))
 
 
