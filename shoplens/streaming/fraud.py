@@ -231,6 +231,10 @@ class ClickFraudStream:
         """Listed users with the batch of their listing (null for the initial list)."""
         return self.bans.latest().select("user_id", "ban_batch")
 
+    def served_blacklist(self) -> DataFrame:
+        """The ``blacklist`` set read back from the serving store: ``user_id``."""
+        return self.store.hash_entries(fraud.BLACKLIST_KEY).select(F.col("field").alias("user_id"))
+
     def served_state(self) -> DataFrame:
         """The serving store: nonzero counters and the blacklist set."""
         current = self.store.current()

@@ -51,6 +51,7 @@ def test_fraud_stream_over_many_batches_equals_batch_replay(spark, small_dir):
     same(job.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
     same(job.blacklist(), ad_reports.blacklist_backfill(spark, small_dir).select("user_id", "ban_batch"))
     same(job.served_state(), ad_reports.fraud_state_backfill(spark, small_dir))
+    same(job.served_blacklist(), ad_reports.merge_blacklist(spark, small_dir))
 
 
 def test_fraud_stream_matches_its_statement_on_odd_tables(spark, odd_dir):
