@@ -65,6 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.session import is_dir
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def _from_files(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schemas.AD_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
+    if not is_dir(spark, path):
         # A single table file: stream its folder, restricted to that file.
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)

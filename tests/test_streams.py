@@ -245,3 +245,11 @@ def test_ingest_resumes_without_loss_or_repeats(spark, small_dir):
     same(ingest.clicks(), ads.valid_clicks(raw).select(*cols))
     same(ingest.rejects(), ads.ad_log_rejects(raw))
     same(ingest.messages(), raw)
+
+
+def test_stream_source_reads_a_table_folder(spark, small_dir):
+    root = fresh(spark, "folder-source")
+    table = f"{root}/ad_log.parquet"
+    ad_log(spark, small_dir).repartition(3).write.parquet(table)
+    got = streams.run_dashboard(spark, table, f"{root}/job")
+    same(got.totals(), ad_reports.ad_counts_backfill(spark, small_dir))
