@@ -32,26 +32,28 @@ def parse_flow(flow: str | list[int]) -> list[int]:
 def page_moves(actions: DataFrame) -> DataFrame:
     """Every consecutive page pair of every session: ``session_id, from_page, to_page``.
 
-    One shuffle on (session, minute) serves the de-duplication and the
-    within-minute window; the same window pass marks each minute's first
-    and last page, and only that one-row-per-minute summary is shuffled
-    again, by session, to pair a minute's last page with the next minute's
-    first page.
+    One shuffle on (session, minute) feeds a single window pass that pairs
+    each action with the next one of its minute and carries the minute's
+    first page.  Copies of an action sort next to each other, so a pair
+    whose two sides share time and page is a copy and is skipped.  Only the
+    one-row-per-minute ends are shuffled again, by session, to pair a
+    minute's last page with the next minute's first page.
     """
     visits = (
         actions.where(F.col("action_time").isNotNull())
         .select("session_id", "action_time", "page_id", F.substring("action_time", 1, 16).alias("minute"))
         .repartition("session_id", "minute")
-        .dropDuplicates(["session_id", "minute", "action_time", "page_id"])
     )
     within = Window.partitionBy("session_id", "minute").orderBy("action_time", "page_id")
-    whole_minute = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = visits.select(
-        "session_id", "minute", "page_id",
+        "session_id", "minute", "page_id", "action_time",
         F.lead("page_id").over(within).alias("to_page"),
-        F.first("page_id").over(whole_minute).alias("first_page"),
+        F.lead("action_time").over(within).alias("to_time"),
+        F.first("page_id").over(so_far).alias("first_page"),
     )
-    inner = marked.where(F.col("to_page").isNotNull()).select(
+    copy = (F.col("to_time") == F.col("action_time")) & (F.col("to_page") == F.col("page_id"))
+    inner = marked.where(F.col("to_page").isNotNull() & ~copy).select(
         "session_id", F.col("page_id").alias("from_page"), "to_page"
     )
     minute_ends = marked.where(F.col("to_page").isNull()).select(
