@@ -39,22 +39,39 @@ def bind_schema(df: DataFrame, schema: StructType) -> DataFrame:
         raise SchemaMismatch(str(exc).splitlines()[0]) from exc
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(folder: str, name: str) -> str:
-    """Location of table ``name`` stored as ``<folder>/<name>.parquet``."""
+    """Where table ``name`` of a source lives.
+
+    A folder holds it as ``<folder>/<name>.parquet``; a source written
+    ``catalog:<database>`` names the managed table ``<database>.<name>``
+    (see :func:`shoplens.sources.warehouse.load_shop_tables`), whose
+    ``visit_action`` is partitioned by date so date bounds prune partitions.
+    """
+    if folder.startswith(CATALOG_PREFIX):
+        return f"`{folder[len(CATALOG_PREFIX):]}`.`{name}`"
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _load(spark: SparkSession, location: str) -> DataFrame:
+    if location.startswith("`"):
+        return spark.read.table(location)
+    return spark.read.parquet(location)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the known tables from a folder of Parquet files, schema-bound."""
-    return bind_schema(spark.read.parquet(table_path(folder, name)), _SCHEMAS[name])
+    """Read one of the known tables from a folder of Parquet files or a database, schema-bound."""
+    return bind_schema(_load(spark, table_path(folder, name)), _SCHEMAS[name])
 
 
 def scan_typed_table(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     """Read a Parquet path or a catalog table and bind it to ``schema``."""
-    if "/" in source or source.endswith(".parquet"):
-        df = spark.read.parquet(source)
-    else:
+    if source.startswith("`") or ("/" not in source and not source.endswith(".parquet")):
         df = spark.read.table(source)
+    else:
+        df = spark.read.parquet(source)
     return bind_schema(df, schema)
 
 

@@ -151,3 +151,14 @@ def test_streams_accept_another_serving_store(spark, small_dir):
     raw = tables.ad_log(spark, small_dir).limit(50)
     dashboard.handle_batch(AdDashboard.running_totals(raw), 0)
     assert recorder.entries > 0
+
+
+def test_reports_read_loaded_tables_with_date_pruning(spark, small_dir):
+    db = f"shop_{uuid.uuid4().hex[:8]}"
+    warehouse.create_database(spark, db, f"{shared_dir(spark)}/{db}")
+    warehouse.load_shop_tables(spark, small_dir, db).collect()
+    from_catalog = shop_reports.top_categories(spark, f"catalog:{db}")
+    assert sorted(map(tuple, from_catalog.collect())) == sorted(map(tuple, shop_reports.top_categories(spark, small_dir).collect()))
+    plan = shop_reports.cohort_actions(spark, f"catalog:{db}")._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "visit_action" in line and "PartitionFilters" in line][0]
+    assert "PartitionFilters: [isnotnull(date" in scan
