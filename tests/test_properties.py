@@ -97,3 +97,46 @@ def test_city_counts_add_up_to_group_totals(spark, small_dir):
     joined = top.join(sums, ["area", "click_product_id"])
     assert joined.where((F.col("s") != F.col("total")) | (F.col("n1") + F.col("n2") + F.col("rest") != F.col("total"))).count() == 0
     assert schemas.CITY_DIM.fieldNames() == ["city_id", "city_name", "area"]
+
+
+def python_fraud_loop(clicks, blocked, threshold):
+    """The fraud stream run literally: batch by batch, filter, count, then list."""
+    listed = {u: None for u in blocked}
+    counters = {}
+    accepted = []
+    for batch in sorted({c[4] for c in clicks}):
+        passing = [c for c in clicks if c[4] == batch and c[0] not in listed]
+        for user, day, ad, offset, _ in passing:
+            counters[(day, user, ad)] = counters.get((day, user, ad), 0) + 1
+            accepted.append(offset)
+        for (day, user, ad), n in counters.items():
+            if n >= threshold and user not in listed:
+                listed[user] = batch
+    return listed, counters, sorted(accepted)
+
+
+# Made-up clicks: (user, day, ad, offset, arrival batch) drawn from small pools.
+click = st.tuples(st.sampled_from(["u1", "u2", "u3"]), st.sampled_from(["d1", "d2"]),
+                  st.sampled_from(["a1", "a2"]), st.integers(0, 0), st.integers(0, 5))
+
+
+@SETTINGS
+@given(st.lists(click, min_size=1, max_size=40), st.sets(st.sampled_from(["u1", "u2", "u3"]), max_size=1),
+       st.integers(min_value=2, max_value=5))
+def test_fraud_replay_matches_a_batch_by_batch_loop(spark, drawn, blocked, threshold):
+    from shoplens.operators import fraud
+
+    clicks = [(u, d, a, i, b) for i, (u, d, a, _, b) in enumerate(drawn)]
+    frame = spark.createDataFrame(
+        clicks, "user_id string, day string, ads_id string, kafka_offset long, batch long"
+    )
+    blocked_frame = spark.createDataFrame([(u,) for u in blocked], "user_id string")
+    counts = fraud.batch_counts(frame)
+    bans = fraud.ban_batches(counts, blocked_frame, threshold)
+    listed, counters, accepted = python_fraud_loop(clicks, blocked, threshold)
+
+    assert {r.user_id: r.ban_batch for r in bans.collect()} == listed
+    got_counters = {(r.day, r.user_id, r.ads_id): r.clicks for r in fraud.fraud_counters(counts, bans).collect()}
+    assert got_counters == {k: v for k, v in counters.items() if v > 0}
+    got_accepted = sorted(r.kafka_offset for r in fraud.accepted_clicks(frame, bans).collect())
+    assert got_accepted == accepted
