@@ -140,3 +140,31 @@ def test_fraud_replay_matches_a_batch_by_batch_loop(spark, drawn, blocked, thres
     assert got_counters == {k: v for k, v in counters.items() if v > 0}
     got_accepted = sorted(r.kafka_offset for r in fraud.accepted_clicks(frame, bans).collect())
     assert got_accepted == accepted
+
+
+# Made-up click increments: per batch, (ad, extra clicks) for one day and area.
+increments = st.lists(st.lists(st.tuples(st.sampled_from(["1", "2", "3", "10", "7"]), st.integers(1, 3)),
+                               min_size=1, max_size=3), min_size=1, max_size=4)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(increments)
+def test_dashboard_top_three_equals_ranking_the_final_totals(spark, batches):
+    import uuid
+
+    from shoplens.session import shared_dir
+    from shoplens.streaming.dashboard import AdDashboard
+
+    dashboard = AdDashboard(spark, f"{shared_dir(spark)}/prop-{uuid.uuid4().hex[:8]}")
+    totals = {}
+    schema = "day string, area string, city string, ads_id string, clicks bigint, area_level boolean"
+    for batch_id, batch in enumerate(batches):
+        changed = {}
+        for ad, extra in batch:
+            totals[ad] = totals.get(ad, 0) + extra
+            changed[ad] = totals[ad]
+        rows = [("d", "N", None, ad, n, True) for ad, n in changed.items()]
+        dashboard.handle_batch(spark.createDataFrame(rows, schema), batch_id)
+    ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+    expected = "[" + ",".join(f'{{"{ad}":{n}}}' for ad, n in ranked) + "]"
+    assert dashboard.top_ads().first().top3 == expected
