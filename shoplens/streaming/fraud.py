@@ -187,11 +187,14 @@ class ClickFraudStream:
             history = self._aggregate(rows).persist()
             bans = fraud.ban_batches(history, self.blocked, self.threshold, self.broadcast_blocked).persist()
             cached += [history, bans]
-            touched_bans = bans.join(touched.select("user_id"), "user_id", "left_semi")
-            initial = self.blocked.select(
-                "user_id", F.lit(None).cast("long").alias("ban_batch"), F.lit(True).alias("from_start")
-            )
-            listed = touched_bans.unionByName(initial).dropDuplicates(["user_id"]).persist()
+            listed = bans.join(touched.select("user_id"), "user_id", "left_semi")
+            if batch_id == 0:
+                # The initial list is published once, with the first micro-batch.
+                initial = self.blocked.select(
+                    "user_id", F.lit(None).cast("long").alias("ban_batch"), F.lit(True).alias("from_start")
+                )
+                listed = listed.unionByName(initial).dropDuplicates(["user_id"])
+            listed = listed.persist()
             counters = fraud.fraud_counters(history, bans, keep_zero=True).persist()
             cached += [listed, counters]
 
