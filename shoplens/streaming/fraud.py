@@ -185,7 +185,8 @@ class ClickFraudStream:
             touched = deltas.select("bucket", "user_id").distinct()
             rows = self._count_rows(batch_id).join(touched, ["bucket", "user_id"], "left_semi")
             history = self._aggregate(rows).persist()
-            bans = fraud.ban_batches(history, self.blocked, self.threshold, self.broadcast_blocked).persist()
+            touched_blocked = self.blocked.join(touched.select("user_id"), "user_id", "left_semi")
+            bans = fraud.ban_batches(history, touched_blocked, self.threshold, self.broadcast_blocked).persist()
             cached += [history, bans]
             listed = bans.join(touched.select("user_id"), "user_id", "left_semi")
             if batch_id == 0:
