@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.functions import text
 from shoplens.operators import categories as cat
 from shoplens.operators import cohort as coh
+from shoplens.operators import pageflow
 from shoplens.operators import regions as reg
 from shoplens.session import ensure_checkpoint_dir
-from shoplens.sources import tables
+from shoplens.sources import jdbc, tables
 
 # The reporting cohort: actions logged 2026-10-03 to 2026-10-28 by users aged 20 to 50.
 DEFAULT_COHORT = coh.CohortCondition(
@@ -163,8 +165,6 @@ def category_session_report(
     ``sessiontop10bycid`` and the category rows into ``category_top10``,
     both by column position and raising on any error.
     """
-    from shoplens.sources import jdbc
-
     actions = scan_visit_actions(spark, folder)
     users = tables.scan_typed_table(spark, tables.table_path(folder, "user_profile"), schemas.USER_PROFILE)
     top, sessions = category_session_reports(actions, users, condition)
@@ -229,8 +229,6 @@ def area_product_report(
     With ``jdbc_url`` the rows are appended to ``area_count_info``; a rerun
     appends again and any write error is raised.
     """
-    from shoplens.sources import jdbc
-
     report = reg.area_product_report(
         tables.visit_actions(spark, folder), tables.city_dim(spark, folder), tables.product_catalog(spark, folder)
     )
@@ -245,16 +243,12 @@ DEFAULT_PAGE_FLOW = "1,2,3,4,5,6,7"
 
 def page_flow_conversion(spark: SparkSession, folder: str, flow: str = DEFAULT_PAGE_FLOW) -> DataFrame:
     """Sessions stepping from each page of ``flow`` to the next, and the conversion rate."""
-    from shoplens.operators.pageflow import page_flow_conversion as conversion
-
-    return conversion(tables.visit_actions(spark, folder), flow)
+    return pageflow.page_flow_conversion(tables.visit_actions(spark, folder), flow)
 
 
 def recode_characters(spark: SparkSession, folder: str, source: str = "aeiou", target: str = "AEIOU") -> DataFrame:
     """Search keywords with their vowels recoded (a demonstration of literal recoding)."""
-    from shoplens.functions.text import recode_characters as recode
-
     actions = tables.visit_actions(spark, folder)
     return actions.where(F.col("search_keyword").isNotNull()).select(
-        "search_keyword", recode(F.col("search_keyword"), source, target).alias("recoded")
+        "search_keyword", text.recode_characters(F.col("search_keyword"), source, target).alias("recoded")
     )
