@@ -68,6 +68,9 @@ def ad_log_stream(
 
     ``source`` is a :class:`KafkaTopic` or a path to Parquet message files;
     ``max_per_trigger`` caps offsets (Kafka) or files (Parquet) per batch.
+    From Kafka, ``arrival_ts`` is the record timestamp: configure the topic
+    with ``message.timestamp.type=LogAppendTime`` so it is the broker's
+    arrival time, which the fraud job's 5-second batches are cut from.
     """
     if isinstance(source, KafkaTopic):
         return _from_kafka(spark, source, max_per_trigger)
