@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.adlog import parsed_fields, publish_line, reject_reason, utc_day, zoned_day
 
+# Serving-store names the dashboard readers look up: the hash of running totals
+# (its name is literally "date:area:city:ads") and the prefix of the per-day top-ad hashes.
 DASHBOARD_HASH = "date:area:city:ads"
 TOP_ADS_HASH_PREFIX = "top3_ads_per_day:"
 

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from shoplens.functions.adlog import ARRIVAL_BATCH_SECONDS, arrival_batch, batch_start_day
 from shoplens.operators.joins import broadcast_if_bounded
 
+# Clicks on one ad in one day that get a user listed.
 DEFAULT_THRESHOLD = 100
+# Serving-store set holding the listed users.
 BLACKLIST_KEY = "blacklist"
 
 
