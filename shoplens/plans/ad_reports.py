@@ -7,7 +7,6 @@ repair serving state and give the streams a whole-log reference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.operators import ads
 from shoplens.operators import fraud
