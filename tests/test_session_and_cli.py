@@ -39,3 +39,21 @@ def test_cli_writes_a_report(spark, small_dir, tmp_path):
 def test_cli_rejects_unknown_jobs(small_dir):
     with pytest.raises(SystemExit):
         cli.main(["no_such_job", small_dir])
+
+
+def test_stream_runner_drains_and_resumes(spark, small_dir):
+    import uuid
+
+    from shoplens.plans import ad_reports
+    from shoplens.sources.adlog_stream import KafkaTopic
+    from shoplens.streaming import run
+    from shoplens.streaming.dashboard import AdDashboard
+
+    root = f"{shared_dir(spark)}/runner-{uuid.uuid4().hex[:8]}"
+    source = os.path.join(small_dir, "ad_log.parquet")
+    for _ in range(2):
+        assert run.main(["dashboard", "--source", source, "--root", root, "--once"]) == 0
+    totals = AdDashboard(spark, root).totals()
+    expected = ad_reports.ad_counts_backfill(spark, small_dir)
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, expected.collect()))
+    assert run.parse_source("kafka://b1:9092,b2:9092/adslog") == KafkaTopic("b1:9092,b2:9092", "adslog")
