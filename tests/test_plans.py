@@ -36,3 +36,18 @@ def test_no_report_funnels_through_one_partition(spark, small_dir):
             continue
         text = plan_text(fn(spark, small_dir))
         assert "SinglePartition" not in text, name
+
+
+def test_session_report_reads_its_checkpointed_summary_not_the_log(spark, small_dir):
+    text = plan_text(shop_reports.category_session_report(spark, small_dir))
+    assert "visit_action" not in text and "user_profile" not in text
+
+
+def test_area_report_scans_the_log_once(spark, mid_dir):
+    # On the tiniest tables adaptive execution re-plans the remark branch on its own;
+    # from sf0.01 up the (area, product, city) shuffle is reused by all three consumers.
+    df = shop_reports.area_product_report(spark, mid_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line and "visit_action" in line]
+    assert len(scans) == 1, scans
