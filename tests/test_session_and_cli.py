@@ -57,3 +57,11 @@ def test_stream_runner_drains_and_resumes(spark, small_dir):
     expected = ad_reports.ad_counts_backfill(spark, small_dir)
     assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, expected.collect()))
     assert run.parse_source("kafka://b1:9092,b2:9092/adslog") == KafkaTopic("b1:9092,b2:9092", "adslog")
+
+
+def test_every_stated_report_is_a_named_job():
+    from shoplens.plans import reference_sql
+
+    # These three need a database or a staged source prepared outside the library.
+    prepared_elsewhere = {"jdbc_append", "jdbc_insert_positional", "stream_checkpoint_resume"}
+    assert set(reference_sql.names()) - prepared_elsewhere <= set(ALL_JOBS)
