@@ -16,7 +16,7 @@ PARTS = ["'", "s", "t", "re", "ve", "ll", "d", "m", " ", "  ", "\n", "\t", "a",
 @pytest.fixture(scope="module")
 def vocabulary():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as lines:
-        return tokens.Vocabulary.parse(lines)
+        return tokens.Vocabulary(tokens.parse_ranks(lines))
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def test_random_texts_split_and_encode_like_the_pattern_and_the_ranks(vocabulary
         assert tokens.split_pieces(text) == regex.findall(tokens.SPLIT_PATTERN, text)
         ids = vocabulary.encode(text)
         assert ids == reference.encode_ordinary(text)
-        assert "".join(vocabulary.decode(ids)) == text
+        assert "".join(tokens.decode_stream(vocabulary.bytes, ids)) == text
 
 
 def test_every_character_is_classed_alike(vocabulary, reference):
