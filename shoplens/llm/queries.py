@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, simhash, tokens
+from shoplens.llm import decontamination, language_model, quality, secret_scan, sharding, simhash, tokens, topk, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +32,13 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: what its WARC record holds, and where it stands in the index of all archives."""
+    pages = _table(spark, folder, "pages")
+    # Pages carry no time of capture; their ids follow the order of the crawl.
+    return warc.archived_captures(pages, captured=F.timestamp_seconds(F.col("page_id")))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number and digest of its tokens, and the digest of the text they decode to."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -46,3 +53,52 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Per document: its shard and place there, and its shard if there were one more."""
+    docs = _table(spark, folder, "documents")
+    body = F.coalesce("text", F.lit(""))
+    placed = docs.select(
+        "doc_id", (F.octet_length(body) + 16).cast("bigint").alias("size"), F.crc32(body).alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.rendezvous(F.col("doc_id"), dict.fromkeys(range(shards), 1.0)).alias("shard"),
+        sharding.rendezvous(F.col("doc_id"), dict.fromkeys(range(shards + 1), 1.0)).alias("grown_shard"),
+    )
+    return sharding.number_slots(placed, "shard", "doc_id").select(
+        "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("bigint").alias("slot"), "grown_shard")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document and key-like string: where it begins, and whether it is a secret."""
+    found = secret_scan.scan(_table(spark, folder, "documents"))
+    return found.select("doc_id", "start", F.length("candidate").alias("length"), "probability", "is_secret")
+
+
+def _remainder(n: int) -> Column:
+    """Splits documents by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log-probability under a model learnt from nine tenths of the documents."""
+    scored = language_model.score_texts(_table(spark, folder, "documents"), _remainder(10) != 0)
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all vectors."""
+    vectors = _table(spark, folder, "embeddings")
+    return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def quality_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its importance for a corpus like the good documents, and whether it is drawn."""
+    return quality.quality_sample(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, by a model trained on three quarters of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.fit(docs, labels.where(_remainder(4) != 2))
+    return toxicity.score_texts(docs, model).select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", "predicted")

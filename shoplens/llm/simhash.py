@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.arrow_text import LOWER, slices, texts
 from shoplens.llm.components import connected_components
+from shoplens.llm.sharing import shared_when_small
 from shoplens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -221,8 +222,8 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Of rows with one id, one stays.  Documents without an id all stay, as nothing can name them.
     """
     found = near_duplicates(docs, doc_id, text, **options)
-    later = found.where("doc_id != component_id").select(F.col("doc_id").alias("_later")).distinct()
-    first = docs.join(later, docs[doc_id] == later["_later"], "left_anti")
+    later = found.where("doc_id != component_id").select(F.col("doc_id").alias("_later")).distinct().checkpoint()
+    first = docs.join(shared_when_small(later), docs[doc_id] == later["_later"], "left_anti")
     place = "_copy"
     while place in docs.columns:
         place += "_"
