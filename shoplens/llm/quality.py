@@ -66,51 +66,39 @@ def _noise(text: bytes | None) -> float:
     return float(-np.log(-np.log(((xxhash.xxh64_intdigest(text or b"", 7) >> 11) + 0.5) / (1 << 53))))
 
 
-def labelled_sample(labels: DataFrame, doc_id: str, label: str, rows: int) -> dict:
-    """{id: label} of at most ``rows`` labelled documents."""
-    known = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
-    picked = known.orderBy(F.xxhash64(doc_id), doc_id, label).limit(rows)
-    return {r[0]: int(r[1]) for r in picked.select(doc_id, label).collect()}
+def labelled_sample(labels: DataFrame, doc_id: str, label: str, rows: int) -> DataFrame:
+    """(``id``, ``label``) of at most ``rows`` labelled documents, few enough to share with all tasks."""
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("long").alias("label")).where("id is not null and label is not null")
+    return F.broadcast(known.orderBy(F.xxhash64("id"), "id", "label").limit(rows).dropDuplicates(["id"]))
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
     """Count n-grams in the target and in all documents, and find the border between good and bad."""
     sample = labelled_sample(labels, doc_id, label, LABELLED_ROWS)
-    narrow = docs.select(doc_id, text)
-    shared = docs.sparkSession.sparkContext.broadcast(sample)
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(sample, "id", "left").select("text", "label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS + 2), np.int64)
-        for batch in slices(batches, 1, _SLICE_BYTES):
-            for i, t in zip(batch.column(0).to_pylist(), texts(batch.column(1)), strict=True):
+        for batch in slices(batches, 0, _SLICE_BYTES):
+            for t, mark in zip(texts(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 if t:
                     found = np.bincount(ngram_buckets(t), minlength=BUCKETS + 2)
                     counts[0] += found
-                    if shared.value.get(i) == 1:
+                    if mark == 1:
                         counts[1] += found
         kind, bucket = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(bucket), pa.array(counts[kind, bucket])], names=["kind", "bucket", "n"])
 
     counts = np.zeros((2, BUCKETS + 2))
     # At most two rows a bucket.
-    for r in narrow.mapInArrow(count, "kind long, bucket long, n long").groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[r.kind, r.bucket] = r.n
+    found = rows.mapInArrow(count, "kind long, bucket long, n long").groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts[found.kind, found.bucket] = found.n
     chance = (counts + 1) / (counts.sum(axis=1, keepdims=True) + counts.shape[1])
     model = QualityModel(np.log(chance[1]) - np.log(chance[0]), -np.inf)
-    if set(sample.values()) != {0, 1}:
+    marked = weigh(rows.where("label is not null"), model).select("label", "importance").toPandas()
+    if marked.label.nunique() < 2:
         return model
-    marked = narrow.where(F.col(doc_id).isNotNull())
-    ratios = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, _SLICE_BYTES):
-            rows = [(shared.value[i], ratios.value.importance(t)) for i, t in
-                    zip(batch.column(0).to_pylist(), texts(batch.column(1)), strict=True) if i in shared.value]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.float64())], names=["label", "importance"])
-
-    found = marked.mapInArrow(score, "label long, importance double").limit(LABELLED_ROWS).toPandas()
-    return QualityModel(model.ratios, best_border(found.importance.to_numpy(), found.label.to_numpy()))
+    return QualityModel(model.ratios, best_border(marked.importance.to_numpy(), marked.label.to_numpy()))
 
 
 def best_border(importance: np.ndarray, good: np.ndarray) -> float:

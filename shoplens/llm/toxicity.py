@@ -1,19 +1,20 @@
 """Score texts for toxicity without holding the mention of a group against them.
 
-A logistic model adds up a weight for each distinct word of a text.  Labels alone would teach it
+A logistic model adds up a weight for each distinct word of a text that speaks for toxicity, and for word
+beginnings that several of its words share, as insults are inflected and compounded.  Labels alone would teach it
 that words for groups of people are toxic wherever insults are aimed at those groups.  So each labelled
 text that names a group is also read with the group swapped for another, and the difference
 between the two scores is penalised: the weights of these words move together, towards
 what neutral mentions bear out.
 
-Words are runs of digits, letters a-z (A-Z is lower-cased first) and non-ASCII characters.  Words too
-rare in the labelled sample have no weight.  Null and empty texts get the score of a text without any known
-word.  Without labels of both kinds every text gets the share of toxic labels (0 without any).
+Words are runs of digits, letters a-z (A-Z is lower-cased first) and non-ASCII characters.  Null and empty
+texts get the score of a text without any known word.  Without labels of both kinds every text gets the share of toxic labels (0 without any).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Container, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,17 +33,26 @@ IDENTITY_TERMS = (
     "disabled", "deaf", "blind", "old", "young",
 )
 #: Labelled documents that the model is trained on, at most; chosen by a hash of the id.
-LABELLED_ROWS = 20_000
-#: Words in fewer labelled texts have no weight.
-LEAST_TEXTS = 4
+LABELLED_ROWS = 10_000
+#: Words and beginnings with a weight, at most: those that speak most clearly for toxicity.
+WEIGHTED = 4000
+#: Standard errors by which a word must be more frequent in toxic texts.
+CLEARLY = 4.0
 PREDICT_FROM = 0.3
 
 _WORD_BYTES = bytes(LOWER[b] if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _SLICE_BYTES = 4 << 20
 
 
-def distinct_words(text: bytes | None) -> set[bytes]:
-    return set((text or b"").translate(_WORD_BYTES).split())
+def traits(text: bytes | None, known: Container[bytes] | None = None) -> list[bytes]:
+    """The text's distinct words, and each beginning of 5 to 8 bytes with how many words share it: ``idiot*2`` for two or more.
+
+    With ``known``, only those in it.
+    """
+    words = set((text or b"").translate(_WORD_BYTES).split())
+    shared = Counter(w[:size] for size in (5, 6, 7, 8) for w in words if len(w) > size and (known is None or w[:size] + b"*1" in known))
+    found = [*words, *(b"%b*%d" % (begin, n) for begin, times in shared.items() for n in range(1, min(times, 3) + 1))]
+    return found if known is None else [t for t in found if t in known]
 
 
 @dataclass(frozen=True)
@@ -52,27 +62,21 @@ class ToxicityModel:
 
     def score(self, text: bytes | None) -> float:
         """Probability that the text is toxic."""
-        known = self.weights
-        return float(1 / (1 + np.exp(-self.bias - sum([known[w] for w in distinct_words(text) if w in known]))))
+        return float(1 / (1 + np.exp(-self.bias - sum(self.weights[t] for t in traits(text, self.weights)))))
 
 
 def train(
-    rows: Sequence[set[bytes]], toxic: Sequence[int], identity_terms: Sequence[str] = IDENTITY_TERMS,
-    swap_penalty: float = 1.0, ridge: float = 1.0, steps: int = 400,
+    rows: Sequence[Collection[bytes]], toxic: Sequence[int], identity_terms: Sequence[str] = IDENTITY_TERMS,
+    swap_penalty: float = 1.0, ridge: float = 0.1, steps: int = 400,
 ) -> ToxicityModel:
     """Fit the weights by gradient descent on log-loss, squared weights and squared score changes under swaps."""
     y = np.array(toxic, np.float64)
     if not len(y) or y.min() == y.max():
         share = float(np.clip(y.mean() if len(y) else 0, 1e-9, 1 - 1e-9))
         return ToxicityModel(float(np.log(share / (1 - share))), {})
-    texts_with: dict[bytes, int] = {}
-    for words in rows:
-        for w in words:
-            texts_with[w] = texts_with.get(w, 0) + 1
-    groups = {t.encode() for t in identity_terms}
-    features = sorted(w for w, n in texts_with.items() if n >= LEAST_TEXTS or w in groups)
-    number = {w: k for k, w in enumerate(features)}
-    held = [[number[w] for w in words if w in number] for words in rows]
+    features = sorted({t for row in rows for t in row})
+    groups, number = {t.encode() for t in identity_terms}, {w: k for k, w in enumerate(features)}
+    held = [[number[t] for t in row] for row in rows]
     row = np.repeat(np.arange(len(held)), [len(h) for h in held])
     column = np.array([k for h in held for k in h], np.int64)
     # A swap takes one group's weight from a score and adds another's: as many times as texts name the first.
@@ -93,25 +97,45 @@ def train(
         spread = 0.99 * spread + 0.01 * gradient ** 2
         move = 0.05 * moment / (1 - 0.9 ** step) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - float(move[-1])
-    return ToxicityModel(bias, {w: float(v) for w, v in zip(features, weights, strict=True) if abs(v) > 1e-3})
+    return ToxicityModel(bias, dict(zip(features, weights.tolist(), strict=True)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", **options) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Train on the documents of a bounded sample of ``labels``."""
-    shared = docs.sparkSession.sparkContext.broadcast(labelled_sample(labels, doc_id, label, LABELLED_ROWS))
+    sample = labelled_sample(labels, doc_id, label, LABELLED_ROWS)
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(sample, "id").select("text", "label")
+    every = b""  # stands in each text, so it counts the texts
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 0, _SLICE_BYTES):
+            for_label = [Counter(), Counter()]
+            for t, mark in zip(texts(batch.column(0)), batch.column(1).to_pylist(), strict=True):
+                for_label[mark].update([every, *traits(t)])
+            names = list(for_label[0] | for_label[1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.binary()), *(pa.array([c[w] for w in names], pa.int64()) for c in for_label)], names=["trait", "clean", "toxic"])
+
+    counts = rows.mapInArrow(count, "trait binary, clean long, toxic long").groupBy("trait").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
+    clean, toxic = (counts.where(F.col("trait") == F.lit(every)).first() or (0, 0, 0))[1:]
+    groups = {t.encode() for t in IDENTITY_TERMS}
+    known = set(groups)
+    if clean and toxic:
+        share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
+        error = F.sqrt(share * (1 - share) * (1 / clean + 1 / toxic))
+        clear = counts.withColumn("lead", F.try_divide(F.col("toxic") / toxic - F.col("clean") / clean, error))
+        top = clear.where((F.col("lead") >= CLEARLY) & (F.col("toxic") >= 3)).orderBy(F.desc("lead"), "trait").limit(WEIGHTED)
+        known |= {bytes(r.trait) for r in top.collect()}
+    # A beginning that only counts from the second word on is looked up by its first.
+    known |= {t[:-1] + b"1" for t in known if t[-2:-1] == b"*"}
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, _SLICE_BYTES):
-            ids = batch.column(0).to_pylist()
-            at = [k for k, i in enumerate(ids) if i in shared.value]
-            found = texts(batch.column(1).take(pa.array(at, pa.int64())))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([shared.value[ids[k]] for k in at], pa.int64()), pa.array([b" ".join(distinct_words(t)) for t in found], pa.binary())],
-                names=["toxic", "words"])
+        for batch in slices(batches, 0, _SLICE_BYTES):
+            found = [traits(t, known) for t in texts(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.binary())), batch.column(1)], names=["traits", "label"])
 
-    rows = docs.select(doc_id, text).mapInArrow(pick, "toxic long, words binary").limit(LABELLED_ROWS).toArrow()
-    words = [set(w.split()) for w in rows.column("words").to_pylist()]
-    return train(words, rows.column("toxic").to_pylist(), **options)
+    picked = rows.mapInArrow(pick, "traits array<binary>, label long").toArrow()
+    return train(picked.column("traits").to_pylist(), picked.column("label").to_pylist())
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
