@@ -31,7 +31,7 @@ def reject_reason(value: Column) -> Column:
     return (
         F.when(F.size(parts) < 5, F.lit(REASON_TOO_FEW_FIELDS))
         .when(F.array_contains(first_five, ""), F.lit(REASON_EMPTY_FIELD))
-        .when(~F.get(parts, 0).rlike("^[0-9]+$"), F.lit(REASON_BAD_TS))
+        .when(~F.get(parts, 0).rlike(r"^[0-9]+\z"), F.lit(REASON_BAD_TS))
     )
 
 
@@ -48,8 +48,11 @@ def parsed_fields(value: Column) -> dict[str, Column]:
 
 
 def utc_day(ts_ms: Column) -> Column:
-    """``yyyy-MM-dd`` UTC date of an epoch-millisecond instant, independent of session zone."""
-    return F.date_from_unix_date(F.floor(ts_ms / F.lit(86_400_000)).cast("int")).cast("string")
+    """``yyyy-MM-dd`` UTC date of an epoch-millisecond instant, independent of session zone.
+
+    Null for an instant beyond the calendar (from 18 digits on).
+    """
+    return F.date_from_unix_date(F.floor(ts_ms / F.lit(86_400_000)).try_cast("int")).cast("string")
 
 
 def zoned_day(ts_ms: Column, zone: str = "UTC") -> Column:
@@ -62,7 +65,9 @@ def zoned_day(ts_ms: Column, zone: str = "UTC") -> Column:
     if zone.upper() in ("UTC", "Z", "+00:00", "GMT"):
         return utc_day(ts_ms)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc_wall = F.timestamp_add("MILLISECOND", ts_ms, epoch)
+    # Timestamps count microseconds in 64 bits; later instants have no wall clock.
+    in_range = F.when(F.abs(ts_ms) < F.lit(9_000_000_000_000_000), ts_ms)
+    utc_wall = F.timestamp_add("MILLISECOND", in_range, epoch)
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
     return F.date_format(local, "yyyy-MM-dd")
 

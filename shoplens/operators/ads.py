@@ -107,11 +107,6 @@ def daily_area_ad_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("day", "area", "ads_id").agg(F.count(F.lit(1)).alias("clicks"))
 
 
-def sum_to_area(city_counts: DataFrame) -> DataFrame:
-    """Per-city totals summed up to (day, area, ads_id)."""
-    return city_counts.groupBy("day", "area", "ads_id").agg(F.sum("clicks").cast("long").alias("clicks"))
-
-
 def top_ads_per_area(area_counts: DataFrame, n: int = 3) -> DataFrame:
     """The first ``n`` ads per (day, area) by clicks, ties by ``ads_id`` as text, with ``rn``."""
     w = Window.partitionBy("day", "area").orderBy(F.desc("clicks"), F.asc("ads_id"))
@@ -134,8 +129,8 @@ def top_ads_json(top: DataFrame) -> DataFrame:
 
 
 def serving_field(*columns: str) -> F.Column:
-    """Grouping columns packed into a colon-joined serving field."""
-    return F.concat_ws(":", *[F.col(c) for c in columns])
+    """Grouping columns packed into a colon-joined serving field; a missing value leaves its part empty."""
+    return F.concat_ws(":", *[F.coalesce(F.col(c), F.lit("")) for c in columns])
 
 
 def serving_keys(counts: DataFrame) -> DataFrame:
@@ -167,7 +162,7 @@ def ad_count_entries(city_counts: DataFrame) -> DataFrame:
 def top_ads_entries(top_json: DataFrame) -> DataFrame:
     """Top-ad JSON as serving entries: hash ``top3_ads_per_day:<day>``, field the area."""
     return top_json.select(
-        F.concat(F.lit(TOP_ADS_HASH_PREFIX), F.col("day")).alias("hash_key"),
+        F.concat(F.lit(TOP_ADS_HASH_PREFIX), F.coalesce("day", F.lit(""))).alias("hash_key"),
         F.col("area").alias("field"),
         F.col("top3").alias("value"),
     )

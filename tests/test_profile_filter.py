@@ -4,7 +4,10 @@ import os
 
 import duckdb
 
+from shoplens import schemas
+from shoplens.operators import cohort
 from shoplens.plans import shop_reports
+from tests.rows import action, actions, cities
 
 
 def _duckdb(folder, where_profile, where_action, join_city=""):
@@ -50,3 +53,16 @@ def test_city_keyword_and_category_conditions(spark, small_dir):
     expected_kw = _duckdb(small_dir, "true", "lower(trim(a.search_keyword)) IN ('kettle', 'desk lamp', '耳机')")
     assert len(expected_kw) > 0
     assert _spark(spark, small_dir, with_keywords) == expected_kw
+
+
+def test_every_gender_of_a_condition_counts(spark):
+    people = spark.createDataFrame(
+        [(k, f"u{k}", "n", 30, "p", g) for k, g in enumerate(["female", "MALE ", "other", None])], schemas.USER_PROFILE)
+    visits = actions(spark, [action(user_id=k) for k in range(4)])
+    found = cohort.cohort_profile_filter(
+        visits, people, cities(spark, [(1, "Varn", "North")]), "{}", genders=cohort.ProfileFilters.parse('{gender: "female,male"}').genders)
+    assert sorted(r.user_id for r in found.collect()) == [0, 1]
+
+
+def test_conditions_keep_their_values():
+    assert cohort.ProfileFilters.parse('{keywords:"lamp,size:xl", city : "a"}').keywords == ["lamp", "size:xl"]
