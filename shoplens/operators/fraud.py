@@ -38,65 +38,31 @@ def batch_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("user_id", "day", "ads_id", "batch").agg(F.count(F.lit(1)).alias("n"))
 
 
-def ban_batches(counts: DataFrame, blocked: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                broadcast_blocked: bool | None = None) -> DataFrame:
+def crossings(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """``user_id, ban_batch``: the first batch where a running (day, ad) sum of a user's clicks reaches ``threshold``."""
+    running = F.sum("n").over(
+        Window.partitionBy("user_id", "day", "ads_id")
+        .orderBy("batch")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    reached = counts.withColumn("running", running).where(F.col("running") >= threshold)
+    return reached.groupBy("user_id").agg(F.min("batch").alias("ban_batch"))
+
+
+def ban_batches(counts: DataFrame, blocked: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Every listed user: ``user_id, ban_batch, from_start``.
 
     ``counts`` are :func:`batch_counts`.  Members of ``blocked`` are listed
     from the start (``ban_batch`` null); anyone else at the first batch
     where a running (day, ad) sum of their clicks reaches ``threshold``.
-    ``broadcast_blocked`` says whether the initial list is known to be
-    small; when ``None`` its size is checked with a bounded count.
     """
     initial = blocked.select("user_id").distinct()
-    if broadcast_blocked is None:
-        hinted = broadcast_if_bounded(initial)
-    else:
-        hinted = F.broadcast(initial) if broadcast_blocked else initial
-    candidates = counts.join(hinted, "user_id", "left_anti")
-    running = F.sum("n").over(
-        Window.partitionBy("user_id", "day", "ads_id")
-        .orderBy("batch")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    crossed = (
-        candidates.withColumn("running", running)
-        .where(F.col("running") >= threshold)
-        .groupBy("user_id")
-        .agg(F.min("batch").alias("ban_batch"))
-    )
+    crossed = crossings(counts.join(broadcast_if_bounded(initial), "user_id", "left_anti"), threshold)
     return initial.select(
         "user_id", F.lit(None).cast("long").alias("ban_batch"), F.lit(True).alias("from_start")
     ).unionByName(crossed.select("user_id", "ban_batch", F.lit(False).alias("from_start")))
 
 
-def compact_counts(counts: DataFrame, bans: DataFrame, cutoff_batch: int) -> DataFrame:
-    """:func:`batch_counts` reduced to what can still matter, given no click arrives before ``cutoff_batch``.
-
-    * Users listed from the start have no rows: none of their clicks count.
-    * A user listed at a batch before the cutoff keeps only the rows up to
-      that batch, one per (day, ad) at its last batch: the listing can no
-      longer move, later clicks are never accepted, and the collapsed rows
-      still reach the threshold exactly at the listing batch.
-    * Anyone else keeps rows from the cutoff on as they are, and older rows
-      collapse to one per (day, ad) at its last batch before the cutoff:
-      their running sums stayed below the threshold, so later crossings
-      are found at the same batch.
-
-    Replays over the result give the same counters and listings as over
-    ``counts``.
-    """
-    joined = counts.join(bans, "user_id", "left").where(F.col("from_start").isNull() | ~F.col("from_start"))
-    settled = F.col("ban_batch").isNotNull() & (F.col("ban_batch") < cutoff_batch)
-    kept = joined.where(~settled | (F.col("batch") <= F.col("ban_batch")))
-    old = settled | (F.col("batch") < cutoff_batch)
-    collapsed = kept.where(old).groupBy("user_id", "day", "ads_id").agg(
-        F.max("batch").alias("batch"), F.sum("n").cast("long").alias("n")
-    )
-    recent = kept.where(~old).select("user_id", "day", "ads_id", "batch", "n")
-    return collapsed.unionByName(recent)
-
-
 def ban_causes(counts: DataFrame, bans: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """For each listing during the stream, the (day, ad) counters that reached the threshold.
 

@@ -102,6 +102,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None):
     """Temporarily set ``spark.sql.shuffle.partitions`` (``None`` leaves it alone).

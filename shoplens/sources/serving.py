@@ -11,45 +11,44 @@ file is ever rewritten.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens import schemas
 from shoplens.session import path_exists
+from shoplens.streaming.tables import BatchTable
 
-_STORED = StructType(schemas.SERVING_ENTRY.fields + [StructField("batch_id", LongType(), True)])
+_ENTRY = StructType([*schemas.SERVING_ENTRY.fields, StructField("repair", LongType(), True)])
 
 
 class ServingStore:
-    """Upsert-only hash entries under ``root``, one partition per batch id."""
+    """Upsert-only hash entries under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._batches = BatchTable(spark, f"{self.root}/batches", _ENTRY, ["hash_key", "field"])
 
     def upsert(self, entries: DataFrame, batch_id: int) -> None:
         """Set every given (hash_key, field) to its value as of ``batch_id``."""
-        (
-            entries.select("hash_key", "field", "value")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("append")
-            .partitionBy("batch_id")
-            .parquet(self.root)
-        )
-
-    def history(self) -> DataFrame:
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], _STORED)
-        return self.spark.read.schema(_STORED).parquet(self.root)
+        self._batches.append(entries.withColumn("repair", F.lit(0)), batch_id)
+
+    def repair(self, entries: DataFrame) -> None:
+        """Replace values written so far; batches after the newest one then replace these."""
+        newest = max((last for _, last, _ in self._batches.segments()), default=-1)
+        entries.select(
+            "hash_key", "field", "value", F.lit(time.time_ns()).alias("repair"), F.lit(newest).cast("long").alias("batch_id")
+        ).write.mode("append").parquet(f"{self.root}/repairs")
 
     def current(self) -> DataFrame:
         """The store now: the newest value of every (hash_key, field)."""
-        return (
-            self.history()
-            .groupBy("hash_key", "field")
-            .agg(F.max_by("value", "batch_id").alias("value"))
-        )
+        history = self._batches.history()
+        if path_exists(self.spark, f"{self.root}/repairs"):
+            history = history.unionByName(self.spark.read.schema(history.schema).parquet(f"{self.root}/repairs"))
+        return history.groupBy("hash_key", "field").agg(F.max_by("value", F.struct("batch_id", "repair")).alias("value"))
 
     def hash_entries(self, hash_key: str) -> DataFrame:
         """The current fields of one hash (or members of one set)."""

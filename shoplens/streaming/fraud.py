@@ -5,29 +5,29 @@ drops clicks of users listed before it, adds the rest to per (day, user,
 ad) counters, then lists every user who has a counter at the threshold.
 
 The stream keeps the *unfiltered* click counts per (user, day, ad, arrival
-batch): each micro-batch appends its own counts to a folder of its own, and
-every ``compact_every`` micro-batches a snapshot, bucketed by user, folds
-them into what can still matter (:func:`shoplens.operators.fraud.compact_counts`).
-Because a user's accepted clicks and listing are a pure function of their
-unfiltered history, each micro-batch re-derives the counters and listing of
-just the users it touched, from the newest snapshot (pruned to the touched
-users' buckets) plus the counts written since, and publishes absolute values:
+batch), by event day.  Counters are per day, so a micro-batch re-derives the
+counters of its users from just the days it touches.  More clicks can only move a
+user's listing to an earlier batch, so the listing is the earliest that any
+micro-batch has found, whatever the order in which messages are read.  When a
+listing appears or moves, that user's clicks on other days after it no longer count, and
+those days are re-derived too.  Absolute values are published to
 
 * per-day counter hashes (field ``<user>_<ad>``) and the ``blacklist`` set
   in the serving store,
 * counter, ban and accepted-message tables the reports read.
 
-The work per micro-batch is thus bounded by the touched users' compacted
-state and the last few micro-batches, not by the whole history.  Results are
-exact whatever the micro-batch boundaries (an arrival batch split across
-micro-batches counts in full) provided no message is read more than
-``horizon_batches`` arrival batches after the newest one already read; a
-replayed micro-batch rewrites identical rows.
+Messages accepted so far are checked against the final listings when they are read,
+as a slow topic partition may have moved a listing since.  Results are exact
+whatever the micro-batch boundaries and however late a message is read.  A replayed
+micro-batch rewrites identical rows.
+
+The list of users blocked by hand is read anew before each micro-batch.  Who is on it at
+the first one has no click counted; who is added later has none counted from the next micro-batch on.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from shoplens.operators import ads, fraud
-from shoplens.operators.joins import DEFAULT_BROADCAST_ROWS
-from shoplens.session import list_dir, path_exists, shuffle_partitions, state_partitions
+from shoplens.session import shuffle_partitions, state_partitions
 from shoplens.sources.serving import ServingStore
 from shoplens.streaming.tables import BatchTable
 
@@ -46,15 +45,12 @@ COUNTS_SCHEMA = StructType([
     StructField("ads_id", StringType(), True),
     StructField("batch", LongType(), True),
     StructField("n", LongType(), True),
-    StructField("bucket", LongType(), True),
-    StructField("batch_id", LongType(), True),
 ])
 COUNTER_SCHEMA = StructType([
     StructField("day", StringType(), True),
     StructField("user_id", StringType(), True),
     StructField("ads_id", StringType(), True),
     StructField("clicks", LongType(), True),
-    StructField("banned", BooleanType(), True),
 ])
 ACCEPTED_SCHEMA = StructType([
     StructField("kafka_partition", IntegerType(), True),
@@ -70,144 +66,84 @@ BAN_SCHEMA = StructType([
     StructField("from_start", BooleanType(), True),
 ])
 
-# Users are spread over this many snapshot buckets; a micro-batch reads only
-# the buckets of the users it touched.
-DEFAULT_BUCKETS = 64
-# Snapshot every this many micro-batches.
-DEFAULT_COMPACT_EVERY = 50
-# Arrival batches (of 5 s) a message may trail the newest one read: one hour.
-DEFAULT_HORIZON_BATCHES = 720
-
 
-def _bucket(user_id) -> F.Column:
-    return F.pmod(F.xxhash64(user_id), F.lit(DEFAULT_BUCKETS)).cast("long")
+def _total(rows: DataFrame) -> DataFrame:
+    """Counts of several micro-batches added up."""
+    return rows.groupBy("user_id", "day", "ads_id", "batch").agg(
+        F.sum("n").alias("n"), F.max("batch_id").alias("batch_id")).select(*COUNTS_SCHEMA.fieldNames(), "batch_id")
 
 
 class ClickFraudStream:
     """State, serving store and checkpoint of one fraud stream under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, blocked: DataFrame,
-                 threshold: int = fraud.DEFAULT_THRESHOLD,
-                 compact_every: int = DEFAULT_COMPACT_EVERY,
-                 horizon_batches: int = DEFAULT_HORIZON_BATCHES, store=None):
-        """``store`` receives the serving entries (a :class:`ServingStore` under ``root`` by default)."""
+    def __init__(self, spark: SparkSession, root: str, blocked: DataFrame | Callable[[], DataFrame],
+                 threshold: int = fraud.DEFAULT_THRESHOLD, store=None):
+        """``blocked`` is the list of users blocked by hand, or a function that reads its present state.
+
+        ``store`` receives the serving entries (a :class:`ServingStore` under ``root`` by default).
+        """
         self.spark = spark
         self.root = root.rstrip("/")
-        self.blocked = blocked.select("user_id").distinct()
-        # The initial list is fixed for the life of the stream: check its size once.
-        self.broadcast_blocked = self.blocked.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+        self.blocked = blocked if callable(blocked) else lambda: blocked
         self.threshold = threshold
-        self.compact_every = max(1, compact_every)
-        self.horizon_batches = max(0, horizon_batches)
         self.checkpoint = f"{self.root}/checkpoint"
-        self.counts_root = f"{self.root}/counts"
-        self.snapshots_root = f"{self.root}/snapshots"
+        self.counts = BatchTable(spark, f"{self.root}/counts", COUNTS_SCHEMA,
+                                 ["user_id", "day", "ads_id", "batch"], by_day=True, merge=_total)
         self.counters = BatchTable(spark, f"{self.root}/counters", COUNTER_SCHEMA,
-                                   ["day", "user_id", "ads_id"])
+                                   ["day", "user_id", "ads_id"], by_day=True)
         self.bans = BatchTable(spark, f"{self.root}/bans", BAN_SCHEMA, ["user_id"])
         self.accepted = BatchTable(spark, f"{self.root}/accepted", ACCEPTED_SCHEMA,
-                                   ["kafka_partition", "kafka_offset"])
+                                   ["kafka_partition", "kafka_offset"], merge=lambda rows: rows)
         self.store = store if store is not None else ServingStore(spark, f"{self.root}/serving")
 
-    # -- unfiltered count history ------------------------------------------
-
-    def _counts_path(self, batch_id: int) -> str:
-        return f"{self.counts_root}/batch_id={batch_id}"
-
-    def _append_counts(self, deltas: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch's counts to its own folder (``batch_id`` is the folder's partition value)."""
-        deltas.select(*COUNTS_SCHEMA.fieldNames()[:-1]).write.mode("append").parquet(self._counts_path(batch_id))
-
-    def _latest_snapshot(self, upto: int) -> tuple[int, str] | None:
-        """The newest complete snapshot taken at or before micro-batch ``upto``."""
-        best = None
-        for name in list_dir(self.spark, self.snapshots_root):
-            head = name.split("-", 1)[0]
-            if not head.isdigit() or int(head) > upto:
-                continue
-            path = f"{self.snapshots_root}/{name}"
-            if (best is None or int(head) > best[0]) and path_exists(self.spark, f"{path}/_SUCCESS"):
-                best = (int(head), path)
-        return best
-
-    def _count_rows(self, upto: int) -> DataFrame:
-        """Snapshot rows plus every count row written after the snapshot, up to ``upto``."""
-        snapshot = self._latest_snapshot(upto)
-        first = 0 if snapshot is None else snapshot[0] + 1
-        paths = [self._counts_path(i) for i in range(first, upto + 1)]
-        paths = [p for p in paths if path_exists(self.spark, p)]
-        frames = []
-        if snapshot is not None:
-            frames.append(self.spark.read.schema(COUNTS_SCHEMA).parquet(snapshot[1]))
-        if paths:
-            frames.append(
-                self.spark.read.schema(COUNTS_SCHEMA).option("basePath", self.counts_root).parquet(*paths)
-            )
-        if not frames:
-            return self.spark.createDataFrame([], COUNTS_SCHEMA)
-        rows = frames[0]
-        for frame in frames[1:]:
-            rows = rows.unionByName(frame)
-        return rows
-
-    @staticmethod
-    def _aggregate(rows: DataFrame) -> DataFrame:
-        """Per (user, day, ad, batch) counts; a replayed micro-batch's rows count once."""
-        deduped = rows.dropDuplicates(["batch_id", "user_id", "day", "ads_id", "batch"])
-        return deduped.groupBy("user_id", "day", "ads_id", "batch").agg(F.sum("n").cast("long").alias("n"))
-
-    def _compact(self, batch_id: int) -> None:
-        """Write a snapshot of the whole history as of ``batch_id``, bucketed by user."""
-        history = self._aggregate(self._count_rows(batch_id)).persist()
-        try:
-            newest = history.agg(F.max("batch")).first()[0]
-            if newest is None:
-                return
-            bans = fraud.ban_batches(history, self.blocked, self.threshold, self.broadcast_blocked)
-            compacted = fraud.compact_counts(history, bans, newest - self.horizon_batches)
-            (
-                compacted.withColumn("bucket", _bucket(F.col("user_id")))
-                .withColumn("batch_id", F.lit(-1).cast("long"))
-                .repartition("bucket")
-                .write.partitionBy("bucket")
-                .parquet(f"{self.snapshots_root}/{batch_id}-{uuid.uuid4().hex[:8]}")
-            )
-        finally:
-            history.unpersist()
+    def _history(self, days: list, users: DataFrame) -> DataFrame:
+        """Counts of ``users`` on ``days``, over all micro-batches so far."""
+        return _total(self.counts.history(days).join(users, "user_id", "left_semi"))
+
+    def _listings(self, history: DataFrame, users: DataFrame, first_batch: int, batch_id: int) -> DataFrame:
+        """Listings that are new or earlier than known: ``user_id, ban_batch, from_start``."""
+        # Only what earlier micro-batches found, so that a replayed one finds the same again.
+        before = self.bans.history().where(F.col("batch_id") < batch_id)
+        known = self.bans.latest(before).select("user_id", F.col("ban_batch").alias("was"), F.col("from_start").alias("always"))
+        by_hand = self.blocked().select("user_id").distinct().join(known, "user_id", "left_anti").select(
+            "user_id", F.lit(None if batch_id == 0 else first_batch - 1).cast("long").alias("ban_batch"), F.lit(batch_id == 0).alias("from_start"))
+        crossed = fraud.crossings(history, self.threshold).withColumn("from_start", F.lit(False))
+        found = by_hand.unionByName(crossed).groupBy("user_id").agg(
+            F.when(~F.max("from_start"), F.min("ban_batch")).alias("ban_batch"), F.max("from_start").alias("from_start"))
+        earlier = F.col("always").isNull() | (~F.col("always") & (F.col("ban_batch") < F.col("was")))
+        return found.join(known, "user_id", "left").where(earlier).select("user_id", "ban_batch", "from_start")
 
     def handle_batch(self, raw: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of raw messages."""
         clicks = fraud.with_arrival_batch(ads.valid_clicks(raw)).persist()
-        deltas = fraud.batch_counts(clicks).withColumn("bucket", _bucket(F.col("user_id"))).persist()
+        deltas = fraud.batch_counts(clicks).persist()
         cached = [clicks, deltas]
         try:
-            self._append_counts(deltas, batch_id)
-            touched = deltas.select("bucket", "user_id").distinct()
-            rows = self._count_rows(batch_id).join(touched, ["bucket", "user_id"], "left_semi")
-            history = self._aggregate(rows).persist()
-            touched_blocked = self.blocked.join(touched.select("user_id"), "user_id", "left_semi")
-            bans = fraud.ban_batches(history, touched_blocked, self.threshold, self.broadcast_blocked).persist()
-            cached += [history, bans]
-            listed = bans.join(touched.select("user_id"), "user_id", "left_semi")
-            if batch_id == 0:
-                # The initial list is published once, with the first micro-batch.
-                initial = self.blocked.select(
-                    "user_id", F.lit(None).cast("long").alias("ban_batch"), F.lit(True).alias("from_start")
-                )
-                listed = listed.unionByName(initial).dropDuplicates(["user_id"])
-            listed = listed.persist()
+            self.counts.append(deltas, batch_id)
+            users = deltas.select("user_id").distinct()
+            days = [r.day for r in deltas.select("day").distinct().collect()]
+            first_batch = deltas.agg(F.min("batch")).first()[0] or 0
+            history = self._history(days, users).persist()
+            listed = self._listings(history, users, first_batch, batch_id).persist()
+            cached += [history, listed]
+            self.bans.append(listed, batch_id)
+            since = listed.agg(F.min("ban_batch")).first()[0]
+            if since is not None:
+                # Only files with later arrivals are opened: Parquet keeps each file's range of batches.
+                later = self.counts.history().where(F.col("batch") > since).join(listed, "user_id", "left_semi")
+                days = list({*days, *(r.day for r in later.select("day").distinct().collect())})
+                history = self._history(days, users.union(listed.select("user_id")).distinct()).persist()
+                cached.append(history)
+            bans = self.bans.latest().persist()
             counters = fraud.fraud_counters(history, bans, keep_zero=True).persist()
-            cached += [listed, counters]
+            cached += [bans, counters]
 
             self.accepted.append(fraud.accepted_clicks(clicks, bans), batch_id)
             self.counters.append(counters, batch_id)
-            self.bans.append(listed, batch_id)
             self.store.upsert(fraud.fraud_state_entries(counters, listed), batch_id)
         finally:
             for frame in cached:
                 frame.unpersist()
-        if batch_id > 0 and batch_id % self.compact_every == 0:
-            self._compact(batch_id)
 
     def start(self, raw: DataFrame, available_now: bool = True,
               processing_time: str = "5 seconds", query_name: str | None = None,
@@ -225,11 +161,13 @@ class ClickFraudStream:
 
     def final_counters(self) -> DataFrame:
         """Counters above zero with ``banned``: ``day, user_id, ads_id, clicks, banned``."""
-        return self.counters.latest().where(F.col("clicks") > 0).select(*COUNTER_SCHEMA.fieldNames())
+        banned = self.bans.latest().select("user_id", F.lit(True).alias("banned"))
+        return self.counters.latest().where(F.col("clicks") > 0).join(banned, "user_id", "left").select(
+            *COUNTER_SCHEMA.fieldNames(), F.coalesce("banned", F.lit(False)).alias("banned"))
 
     def accepted_messages(self) -> DataFrame:
-        """Messages the blacklist filter let through, as of the batch that read them."""
-        return self.accepted.latest().select(*ACCEPTED_SCHEMA.fieldNames())
+        """Messages that the blacklist filter lets through, given all listings up to now."""
+        return fraud.accepted_clicks(self.accepted.history(), self.bans.latest()).select(*ACCEPTED_SCHEMA.fieldNames())
 
     def blacklist(self) -> DataFrame:
         """Listed users with the batch of their listing (null for the initial list)."""

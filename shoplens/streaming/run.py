@@ -3,6 +3,7 @@
     python -m shoplens.streaming.run dashboard --source /data/adlog --root /shared/dashboard
     python -m shoplens.streaming.run fraud --source /data/adlog --blocked /data/shop --root /shared/fraud
     python -m shoplens.streaming.run ingest --source /data/adlog --root /shared/ingest --once
+    python -m shoplens.streaming.run dashboard --source /data/adlog --root /shared/dashboard --redis cache:6379
 
 ``--source`` is a folder of ad-log Parquet files, or ``kafka://<servers>/<topic>``.
 Restarting with the same ``--root`` resumes from the checkpoint.
@@ -16,6 +17,7 @@ import sys
 from shoplens.session import build_session
 from shoplens.sources import tables
 from shoplens.sources.adlog_stream import KafkaTopic, ad_log_stream
+from shoplens.sources.serving import RedisServing
 from shoplens.streaming.dashboard import AdDashboard
 from shoplens.streaming.fraud import ClickFraudStream
 from shoplens.streaming.ingest import AdLogIngest
@@ -29,12 +31,19 @@ def parse_source(text: str):
     return text
 
 
+def parse_redis(text: str) -> RedisServing:
+    """``host`` or ``host:port``."""
+    host, _, port = text.partition(":")
+    return RedisServing(host, int(port or 6379))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shoplens.streaming.run", description=__doc__.splitlines()[0])
     parser.add_argument("stream", choices=["dashboard", "fraud", "ingest"])
     parser.add_argument("--source", required=True, help="ad-log Parquet folder or kafka://servers/topic")
     parser.add_argument("--root", required=True, help="shared folder for this stream's checkpoint and state")
     parser.add_argument("--blocked", help="folder holding blocked_user.parquet (fraud stream)")
+    parser.add_argument("--redis", help="host:port of a Redis store to serve from, instead of tables under the root")
     parser.add_argument("--trigger", default="5 seconds", help="micro-batch interval")
     parser.add_argument("--max-per-trigger", type=int, help="offsets (Kafka) or files per micro-batch")
     parser.add_argument("--once", action="store_true", help="drain what is available, then stop")
@@ -48,12 +57,13 @@ def main(argv: list[str] | None = None) -> int:
         return ad_log_stream(spark, source, args.max_per_trigger)
 
     options = {"available_now": args.once, "processing_time": args.trigger}
+    store = parse_redis(args.redis) if args.redis else None
     if args.stream == "dashboard":
-        queries = [AdDashboard(spark, args.root).start(raw(), **options)]
+        queries = [AdDashboard(spark, args.root, store=store).start(raw(), **options)]
     elif args.stream == "fraud":
         if not args.blocked:
             parser.error("the fraud stream needs --blocked")
-        job = ClickFraudStream(spark, args.root, tables.blocked_users(spark, args.blocked))
+        job = ClickFraudStream(spark, args.root, lambda: tables.blocked_users(spark, args.blocked), store=store)
         queries = [job.start(raw(), **options)]
     else:
         ingest = AdLogIngest(spark, args.root)

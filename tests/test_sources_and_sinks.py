@@ -104,12 +104,24 @@ def test_backfill_overwrites_serving_totals(spark, small_dir):
 
     root = f"{shared_dir(spark)}/serving-{uuid.uuid4().hex[:8]}"
     store = ServingStore(spark, root)
-    store.upsert(spark.createDataFrame([("date:area:city:ads", "stale", "1")], schemas.SERVING_ENTRY), 0)
-    counts = ad_reports.ad_counts_backfill(spark, small_dir, serving_root=root, version=1)
-    served = store.hash_entries("date:area:city:ads")
-    assert served.count() == counts.count() + 1
     expected = ad_reports.ad_count_entries_backfill(spark, small_dir)
-    assert served.join(expected, ["hash_key", "field", "value"], "left_anti").count() == 1
+    field = expected.first().field
+
+    def stream_batch(value, batch_id):
+        rows = [("date:area:city:ads", "stale", "1"), ("date:area:city:ads", field, value)]
+        store.upsert(spark.createDataFrame(rows, schemas.SERVING_ENTRY), batch_id)
+
+    def served():
+        return {r.field: r.value for r in store.hash_entries("date:area:city:ads").collect()}
+
+    stream_batch("-5", 900)
+    ad_reports.ad_counts_backfill(spark, small_dir, serving_root=root)
+    totals = {r.field: r.value for r in expected.collect()}
+    assert served() == {**totals, "stale": "1"}
+    stream_batch("-5", 900)  # the newest batch, replayed after the repair
+    assert served() == {**totals, "stale": "1"}
+    stream_batch("77", 901)
+    assert served() == {**totals, "stale": "1", field: "77"}
 
 
 def test_published_lines_replay_through_the_parser(spark, small_dir):

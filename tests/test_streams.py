@@ -10,7 +10,8 @@ from shoplens.plans import ad_reports, streams
 from shoplens.session import list_dir, shared_dir
 from shoplens.sources.adlog_stream import ad_log_stream
 from shoplens.sources.tables import ad_log, blocked_users
-from shoplens.streaming.dashboard import AdDashboard
+from shoplens.streaming.dashboard import TOP_SCHEMA, AdDashboard
+from shoplens.streaming import tables as state_tables
 from shoplens.streaming.fraud import ClickFraudStream
 from tests.oracle import assert_same_rows
 from tests.rows import ad_messages
@@ -187,23 +188,8 @@ def test_fraud_stream_resumes_after_a_stop(spark, small_dir):
     same(resumed.accepted_messages(), ad_reports.accepted_ad_clicks(spark, small_dir))
 
 
-def test_compacted_counts_replay_to_the_same_state(spark, small_dir):
-    clicks = fraud.with_arrival_batch(ad_reports._clicks(spark, small_dir))
-    counts = fraud.batch_counts(clicks).persist()
-    # A low threshold lists many users, so every compaction rule is exercised.
-    blocked = blocked_users(spark, small_dir)
-    bans = fraud.ban_batches(counts, blocked, 3)
-    batches = sorted(r[0] for r in counts.select("batch").distinct().collect())
-    for cutoff in (batches[0], batches[len(batches) // 2], batches[-1] + 1):
-        compacted = fraud.compact_counts(counts, bans, cutoff)
-        assert compacted.count() <= counts.count()
-        again = fraud.ban_batches(compacted, blocked, 3)
-        same(again, bans)
-        same(fraud.fraud_counters(compacted, again), fraud.fraud_counters(counts, bans))
-    counts.unpersist()
-
-
-def test_fraud_stream_with_a_snapshot_after_every_batch(spark, small_dir):
+def test_fraud_stream_with_a_merge_after_every_second_batch(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(state_tables, "MERGE_EVERY", 2)
     root = fresh(spark, "fraud-compact")
     source = f"{root}/source"
     raw = ad_log(spark, small_dir).withColumn("b", F.floor(F.unix_micros("arrival_ts") / 5_000_000))
@@ -217,9 +203,9 @@ def test_fraud_stream_with_a_snapshot_after_every_batch(spark, small_dir):
             part = part.where(F.col("b") < high)
         part.drop("b").coalesce(1).write.mode("append").parquet(source)
     blocked = blocked_users(spark, small_dir)
-    job = ClickFraudStream(spark, f"{root}/job", blocked, compact_every=1, horizon_batches=0)
+    job = ClickFraudStream(spark, f"{root}/job", blocked)
     job.start(ad_log_stream(spark, source, 1)).awaitTermination()
-    assert len(list_dir(spark, job.snapshots_root)) >= 3
+    assert [s[:2] for s in job.counts.segments()] == [(0, 3)]
     same(job.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
     same(job.blacklist(), ad_reports.blacklist_backfill(spark, small_dir).select("user_id", "ban_batch"))
 
@@ -253,3 +239,66 @@ def test_stream_source_reads_a_table_folder(spark, small_dir):
     ad_log(spark, small_dir).repartition(3).write.parquet(table)
     got = streams.run_dashboard(spark, table, f"{root}/job")
     same(got.totals(), ad_reports.ad_counts_backfill(spark, small_dir))
+
+
+def test_messages_read_late_move_the_listing_back(spark):
+    """A slow topic partition delivers an earlier burst last: bans, counters and accepted messages all follow."""
+    job = ClickFraudStream(spark, fresh(spark, "lag"), spark.createDataFrame([], "user_id string"), 100)
+    start = 1_790_000_000
+    bursts = [(60, 7200), (60, 7205), (50, 0), (60, 5)]  # clicks, and seconds after the start that they arrived
+    raws = [_burst(spark, "u", n, start + s).withColumn("kafka_partition", F.lit(i)) for i, (n, s) in enumerate(bursts)]
+    for i, raw in enumerate(raws):
+        job.handle_batch(raw, i)
+    job.handle_batch(raws[-1], 3)
+    every = raws[0].union(raws[1]).union(raws[2]).union(raws[3])
+    clicks = fraud.with_arrival_batch(ads.valid_clicks(every))
+    bans = fraud.ban_batches(fraud.batch_counts(clicks), spark.createDataFrame([], "user_id string"))
+    assert [r.ban_batch for r in job.blacklist().collect()] == [r.ban_batch for r in bans.collect()] == [start // 5 + 1]
+    assert [(r.clicks, r.banned) for r in job.final_counters().collect()] == [(110, True)]
+    assert job.accepted_messages().count() == 110
+
+
+def test_a_listing_ends_the_users_clicks_on_other_days(spark):
+    job = ClickFraudStream(spark, fresh(spark, "days"), spark.createDataFrame([], "user_id string"), 100)
+    start = 1_790_000_000
+    other = ad_messages(spark, ["1790100000000 North Varn u 2"] * 7, [start + 20] * 7)
+    job.handle_batch(other, 0)
+    job.handle_batch(_burst(spark, "u", 100, start), 1)
+    assert [(r.ads_id, r.clicks) for r in job.final_counters().collect()] == [("1", 100)]
+    assert {(r.field, r.value) for r in job.store.current().collect()} == {("u_1", "100"), ("u_2", "0"), ("u", None)}
+
+
+def test_a_user_blocked_by_hand_is_filtered_from_the_next_batch(spark):
+    names = ["a"]
+    job = ClickFraudStream(spark, fresh(spark, "hand"), lambda: spark.createDataFrame([(n,) for n in names], "user_id string"))
+    for i in range(3):
+        job.handle_batch(_burst(spark, "a", 3, 1_790_000_000 + 10 * i).union(_burst(spark, "b", 3, 1_790_000_000 + 10 * i)), i)
+        names.append("b")
+    assert [(r.user_id, r.clicks, r.banned) for r in job.final_counters().collect()] == [("b", 3, True)]
+
+
+def test_times_beyond_the_calendar_stop_no_stream(spark):
+    values = ["1790000000000 North Varn u 1"] + ["9" * n + " North Varn u 1" for n in (17, 18, 19, 20)] + ["17\n North Varn u 1"]
+    raw = ad_messages(spark, values)
+    assert [r.reason for r in ads.ad_log_rejects(raw).collect()] == ["bad_ts"]
+    assert ads.ad_click_day(ads.valid_clicks(raw)).count() == 5
+    dashboard = AdDashboard(spark, fresh(spark, "calendar"))
+    dashboard.handle_batch(AdDashboard.running_totals(raw), 0)
+    assert sum(r.clicks for r in dashboard.totals().collect()) == 5
+    assert all(r.field.count(":") == 3 for r in dashboard.served_totals().collect())
+    job = ClickFraudStream(spark, fresh(spark, "calendar-fraud"), spark.createDataFrame([], "user_id string"))
+    job.handle_batch(raw, 0)
+    job.handle_batch(raw, 1)
+    assert sum(r.clicks for r in job.final_counters().collect()) == 10
+
+
+def test_state_stays_in_few_segments_and_reads_only_the_days_asked_for(spark, monkeypatch):
+    monkeypatch.setattr(state_tables, "MERGE_EVERY", 4)
+    table = state_tables.BatchTable(spark, fresh(spark, "segments"), TOP_SCHEMA, ["day", "area", "rn"], by_day=True)
+    for i in range(40):
+        table.append(spark.createDataFrame([(f"d{i % 3}", "N", 1, "ad", i)], TOP_SCHEMA), i)
+    assert [s[:2] for s in table.segments()] == [(0, 15), (16, 31), (32, 35), (36, 39)]
+    assert len(list_dir(spark, table.path)) <= 8
+    assert sorted(r.clicks for r in table.latest().collect()) == [37, 38, 39]
+    files = table.history(["d1"]).inputFiles()
+    assert files and all("day=d1" in f for f in files)
