@@ -38,6 +38,11 @@ BATCH_JOBS: dict[str, Job] = {
     "area_product_report": shop_reports.area_product_report,
     "page_flow_conversion": shop_reports.page_flow_conversion,
     "recode_characters": shop_reports.recode_characters,
+    "session_summary": loads.session_summary,
+    "user_retention": shop_reports.user_retention,
+    "products_ordered_together": shop_reports.products_ordered_together,
+    "ad_billing_report": ad_reports.ad_billing_report,
+    "ad_payment_attribution": ad_reports.ad_payment_attribution,
     "parse_ad_logs": ad_reports.parse_ad_logs,
     "ad_log_rejects": ad_reports.ad_log_rejects,
     "ad_click_day": ad_reports.ad_click_day,

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import ads
+from shoplens.operators import ads, billing
 from shoplens.operators import fraud
 from shoplens.session import run_dir
 from shoplens.sources import tables
+from shoplens.sources.adlog_stream import publish
 from shoplens.sources.serving import ServingStore
 from shoplens.streaming.dashboard import TOTALS_SCHEMA
 
@@ -35,9 +36,14 @@ def ad_click_day(spark: SparkSession, folder: str) -> DataFrame:
     return ads.ad_click_day(_clicks(spark, folder))
 
 
-def ad_log_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid clicks written back as topic lines for replay into the streams."""
-    return ads.publish_lines(_clicks(spark, folder))
+def ad_log_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Valid clicks written to ``target`` as topic lines for replay into the streams, and read back from there.
+
+    Without a target the lines go to a new text folder under the shared folder.
+    """
+    target = target or run_dir(spark, "ad-log-lines")
+    publish(ads.publish_lines(_clicks(spark, folder)), target)
+    return spark.read.option("lineSep", "\n").text(target)
 
 
 def daily_user_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,21 +61,20 @@ def daily_area_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return ads.daily_area_ad_clicks(_clicks(spark, folder))
 
 
-def ad_counts_backfill(spark: SparkSession, folder: str, serving_root: str | None = None,
-                       version: int = 0) -> DataFrame:
+def ad_counts_backfill(spark: SparkSession, folder: str, serving_root: str | None = None) -> DataFrame:
     """Dashboard totals per (day, area, city, ads_id) over the whole log, pushed to serving.
 
     The totals are written once as a table in a fresh folder under the
-    shared folder, then overwrite the serving hash ``date:area:city:ads`` as
-    absolute values at ``version`` (use a version above a running stream's
-    last batch id to repair it), and are returned from the written table, so
+    shared folder, then replace what a stream has served so far in the hash
+    ``date:area:city:ads``, until its next batches go on from there.  They are
+    returned from the written table, so
     the log is read and aggregated only once.  ``serving_root`` defaults to a
     store next to the written totals.
     """
     root = run_dir(spark, "ad-counts-backfill")
     ads.ad_counts(_clicks(spark, folder)).write.parquet(f"{root}/totals")
     counts = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals")
-    ServingStore(spark, serving_root or f"{root}/serving").upsert(ads.ad_count_entries(counts), version)
+    ServingStore(spark, serving_root or f"{root}/serving").repair(ads.ad_count_entries(counts))
     return counts
 
 
@@ -148,3 +153,13 @@ def ad_count_entries_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def top_ads_entries_backfill(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Top-ad JSON as serving entries of the per-day hashes, over the whole log."""
     return ads.top_ads_entries(top_ads_json(spark, folder, n))
+
+
+def ad_billing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Billable clicks per day and ad, without resends and blacklisted users."""
+    return billing.ad_billing_report(_clicks(spark, folder), tables.blocked_users(spark, folder))
+
+
+def ad_payment_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks of every ad, and the payments that followed within a day."""
+    return billing.ad_payment_attribution(_clicks(spark, folder), tables.visit_actions(spark, folder))

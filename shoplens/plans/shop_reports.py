@@ -11,6 +11,7 @@ from shoplens.operators import categories as cat
 from shoplens.operators import cohort as coh
 from shoplens.operators import pageflow
 from shoplens.operators import regions as reg
+from shoplens.operators import sessions as visits
 from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources import jdbc, tables
 
@@ -71,7 +72,7 @@ def cohort_profile_filter(spark: SparkSession, folder: str, condition=None) -> D
         condition,
         professionals=filters.professionals,
         city_names=filters.city_names,
-        gender=filters.gender,
+        genders=filters.genders,
         keywords=filters.keywords,
         category_ids=filters.category_ids,
     )
@@ -252,3 +253,18 @@ def recode_characters(spark: SparkSession, folder: str, source: str = "aeiou", t
     return actions.where(F.col("search_keyword").isNotNull()).select(
         "search_keyword", text.recode_characters(F.col("search_keyword"), source, target).alias("recoded")
     )
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Span, depth and contents of every session."""
+    return visits.session_summary(tables.visit_actions(spark, folder))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's new users are active again some days later."""
+    return visits.user_retention(tables.visit_actions(spark, folder))
+
+
+def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the five most often ordered together with it."""
+    return visits.products_ordered_together(tables.visit_actions(spark, folder))
