@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.adlog import ARRIVAL_BATCH_SECONDS, arrival_batch, batch_start_day
-from shoplens.operators.joins import broadcast_if_bounded
 
 # Clicks on one ad in one day that get a user listed.
 DEFAULT_THRESHOLD = 100
@@ -57,7 +56,7 @@ def ban_batches(counts: DataFrame, blocked: DataFrame, threshold: int = DEFAULT_
     where a running (day, ad) sum of their clicks reaches ``threshold``.
     """
     initial = blocked.select("user_id").distinct()
-    crossed = crossings(counts.join(broadcast_if_bounded(initial), "user_id", "left_anti"), threshold)
+    crossed = crossings(counts.join(initial, "user_id", "left_anti"), threshold)
     return initial.select(
         "user_id", F.lit(None).cast("long").alias("ban_batch"), F.lit(True).alias("from_start")
     ).unionByName(crossed.select("user_id", "ban_batch", F.lit(False).alias("from_start")))
@@ -120,7 +119,7 @@ def merge_blacklist(existing: DataFrame, offenders: DataFrame) -> DataFrame:
 
 def anti_join_blacklist(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Clicks of users not on ``blacklist`` (exact text match)."""
-    return clicks.join(broadcast_if_bounded(blacklist.select("user_id").distinct()), "user_id", "left_anti")
+    return clicks.join(blacklist.select("user_id").distinct(), "user_id", "left_anti")
 
 
 def fraud_state_entries(counters: DataFrame, bans: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import broadcast_if_bounded
 
 
 def parse_flow(flow: str | list[int]) -> list[int]:
@@ -79,7 +78,7 @@ def page_flow_conversion(actions: DataFrame, flow: str | list[int]) -> DataFrame
         [(i + 1, a, b) for i, (a, b) in enumerate(zip(pages, pages[1:]))],
         "step int, from_page bigint, to_page bigint",
     )
-    step_pages = broadcast_if_bounded(steps)
+    step_pages = F.broadcast(steps)  # one row a step
     moved = (
         page_moves(actions)
         .join(step_pages, ["from_page", "to_page"], "inner")
@@ -87,7 +86,7 @@ def page_flow_conversion(actions: DataFrame, flow: str | list[int]) -> DataFrame
         .groupBy("step").agg(F.count(F.lit(1)).alias("moved_sessions"))
     )
     visited = (
-        actions.where(F.col("page_id").isin(pages[:-1]))
+        actions.where(F.col("page_id").isin(pages[:-1]) & F.col("action_time").isNotNull())
         .select(F.col("page_id").alias("from_page"), "session_id")
         .groupBy("from_page", "session_id").agg(F.lit(1).alias("one"))
         .groupBy("from_page").agg(F.count(F.lit(1)).alias("from_sessions"))

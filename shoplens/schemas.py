@@ -1,8 +1,6 @@
 """Fixed schemas of the shop tables, the raw ad log and the typed clicks."""
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -91,6 +89,3 @@ SERVING_ENTRY = _struct(
     ("field", StringType()),
     ("value", StringType()),
 )
-
-CATEGORY_IDS = ArrayType(StringType())
-FLAG = BooleanType()
