@@ -16,6 +16,7 @@ from shoplens.sources import tables
 from shoplens.sources.adlog_stream import ad_log_stream
 from shoplens.streaming.dashboard import AdDashboard
 from shoplens.streaming.expiring import ExpiringAdCounts
+from shoplens.streaming.expiring_top import ExpiringTopAds
 from shoplens.streaming.fraud import ClickFraudStream
 from shoplens.streaming.ingest import AdLogIngest
 
@@ -115,3 +116,10 @@ def stream_ad_counts_expiring(spark: SparkSession, folder: str, lateness: str =
     job = ExpiringAdCounts(spark, run_dir(spark, "ad-counts-expiring"), lateness)
     job.start(_raw(spark, folder)).awaitTermination()
     return job.totals()
+
+
+def ad_dashboard_expiring_top_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-three JSON per (day, area) as served from counts that forget a day once it is over."""
+    job = ExpiringTopAds(spark, run_dir(spark, "expiring-top-ads"))
+    job.start(_raw(spark, folder)).awaitTermination()
+    return job.top_ads()

@@ -302,3 +302,25 @@ def test_state_stays_in_few_segments_and_reads_only_the_days_asked_for(spark, mo
     assert sorted(r.clicks for r in table.latest().collect()) == [37, 38, 39]
     files = table.history(["d1"]).inputFiles()
     assert files and all("day=d1" in f for f in files)
+
+
+def test_expiring_top_ads_do_not_depend_on_the_batches(spark, small_dir, odd_dir, monkeypatch):
+    from shoplens.plans import reference_sql
+    from shoplens.streaming.expiring_top import ExpiringTopAds
+
+    statement = reference_sql.statement("ad_dashboard_expiring_top_ads")
+    for folder in (small_dir, odd_dir):
+        assert_same_rows(streams.ad_dashboard_expiring_top_ads(spark, folder), folder, statement)
+    monkeypatch.setattr(state_tables, "MERGE_EVERY", 2)
+    root = fresh(spark, "expiring-top")
+    raw = ad_log(spark, small_dir)
+    cuts = raw.select(F.unix_micros("arrival_ts").alias("m")).approxQuantile("m", [0.0, 0.2, 0.4, 0.6, 0.8], 0.0)
+    job = ExpiringTopAds(spark, root)
+    for i, (low, high) in enumerate(zip(cuts, [*cuts[1:], 1e18], strict=True)):
+        part = raw.where((F.unix_micros("arrival_ts") >= low) & (F.unix_micros("arrival_ts") < high))
+        job.handle_batch(part, i)
+        if i == 2:
+            job.handle_batch(part, i)  # replayed after a stop
+    assert_same_rows(job.top_ads(), small_dir, statement)
+    kept = {r.day for r in job.counts.history().select("day").distinct().collect()}
+    assert len(kept) < len({r.day for r in job.top_ads().collect()})
