@@ -421,7 +421,10 @@ def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", text: str =
         token_bytes = {rank: token for token, rank in parse_ranks(shared.value).items()}
         for batch in batches:
             column = batch.column(at)
-            rows = ("".join(decode_stream(token_bytes, column[k].as_py() or [])) for k in range(len(column)))
+            sizes = np.array(column.value_lengths().fill_null(0))
+            ends = np.cumsum(sizes)
+            ids = column.flatten().to_numpy()  # without what null rows may hold
+            rows = ("".join(decode_stream(token_bytes, ids[end - size:end].tolist())) for end, size in zip(ends, sizes, strict=True))
             yield _replaced(batch, at, text, pa.array(rows, pa.string()))
 
     return docs.mapInArrow(run, T.StructType(fields))
