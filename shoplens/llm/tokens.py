@@ -37,7 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 SLICE_BYTES = 2 << 20
 #: Pieces and transitions remembered by a worker; beyond that it starts afresh, with the same results.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Longer pieces go through the transducer on their own.
 IN_STEP_BYTES = 48
 
@@ -249,8 +249,9 @@ class InStep:
         self._vocabulary = vocabulary
         self._nodes = {b"": 0}
         self._names = [b""]
-        self._next = np.full((1024, 256), -1, np.int32)
-        self._longest = np.full(1024, -1, np.int32)
+        #: One more than the node that a byte leads to; zero where that has not been worked out.  Rows take memory when first used.
+        self._next = np.zeros((len(vocabulary._prefixes) + 1, 256), np.int32)
+        self._longest = np.full(len(self._next), -1, np.int32)
         size = max(vocabulary.bytes) + 1
         self._lengths = np.zeros(size, np.int64)
         self._lengths[list(vocabulary.bytes)] = [len(b) for b in vocabulary.bytes.values()]
@@ -275,19 +276,16 @@ class InStep:
         if data not in self._nodes:
             number = self._nodes[data] = len(self._names)
             self._names.append(data)
-            if number == len(self._longest):
-                self._next = np.concatenate([self._next, np.full_like(self._next, -1)])
-                self._longest = np.concatenate([self._longest, np.full_like(self._longest, -1)])
             self._longest[number] = self._longest_token(data)
-        self._next[node, byte] = self._nodes[data]
+        self._next[node, byte] = self._nodes[data] + 1
 
     def _step(self, nodes: np.ndarray, data: np.ndarray) -> np.ndarray:
         to = self._next[nodes, data]
-        if (new := to < 0).any():
+        if (new := to == 0).any():
             for pair in np.unique(nodes[new].astype(np.int64) << 8 | data[new]).tolist():
                 self._connect(pair >> 8, pair & 255)
             to = self._next[nodes, data]
-        return to
+        return to - 1
 
     def _next_shorter(self, tokens: np.ndarray) -> np.ndarray:
         """For each token, the longest one that ends it without being it."""
