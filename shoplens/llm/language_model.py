@@ -5,12 +5,12 @@ beginning of a text.  A word seen in a state has an arc of its own; any other wo
 state's failure arc to the root, which has an arc for every word.  Reading a text from left to
 right adds up the log-probabilities of the arcs taken.
 
-With ``c`` for counts in training texts, ``N`` training tokens, ``V`` different ones and
-``m = PRIOR``:
+With ``c`` for counts in training texts, ``N`` training tokens, ``V`` different ones,
+``r = ROOT_SHARE`` and ``m = PRIOR``:
 
 * root arc of w: ``(c(w) + 0.1) / (N + 0.1 (V + 1))``, also for a word never seen
-* own arc of w in state u: ``(c(u w) + m root(w)) / (c(u) + m)``
-* failure arc of u: ``m / (c(u) + m)``
+* failure arc of u: ``r + (1 - r) m / (c(u) + m)``
+* own arc of w in state u: ``(1 - r) c(u w) / (c(u) + m) + failure(u) root(w)``
 
 so the arcs of each state add up to one.
 
@@ -43,7 +43,9 @@ from shoplens.llm.scratch import scratch_tables
 BLOCK_TOKENS = 1 << 20
 #: Distinct words or pairs that one task adds up, about.
 RANGE_KEYS = 1 << 20
-PRIOR = 20.0
+#: Part of each state that always falls to the root, and the count at which half of the rest does.
+ROOT_SHARE = 0.8
+PRIOR = 1.0
 
 _END = b""  # no word is empty
 _START = np.uint64(0x9E3779B97F4A7C15)
@@ -157,17 +159,17 @@ class Automaton:
         self.root = (words + 0.1) / (n + 0.1 * (v + 1))
         self.words, self.pairs, self.n_texts = words, pairs, n_texts
 
-    def read(self, begins: np.ndarray) -> np.ndarray:
+    def read(self, begins: np.ndarray, root_share: float, prior: float) -> np.ndarray:
         """Go through all texts from left to right; the log10 probability of each."""
         state = np.empty(len(self.words), np.float64)  # how often the state before each token was left in training
         state[1:] = self.words[:-1]
         state[begins] = self.n_texts
-        failure = np.log10(PRIOR / (state + PRIOR)) + np.log10(self.root)
-        own_arc = np.log10((self.pairs + PRIOR * self.root) / (state + PRIOR))
-        return np.add.reduceat(np.where(self.pairs > 0, own_arc, failure), begins)
+        failure = (root_share + (1 - root_share) * prior / (state + prior)) * self.root
+        own_arc = (1 - root_share) * self.pairs / (state + prior) + failure
+        return np.add.reduceat(np.log10(np.where(self.pairs > 0, own_arc, failure)), begins)
 
 
-def _score(n: int, v: int, n_texts: int):
+def _score(n: int, v: int, n_texts: int, root_share: float, prior: float):
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         found: dict[int, list[tuple[int, bytes]]] = defaultdict(list)
         for kind, part, totals in zip(*(answers.column(c).to_pylist() for c in ("kind", "part", "totals")), strict=True):
@@ -185,13 +187,16 @@ def _score(n: int, v: int, n_texts: int):
             "n_known": np.add.reduceat((words > 0).astype(np.int64), block.begins),
             "train_tokens": np.full(len(block.sizes), n),
             "base_score": np.add.reduceat(np.log10(automaton.root), block.begins),
-            "score": automaton.read(block.begins),
+            "score": automaton.read(block.begins, root_share, prior),
         })
 
     return run
 
 
-def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
+    root_share: float = ROOT_SHARE, prior: float = PRIOR,
+) -> DataFrame:
     """Learn from the documents that ``training`` marks, and score all.
 
     Per document: tokens, those known from training, all training tokens, and the log10
@@ -211,6 +216,6 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 _add_up, "block string, kind int, part bigint, totals binary, seen bigint, tokens bigint"))
         v, n = answers.where(F.col("kind") == _WORDS).agg(F.sum("seen"), F.sum("tokens")).first()
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-            _score(n or 0, v or 0, n_texts or 0),
+            _score(n or 0, v or 0, n_texts or 0, root_share, prior),
             f"doc_id {kind}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
         ).checkpoint()
