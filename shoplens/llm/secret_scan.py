@@ -33,8 +33,7 @@ MASK = "[secret]"
 
 #: Findings that the forest is trained on, at most; chosen by a hash of the candidate.
 LABELLED_ROWS = 20_000
-#: Texts that the dictionary is taken from, and its size.
-DICTIONARY_TEXTS = 2_000
+#: Words in the dictionary.
 DICTIONARY_WORDS = 400
 
 FEATURES = [
@@ -58,9 +57,8 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def dictionary(docs: DataFrame, text: str = "text") -> list[str]:
-    """The most frequent words of four letters or more in a bounded sample of texts."""
-    sample = docs.select(F.col(text).alias("text")).where("text is not null").limit(DICTIONARY_TEXTS)
-    words = sample.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) between 4 and 12")
+    """The most frequent words of four letters or more in all texts."""
+    words = docs.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where("length(word) between 4 and 12")
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
     return [r.word for r in top.collect()]
 
