@@ -9,7 +9,7 @@ Everything runs as DataFrame expressions and the DataFrame-based forest, without
 
 Until findings have been reviewed by people, ``label_by_format`` labels those whose format or
 surroundings leave no doubt.  Null and empty texts have no findings.  A candidate that repeats in a text is one
-finding, judged by its first place, and masked everywhere.  A null source counts as a blank path.
+finding per place, and masked everywhere if it is a secret in any.  A null source counts as a blank path.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from shoplens.llm.sharing import shared_when_small
 from shoplens.session import ensure_checkpoint_dir
 
 #: A run of 12 or more key characters with at least one digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])([A-Za-z0-9+/_-]{12,})"
 #: Characters read on each side for the neighbouring words.
 AROUND = 40
 MASK = "[secret]"
 
-#: Findings that the forest is trained on, at most; chosen by a hash of the candidate.
+#: Findings that the forest is trained on, at most; chosen by a hash of the candidate and its place.
 LABELLED_ROWS = 20_000
 #: Words in the dictionary.
 DICTIONARY_WORDS = 400
@@ -44,12 +44,26 @@ _RECORD = r"(?i)(card|order|invoice|isbn|phone|commit|checksum|md5|sha\d*|versio
 _EXAMPLE = r"(?i)(test|example|sample|fixture|mock|docs?/)"
 
 
+def _places(text: Column, pattern: str) -> Column:
+    """(``start``, ``candidate``) of each match of the pattern's only group, which ends the match."""
+    # Each piece runs from the end of the last match to the end of this one, so the lengths add up to the places.
+    whole = F.lit(rf"(?s).*?(?:{pattern}|\z)")
+    pieces = F.arrays_zip(F.regexp_extract_all(text, whole, F.lit(0)).alias("piece"), F.regexp_extract_all(text, whole, F.lit(1)).alias("candidate"))
+    none = F.from_json(F.lit('{"end": 0, "found": []}'), "end int, found array<struct<start: int, candidate: string>>")
+
+    def add(past: Column, at: Column) -> Column:
+        end, candidate = past["end"] + F.length(at["piece"]), at["candidate"]
+        place = F.struct((end - F.length(candidate)).alias("start"), candidate.alias("candidate"))
+        return F.struct(end.alias("end"), F.when(candidate != "", F.array_append(past["found"], place)).otherwise(past["found"]).alias("found"))
+
+    return F.aggregate(pieces, none, add, lambda past: past["found"])
+
+
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """One row per document and distinct candidate, with the text on both sides of its first place."""
+    """One row per place of a candidate in a document, with the text on both sides."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
-    found = rows.withColumn("candidates", F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))))
-    each = found.where(F.size("candidates") > 0).select("doc_id", "path", "text", F.explode("candidates").alias("candidate"))
-    return each.withColumn("start", F.expr("locate(candidate, text)")).select(
+    each = rows.select("doc_id", "path", "text", F.explode(_places(F.col("text"), CANDIDATE)).alias("place"))
+    return each.select("doc_id", "path", "text", "place.candidate", (F.col("place.start") + 1).alias("start")).select(
         "doc_id", "path", "candidate", (F.col("start") - 1).cast("long").alias("start"),
         F.expr(f"substring(text, greatest(start - {AROUND}, 1), start - greatest(start - {AROUND}, 1))").alias("before"),
         F.expr(f"substring(text, start + length(candidate), {AROUND})").alias("after"),
@@ -84,17 +98,21 @@ def with_features(findings: DataFrame, words: list[str]) -> DataFrame:
     return findings.select("*", *(v.cast("double").alias(k) for k, v in {**numbers, **flags}.items()))
 
 
-def label_by_format(findings: DataFrame) -> DataFrame:
-    """Findings beyond doubt, with ``label``: 1 for keys of a known form or given to a credential's name, 0 for mere numbers and words."""
+def _format_label() -> Column:
     known = F.col("candidate").rlike(r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abp]-")
     given = F.col("before").rlike(_CREDENTIAL + r"\s*[=:]\s*[\"']?$") & (F.length("candidate") >= 16)
     harmless = F.col("candidate").rlike(r"^[0-9_/+-]+$|^[A-Za-z]{6,}[0-9]{1,4}$|^([A-Za-z]+|[0-9]{1,6})([-_/+]([A-Za-z]+|[0-9]{1,6}))+$")
-    return findings.withColumn("label", F.when(known | given, 1.0).when(harmless, 0.0)).where("label is not null")
+    return F.when(known | given, 1.0).when(harmless, 0.0)
+
+
+def label_by_format(findings: DataFrame) -> DataFrame:
+    """Findings beyond doubt, with ``label``: 1 for keys of a known form or given to a credential's name, 0 for mere numbers and words."""
+    return findings.withColumn("label", _format_label()).where("label is not null")
 
 
 def train(labelled: DataFrame, words: list[str], trees: int = 30) -> RandomForestClassificationModel | None:
     """Fit the forest; ``None`` if the labels are all alike, as there is nothing to tell apart then."""
-    sample = with_features(labelled.orderBy(F.xxhash64("candidate"), "candidate", "doc_id").limit(LABELLED_ROWS), words)
+    sample = with_features(labelled.orderBy(F.xxhash64("candidate", "doc_id", "start"), "candidate", "doc_id", "start").limit(LABELLED_ROWS), words)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample).select("features", "label").checkpoint()
     if rows.agg(F.countDistinct("label")).first()[0] < 2:
         return None
@@ -104,15 +122,14 @@ def train(labelled: DataFrame, words: list[str], trees: int = 30) -> RandomFores
 def judge(findings: DataFrame, model: RandomForestClassificationModel | None, words: list[str]) -> DataFrame:
     """Each finding with the probability that it is a secret; without a model, what its format says."""
     if model is None:
-        known = label_by_format(findings).where("label = 1").select("doc_id", "candidate", F.lit(1.0).alias("probability"))
-        return findings.join(known, ["doc_id", "candidate"], "left").fillna(0.0, ["probability"])
+        return findings.withColumn("probability", F.coalesce(_format_label(), F.lit(0.0)))
     ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(findings, words))
     scored = model.transform(ready).withColumn("probability", vector_to_array("probability")[1])
     return scored.select(*findings.columns, "probability")
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """(``doc_id``, ``start``, ``candidate``, ``probability``, ``is_secret``) per candidate of the documents."""
+    """(``doc_id``, ``start``, ``candidate``, ``probability``, ``is_secret``) per place of a candidate in the documents."""
     ensure_checkpoint_dir(docs.sparkSession)
     findings = find_candidates(docs, doc_id, text, path).checkpoint()
     words = dictionary(docs, text)
