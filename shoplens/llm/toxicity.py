@@ -40,6 +40,7 @@ WEIGHTED = 4000
 CLEARLY = 4.0
 PREDICT_FROM = 0.3
 
+_GROUPS = frozenset(t.encode() for t in IDENTITY_TERMS)
 _WORD_BYTES = bytes(LOWER[b] if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _SLICE_BYTES = 4 << 20
 
@@ -47,10 +48,11 @@ _SLICE_BYTES = 4 << 20
 def traits(text: bytes | None, known: Container[bytes] | None = None) -> list[bytes]:
     """The text's distinct words, and each beginning of 5 to 8 bytes with how many words share it: ``idiot*2`` for two or more.
 
+    Words that name groups have no beginnings, as those would carry weight that no swap of groups evens out.
     With ``known``, only those in it.
     """
     words = set((text or b"").translate(_WORD_BYTES).split())
-    shared = Counter(w[:size] for size in (5, 6, 7, 8) for w in words if len(w) > size and (known is None or w[:size] + b"*1" in known))
+    shared = Counter(w[:size] for size in (5, 6, 7, 8) for w in words - _GROUPS if len(w) > size and (known is None or w[:size] + b"*1" in known))
     found = [*words, *(b"%b*%d" % (begin, n) for begin, times in shared.items() for n in range(1, min(times, 3) + 1))]
     return found if known is None else [t for t in found if t in known]
 
@@ -118,8 +120,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     counts = rows.mapInArrow(count, "trait binary, clean long, toxic long").groupBy("trait").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
     clean, toxic = (counts.where(F.col("trait") == F.lit(every)).first() or (0, 0, 0))[1:]
-    groups = {t.encode() for t in IDENTITY_TERMS}
-    known = set(groups)
+    known = set(_GROUPS)
     if clean and toxic:
         share = (F.col("clean") + F.col("toxic")) / (clean + toxic)
         error = F.sqrt(share * (1 - share) * (1 / clean + 1 / toxic))
