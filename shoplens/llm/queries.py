@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, language_model, quality, secret_scan, sharding, simhash, tokens, topk, toxicity, warc
+from shoplens.llm import (
+    clustering,
+    decontamination,
+    language_model,
+    licenses,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    tokens,
+    topk,
+    toxicity,
+    warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +116,32 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     model = toxicity.fit(docs, labels.where(_remainder(4) != 2))
     return toxicity.score_texts(docs, model).select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its cluster, its squared distance there, and these distances summed over the cluster and over all."""
+    found = clustering.k_means(_table(spark, folder, "embeddings"))
+    digests = spark.createDataFrame(
+        [(c, hashlib.sha256(",".join(map(str, at)).encode()).hexdigest()) for c, at in enumerate(found.centroids)],
+        "cluster int, centroid_sha256 string")
+
+    def inertia(distance: str) -> Column:
+        """The sum, or null where a part of it is null or it goes beyond 64 bits."""
+        return F.when(F.count(distance) == F.count("*"), F.sum(F.col(distance).cast("decimal(38,0)")))
+
+    sums = found.assigned.groupBy("cluster").agg(inertia("distance").alias("own"))
+    both = sums.join(sums.agg(inertia("own").alias("total"))).join(digests, "cluster").select(
+        "cluster", F.col("own").try_cast("bigint").alias("cluster_inertia"), F.col("total").try_cast("bigint").alias("inertia"), "centroid_sha256")
+    return found.assigned.join(F.broadcast(both), "cluster").select(  # one row for each cluster
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where licenses are named word for word, and the labels of all notices found."""
+    found = licenses.find_licenses(_table(spark, folder, "documents"))
+    named = F.filter("places", lambda p: p["template"].isin([phrase for _, phrase in licenses.PHRASES]))
+    labels = [F.array_join(F.array_sort(F.array_distinct(places["label"])), ",") for places in (named, F.col("places"))]
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("bigint").alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"), F.array_max(named["start"]).alias("last_word"),
+        labels[0].alias("base_labels"), labels[1].alias("labels"), F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"))
