@@ -82,6 +82,10 @@ def batch_start_day(batch: Column, seconds: int = ARRIVAL_BATCH_SECONDS) -> Colu
     return utc_day(batch * F.lit(seconds * 1000))
 
 
-def publish_line(ts: Column, area: Column, city: Column, user_id: Column, ads_id: Column) -> Column:
-    """A click written back as a topic line, fields joined by single blanks."""
-    return F.concat_ws(" ", ts.cast("string"), area, city, user_id, ads_id)
+def publish_line(value: Column) -> Column:
+    """A valid message written back as a topic line: its five fields, joined by single blanks.
+
+    The time is written as the number it stands for; one beyond 64 bits keeps its digits.
+    """
+    parts = fields(value)
+    return F.concat_ws(" ", F.coalesce(F.get(parts, 0).try_cast("long").cast("string"), F.get(parts, 0)), F.slice(parts, 2, 4))

@@ -75,11 +75,9 @@ def ad_click_day(clicks: DataFrame) -> DataFrame:
     )
 
 
-def publish_lines(clicks: DataFrame) -> DataFrame:
-    """Clicks written back as topic lines (``value``), re-parseable to the same clicks."""
-    return clicks.select(
-        publish_line(F.col("ts"), F.col("area"), F.col("city"), F.col("user_id"), F.col("ads_id")).alias("value")
-    )
+def publish_lines(raw: DataFrame) -> DataFrame:
+    """The valid messages of ``raw`` as topic lines (``value``) that parse to the same clicks."""
+    return raw.where(reject_reason(F.col("value")).isNull()).select(publish_line(F.col("value")).alias("value"))
 
 
 def ad_counts(clicks: DataFrame) -> DataFrame:

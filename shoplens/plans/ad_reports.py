@@ -12,7 +12,7 @@ from shoplens.operators import ads, billing
 from shoplens.operators import fraud
 from shoplens.session import run_dir
 from shoplens.sources import tables
-from shoplens.sources.adlog_stream import publish
+from shoplens.sources.adlog_stream import publish, published
 from shoplens.sources.serving import ServingStore
 from shoplens.streaming.dashboard import TOTALS_SCHEMA
 
@@ -42,8 +42,8 @@ def ad_log_publish(spark: SparkSession, folder: str, target: str | None = None)
     Without a target the lines go to a new text folder under the shared folder.
     """
     target = target or run_dir(spark, "ad-log-lines")
-    publish(ads.publish_lines(_clicks(spark, folder)), target)
-    return spark.read.option("lineSep", "\n").text(target)
+    publish(ads.publish_lines(tables.ad_log(spark, folder)), target)
+    return published(spark, target)
 
 
 def daily_user_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens import schemas
 from shoplens.session import run_dir
 from shoplens.sources import tables
-from shoplens.sources.adlog_stream import ad_log_stream
+from shoplens.sources.adlog_stream import ad_log_stream, table_stream
 from shoplens.streaming.dashboard import AdDashboard
 from shoplens.streaming.expiring import ExpiringAdCounts
 from shoplens.streaming.expiring_top import ExpiringTopAds
@@ -34,10 +35,10 @@ def run_dashboard(spark: SparkSession, source: str, root: str | None = None,
     return dashboard
 
 
-def run_fraud(spark: SparkSession, source: str, blocked: DataFrame, root: str | None = None,
+def run_fraud(spark: SparkSession, source: str, blocked: str, root: str | None = None,
               max_per_trigger: int | None = None) -> ClickFraudStream:
-    """Drain ``source`` (ad-log Parquet) through the fraud stream; state under ``root``."""
-    job = ClickFraudStream(spark, root or run_dir(spark, "click-fraud"), blocked)
+    """Drain ``source`` (ad-log Parquet) through the fraud stream; ``blocked`` holds the users blocked by hand."""
+    job = ClickFraudStream(spark, root or run_dir(spark, "click-fraud"), table_stream(spark, blocked, schemas.BLOCKED_USER))
     query = job.start(ad_log_stream(spark, source, max_per_trigger))
     query.awaitTermination()
     return job
@@ -48,7 +49,7 @@ def _dashboard(spark: SparkSession, folder: str) -> AdDashboard:
 
 
 def _fraud(spark: SparkSession, folder: str) -> ClickFraudStream:
-    return run_fraud(spark, tables.table_path(folder, "ad_log"), tables.blocked_users(spark, folder))
+    return run_fraud(spark, tables.table_path(folder, "ad_log"), tables.table_path(folder, "blocked_user"))
 
 
 def stream_ad_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,9 @@ def stream_blacklist(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_blacklist_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Every message the fraud stream's blacklist filter let through."""
-    return _fraud(spark, folder).accepted_messages()
+    job = _fraud(spark, folder)
+    job.start_filter(_raw(spark, folder)).awaitTermination()
+    return job.accepted_messages()
 
 
 def serve_fraud_state(spark: SparkSession, folder: str) -> DataFrame:

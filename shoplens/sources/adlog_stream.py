@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens import schemas
 from shoplens.session import is_dir
@@ -48,8 +49,9 @@ def _from_kafka(spark: SparkSession, topic: KafkaTopic, max_offsets_per_trigger:
     )
 
 
-def _from_files(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.AD_LOG)
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of a Parquet table, and of files added to it later, as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if not is_dir(spark, path):
@@ -74,11 +76,14 @@ def ad_log_stream(
     """
     if isinstance(source, KafkaTopic):
         return _from_kafka(spark, source, max_per_trigger)
-    return _from_files(spark, source, max_per_trigger)
+    return table_stream(spark, source, schemas.AD_LOG, max_per_trigger)
 
 
 def publish(lines: DataFrame, target: "KafkaTopic | str") -> None:
-    """Write ``value`` lines to a Kafka topic, or as text files into a folder."""
+    """Write ``value`` lines to a Kafka topic, or into a folder as text files.
+
+    The files hold one JSON object per line, so a line break inside a value stays part of it.
+    """
     if isinstance(target, KafkaTopic):
         (
             lines.select("value")
@@ -88,4 +93,9 @@ def publish(lines: DataFrame, target: "KafkaTopic | str") -> None:
             .save()
         )
     else:
-        lines.select("value").write.mode("append").text(target)
+        lines.select("value").write.mode("append").json(target)
+
+
+def published(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``value`` lines that :func:`publish` wrote into a folder."""
+    return spark.read.schema("value string").json(folder)

@@ -55,21 +55,25 @@ class ExpiringTopAds:
 
     def _ends(self, clicks: DataFrame, batch_id: int) -> dict[int, int]:
         """{event day: arrival after which its clicks are too late}, for the days that have one."""
-        known = self.firsts.history().where(F.col("batch_id") < batch_id).select("event_day", "arrived")
-        seen = clicks.where(F.col("ts") * 1000 <= F.col("arrived")).select("event_day", "arrived").unionByName(known)
-        found = seen.groupBy("event_day").agg(F.min("arrived").alias("arrived")).persist()
+        known = self.firsts.history().where(F.col("batch_id") < batch_id).select("event_day", "arrived", F.col("arrived").alias("before"))
+        seen = clicks.where("ts <= arrived div 1000").select("event_day", "arrived").unionByName(known, allowMissingColumns=True)
+        found = seen.groupBy("event_day").agg(F.min("arrived").alias("arrived"), F.min("before").alias("before")).persist()
         try:
             self.firsts.append(found, batch_id)
-            firsts = sorted((r.event_day, r.arrived) for r in found.collect())  # one row a day
+            rows = found.collect()  # one row a day
         finally:
             found.unpersist()
-        # The first arrival of any message dated that day or later.
-        earliest = list(accumulate((arrived for _, arrived in reversed(firsts)), min))[::-1]
+        # A replay of this micro-batch needs the days that end with it, so only those that ended earlier are dropped.
+        before = sorted((r.event_day, r.before) for r in rows if r.before is not None)
+        self._over = [(date(1970, 1, 1) + timedelta(d)).isoformat() for d in self._too_late_from(before, {d for d, _ in before})]
         days = {r.event_day for r in clicks.where("event_day is not null").select("event_day").distinct().collect()}
-        places = {d: bisect_left(firsts, (d + 1 + self.allowance_days,)) for d in days.union(d for d, _ in firsts)}
-        ends = {d: earliest[k] for d, k in places.items() if k < len(firsts)}
-        self._over = [(date(1970, 1, 1) + timedelta(d)).isoformat() for d in ends]
-        return ends
+        return self._too_late_from(sorted((r.event_day, r.arrived) for r in rows), days)
+
+    def _too_late_from(self, firsts: list[tuple[int, int]], days: set[int]) -> dict[int, int]:
+        """Of ``days``, those that are over, with the first arrival of any message dated late enough."""
+        earliest = list(accumulate((arrived for _, arrived in reversed(firsts)), min))[::-1]
+        places = {d: bisect_left(firsts, (d + 1 + self.allowance_days,)) for d in days}
+        return {d: earliest[k] for d, k in places.items() if k < len(firsts)}
 
     def handle_batch(self, raw: DataFrame, batch_id: int) -> None:
         """Count one micro-batch's clicks that are not too late, and serve the top ads they change."""

@@ -4,34 +4,34 @@ Messages fall into 5-second arrival batches (by ``arrival_ts``).  A batch
 drops clicks of users listed before it, adds the rest to per (day, user,
 ad) counters, then lists every user who has a counter at the threshold.
 
-The stream keeps the *unfiltered* click counts per (user, day, ad, arrival
-batch), by event day.  Counters are per day, so a micro-batch re-derives the
-counters of its users from just the days it touches.  More clicks can only move a
-user's listing to an earlier batch, so the listing is the earliest that any
-micro-batch has found, whatever the order in which messages are read.  When a
-listing appears or moves, that user's clicks on other days after it no longer count, and
-those days are re-derived too.  Absolute values are published to
-
-* per-day counter hashes (field ``<user>_<ad>``) and the ``blacklist`` set
-  in the serving store,
-* counter, ban and accepted-message tables the reports read.
-
-Messages accepted so far are checked against the final listings when they are read,
-as a slow topic partition may have moved a listing since.  Results are exact
-whatever the micro-batch boundaries and however late a message is read.  A replayed
-micro-batch rewrites identical rows.
-
-The list of users blocked by hand is read anew before each micro-batch.  Who is on it at
-the first one has no click counted; who is added later has none counted from the next micro-batch on.
+Spark's state store holds, for each user, the listing and the counted clicks per (day, ad, arrival batch).  More
+clicks can only move a listing to an earlier batch, so the listing is the earliest found so far, and clicks that
+arrived after it are dropped from the state.  A user's state is therefore bounded by the threshold for each ad and day.
+Results are exact whatever the micro-batch boundaries and however late a message is read.
+
+Only counters and listings that changed leave the state.  Each micro-batch writes their absolute values to
+
+* per-day counter hashes (field ``<user>_<ad>``) and the ``blacklist`` set in the serving store,
+* the counter and ban tables the reports read.
+
+A replayed micro-batch starts from the same state and writes identical rows.
+
+The list of users blocked by hand is a stream of its own, read along with the messages.  A user on it before any click was
+counted has none counted; for one added later, clicks that arrive after the newest one counted so far are dropped.
+
+:meth:`ClickFraudStream.start_filter` passes on the messages of users who are not listed.  A slow topic partition may
+move a listing to an earlier batch afterwards, so they are checked again when read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from shoplens.operators import ads, fraud
@@ -39,13 +39,6 @@ from shoplens.session import shuffle_partitions, state_partitions
 from shoplens.sources.serving import ServingStore
 from shoplens.streaming.tables import BatchTable
 
-COUNTS_SCHEMA = StructType([
-    StructField("user_id", StringType(), True),
-    StructField("day", StringType(), True),
-    StructField("ads_id", StringType(), True),
-    StructField("batch", LongType(), True),
-    StructField("n", LongType(), True),
-])
 COUNTER_SCHEMA = StructType([
     StructField("day", StringType(), True),
     StructField("user_id", StringType(), True),
@@ -65,94 +58,162 @@ BAN_SCHEMA = StructType([
     StructField("ban_batch", LongType(), True),
     StructField("from_start", BooleanType(), True),
 ])
+#: What leaves the state: a changed counter, or (``from_start`` set) a changed listing.
+_CHANGE = StructType([*COUNTER_SCHEMA.fields, *BAN_SCHEMA.fields[1:]])
+
+_NEVER = float("inf")
+_FROM_START = -1
+
+
+class UserClicks(StatefulProcessor):
+    """Counts one user's clicks up to the batch that gets them listed."""
 
+    def __init__(self, threshold: int):
+        self.threshold = threshold
 
-def _total(rows: DataFrame) -> DataFrame:
-    """Counts of several micro-batches added up."""
-    return rows.groupBy("user_id", "day", "ads_id", "batch").agg(
-        F.sum("n").alias("n"), F.max("batch_id").alias("batch_id")).select(*COUNTS_SCHEMA.fieldNames(), "batch_id")
+    def init(self, handle) -> None:
+        # The last arrival batch whose clicks count; -1 for a user listed from the start.
+        self.listing = handle.getValueState("listing", "last bigint")
+        # Clicks per (day, ad, arrival batch), a month at a time: each access to the store is a call of its own.
+        self.months = handle.getMapState(
+            "months", "month string", "day array<string>, ads_id array<string>, batch array<bigint>, n array<bigint>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new: dict[str, Counter] = {}
+        by_hand = False
+        for r in rows:
+            if r.ads_id is None:
+                by_hand = True
+            else:
+                day = r.day or ""
+                new.setdefault(day[:7], Counter())[day, r.ads_id, r.batch] += r.n
+        known = self.listing.get()
+        before = last = _NEVER if known is None else known[0]
+        if by_hand and last == _NEVER:
+            last = max((b for _, (_, _, batches, _) in self.months.iterator() for b in batches), default=_FROM_START)
+        held = {month: self._clicks(self.months.getValue((month,))) for month in new} if last >= 0 else {}
+        counts = {month: held[month] + self._until(last, new[month]) for month in held}
+        last = min([last, *map(self._crossed, counts.values())])
+        if last < before:
+            self.listing.update((last,))
+            # Clicks of other months after the listing no longer count.
+            for (month,), value in list(self.months.iterator()):
+                if month not in held:
+                    held[month] = counts[month] = self._clicks(value)
+            yield self._change(key, ban_batch=last if last >= 0 else None, from_start=last < 0)
+        for month, clicks in counts.items():
+            left = self._until(last, clicks)
+            if left != held[month]:
+                columns = [*map(list, zip(*left, strict=True))] if left else [[], [], []]
+                self.months.updateValue((month,), (*columns, list(left.values())))
+                old, now = self._totals(held[month]), self._totals(left)
+                for day, ad in old.keys() | now.keys():
+                    if old[day, ad] != now[day, ad]:
+                        yield self._change(key, day=day or None, ads_id=ad, clicks=now[day, ad])
+
+    def close(self) -> None:
+        pass
+
+    @staticmethod
+    def _clicks(stored) -> Counter:
+        """{(day, ad, arrival batch): clicks} of one month."""
+        return Counter(dict(zip(zip(*stored[:3], strict=True), stored[3], strict=True))) if stored else Counter()
+
+    @staticmethod
+    def _until(last: float, clicks: Counter) -> Counter:
+        return Counter({k: n for k, n in clicks.items() if k[2] <= last})
+
+    @staticmethod
+    def _totals(clicks: Counter) -> Counter:
+        totals: Counter = Counter()
+        for (day, ad, _), n in clicks.items():
+            totals[day, ad] += n
+        return totals
+
+    def _crossed(self, clicks: Counter) -> float:
+        """The first batch with which a counter reaches the threshold."""
+        if clicks.total() < self.threshold:
+            return _NEVER
+        totals: Counter = Counter()
+        for day, ad, batch in sorted(clicks, key=lambda k: k[2]):
+            totals[day, ad] += clicks[day, ad, batch]
+            if totals[day, ad] >= self.threshold:
+                return batch
+        return _NEVER
+
+    @staticmethod
+    def _change(key, **values) -> Row:
+        return Row(**{f: values.get(f) for f in _CHANGE.fieldNames()} | {"user_id": key[0]})
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for equal clicks of a batch, so that a busy user sends few rows to the task that counts them."""
+    for batch in batches:
+        keys = batch.schema.names
+        counts = pa.Table.from_batches([batch]).group_by(keys).aggregate([([], "count_all")])
+        yield from counts.select([*keys, "count_all"]).rename_columns([*keys, "n"]).to_batches()
 
 
 class ClickFraudStream:
-    """State, serving store and checkpoint of one fraud stream under ``root``."""
+    """Serving store, result tables and checkpoints of one fraud stream under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, blocked: DataFrame | Callable[[], DataFrame],
+    def __init__(self, spark: SparkSession, root: str, blocked: DataFrame | None = None,
                  threshold: int = fraud.DEFAULT_THRESHOLD, store=None):
-        """``blocked`` is the list of users blocked by hand, or a function that reads its present state.
+        """``blocked`` streams the ``user_id`` of users blocked by hand.
 
         ``store`` receives the serving entries (a :class:`ServingStore` under ``root`` by default).
         """
         self.spark = spark
         self.root = root.rstrip("/")
-        self.blocked = blocked if callable(blocked) else lambda: blocked
+        self.blocked = blocked
         self.threshold = threshold
         self.checkpoint = f"{self.root}/checkpoint"
-        self.counts = BatchTable(spark, f"{self.root}/counts", COUNTS_SCHEMA,
-                                 ["user_id", "day", "ads_id", "batch"], by_day=True, merge=_total)
-        self.counters = BatchTable(spark, f"{self.root}/counters", COUNTER_SCHEMA,
-                                   ["day", "user_id", "ads_id"], by_day=True)
+        self.counters = BatchTable(spark, f"{self.root}/counters", COUNTER_SCHEMA, ["day", "user_id", "ads_id"], by_day=True)
         self.bans = BatchTable(spark, f"{self.root}/bans", BAN_SCHEMA, ["user_id"])
         self.accepted = BatchTable(spark, f"{self.root}/accepted", ACCEPTED_SCHEMA,
                                    ["kafka_partition", "kafka_offset"], merge=lambda rows: rows)
         self.store = store if store is not None else ServingStore(spark, f"{self.root}/serving")
 
-    def _history(self, days: list, users: DataFrame) -> DataFrame:
-        """Counts of ``users`` on ``days``, over all micro-batches so far."""
-        return _total(self.counts.history(days).join(users, "user_id", "left_semi"))
-
-    def _listings(self, history: DataFrame, users: DataFrame, first_batch: int, batch_id: int) -> DataFrame:
-        """Listings that are new or earlier than known: ``user_id, ban_batch, from_start``."""
-        # Only what earlier micro-batches found, so that a replayed one finds the same again.
-        before = self.bans.history().where(F.col("batch_id") < batch_id)
-        known = self.bans.latest(before).select("user_id", F.col("ban_batch").alias("was"), F.col("from_start").alias("always"))
-        by_hand = self.blocked().select("user_id").distinct().join(known, "user_id", "left_anti").select(
-            "user_id", F.lit(None if batch_id == 0 else first_batch - 1).cast("long").alias("ban_batch"), F.lit(batch_id == 0).alias("from_start"))
-        crossed = fraud.crossings(history, self.threshold).withColumn("from_start", F.lit(False))
-        found = by_hand.unionByName(crossed).groupBy("user_id").agg(
-            F.when(~F.max("from_start"), F.min("ban_batch")).alias("ban_batch"), F.max("from_start").alias("from_start"))
-        earlier = F.col("always").isNull() | (~F.col("always") & (F.col("ban_batch") < F.col("was")))
-        return found.join(known, "user_id", "left").where(earlier).select("user_id", "ban_batch", "from_start")
-
-    def handle_batch(self, raw: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch of raw messages."""
-        clicks = fraud.with_arrival_batch(ads.valid_clicks(raw)).persist()
-        deltas = fraud.batch_counts(clicks).persist()
-        cached = [clicks, deltas]
+    def changes(self, raw: DataFrame) -> DataFrame:
+        """The counters and listings that each micro-batch changes."""
+        clicks = fraud.with_arrival_batch(ads.valid_clicks(raw)).select(
+            "user_id", "day", "ads_id", F.coalesce("batch", F.lit(0)).alias("batch"))
+        rows = clicks.mapInArrow(_added_up, "user_id string, day string, ads_id string, batch bigint, n bigint")
+        if self.blocked is not None:
+            rows = rows.unionByName(self.blocked.select("user_id").where("user_id is not null"), allowMissingColumns=True)
+        return rows.groupBy("user_id").transformWithState(UserClicks(self.threshold), _CHANGE, "Update", "None")
+
+    def publish(self, changed: DataFrame, batch_id: int) -> None:
+        """Write what one micro-batch changed."""
+        changed = changed.persist()
         try:
-            self.counts.append(deltas, batch_id)
-            users = deltas.select("user_id").distinct()
-            days = [r.day for r in deltas.select("day").distinct().collect()]
-            first_batch = deltas.agg(F.min("batch")).first()[0] or 0
-            history = self._history(days, users).persist()
-            listed = self._listings(history, users, first_batch, batch_id).persist()
-            cached += [history, listed]
+            listed = changed.where("from_start is not null").select(*BAN_SCHEMA.fieldNames())
+            counters = changed.where("from_start is null").select(*COUNTER_SCHEMA.fieldNames())
             self.bans.append(listed, batch_id)
-            since = listed.agg(F.min("ban_batch")).first()[0]
-            if since is not None:
-                # Only files with later arrivals are opened: Parquet keeps each file's range of batches.
-                later = self.counts.history().where(F.col("batch") > since).join(listed, "user_id", "left_semi")
-                days = list({*days, *(r.day for r in later.select("day").distinct().collect())})
-                history = self._history(days, users.union(listed.select("user_id")).distinct()).persist()
-                cached.append(history)
-            bans = self.bans.latest().persist()
-            counters = fraud.fraud_counters(history, bans, keep_zero=True).persist()
-            cached += [bans, counters]
-
-            self.accepted.append(fraud.accepted_clicks(clicks, bans), batch_id)
             self.counters.append(counters, batch_id)
             self.store.upsert(fraud.fraud_state_entries(counters, listed), batch_id)
         finally:
-            for frame in cached:
-                frame.unpersist()
+            changed.unpersist()
+
+    def let_through(self, raw: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's messages without those of users listed before them."""
+        clicks = fraud.with_arrival_batch(ads.valid_clicks(raw))
+        self.accepted.append(fraud.accepted_clicks(clicks, self.bans.latest()), batch_id)
 
     def start(self, raw: DataFrame, available_now: bool = True,
               processing_time: str = "5 seconds", query_name: str | None = None,
               partitions: int | None = None) -> StreamingQuery:
-        """Start the stream; ``partitions`` sizes each micro-batch's shuffles (one per core by default)."""
-        writer = (
-            raw.writeStream.option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self.handle_batch)
-        )
+        """Start counting and listing; ``partitions`` sizes the state of a new checkpoint (one per core by default)."""
+        writer = self.changes(raw).writeStream.outputMode("update").option("checkpointLocation", self.checkpoint).foreachBatch(self.publish)
+        return self._start(writer, available_now, processing_time, query_name, partitions)
+
+    def start_filter(self, raw: DataFrame, available_now: bool = True, processing_time: str = "5 seconds") -> StreamingQuery:
+        """Start passing on the messages of users who are not listed; the blacklist is read anew for each micro-batch."""
+        writer = raw.writeStream.option("checkpointLocation", f"{self.root}/filter-checkpoint").foreachBatch(self.let_through)
+        return self._start(writer, available_now, processing_time)
+
+    def _start(self, writer, available_now: bool, processing_time: str, query_name: str | None = None,
+               partitions: int | None = None) -> StreamingQuery:
         if query_name:
             writer = writer.queryName(query_name)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -170,7 +231,7 @@ class ClickFraudStream:
         return fraud.accepted_clicks(self.accepted.history(), self.bans.latest()).select(*ACCEPTED_SCHEMA.fieldNames())
 
     def blacklist(self) -> DataFrame:
-        """Listed users with the batch of their listing (null for the initial list)."""
+        """Listed users with the batch of their listing (null for those listed from the start)."""
         return self.bans.latest().select("user_id", "ban_batch")
 
     def served_blacklist(self) -> DataFrame:

@@ -14,9 +14,10 @@ from __future__ import annotations
 import argparse
 import sys
 
+from shoplens import schemas
 from shoplens.session import build_session
 from shoplens.sources import tables
-from shoplens.sources.adlog_stream import KafkaTopic, ad_log_stream
+from shoplens.sources.adlog_stream import KafkaTopic, ad_log_stream, table_stream
 from shoplens.sources.serving import RedisServing
 from shoplens.streaming.dashboard import AdDashboard
 from shoplens.streaming.fraud import ClickFraudStream
@@ -63,8 +64,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.stream == "fraud":
         if not args.blocked:
             parser.error("the fraud stream needs --blocked")
-        job = ClickFraudStream(spark, args.root, lambda: tables.blocked_users(spark, args.blocked), store=store)
-        queries = [job.start(raw(), **options)]
+        blocked = table_stream(spark, tables.table_path(args.blocked, "blocked_user"), schemas.BLOCKED_USER)
+        job = ClickFraudStream(spark, args.root, blocked, store=store)
+        queries = [job.start(raw(), **options), job.start_filter(raw(), **options)]
     else:
         ingest = AdLogIngest(spark, args.root)
         queries = [ingest.start_clicks(raw(), args.once, args.trigger),

@@ -238,8 +238,9 @@ def test_top_ads_ties_by_text_and_json_shape(spark):
 
 
 def test_publish_lines_parse_back_to_the_same_clicks(spark):
-    clicks = _clicks(spark, [("7", "3", DAY1, 2, 0), ("8", "4", DAY2, 1, 0)])
-    lines = ads.publish_lines(clicks)
+    raw = ad_messages(spark, [f"{DAY1} North Varn 7 3", f"{DAY1} North Varn 7 3", f"{DAY2} North Varn 8 4 more", "x North Varn 8 4"])
+    clicks = ads.valid_clicks(raw)
+    lines = ads.publish_lines(raw)
     again = ads.valid_clicks(lines.select(F.lit(0).alias("kafka_partition"), F.lit(0).cast("long").alias("kafka_offset"),
                                           F.current_timestamp().alias("arrival_ts"), "value"))
     cols = ["ts", "day", "area", "city", "user_id", "ads_id"]

@@ -10,6 +10,7 @@ from shoplens.plans import loads, shop_reports
 from shoplens.session import shared_dir
 from shoplens.sources import jdbc, tables, warehouse
 from shoplens.sources.serving import ServingStore
+from tests.rows import ad_messages
 
 
 def test_bind_schema_orders_and_drops_extra_columns(spark, small_dir):
@@ -126,17 +127,21 @@ def test_backfill_overwrites_serving_totals(spark, small_dir):
 
 def test_published_lines_replay_through_the_parser(spark, small_dir):
     from shoplens.operators import ads
-    from shoplens.sources.adlog_stream import publish
+    from shoplens.sources.adlog_stream import publish, published
 
     folder = f"{shared_dir(spark)}/publish-{uuid.uuid4().hex[:8]}"
-    clicks = ads.valid_clicks(tables.ad_log(spark, small_dir))
-    publish(ads.publish_lines(clicks), folder)
-    lines = spark.read.text(folder)
+    # Made-up messages with times beyond 64 bits and line breaks inside fields.
+    odd = ad_messages(spark, ["9" * 20 + " North Varn u 1", "1790000000000 North Va\nrn u\r\n 1 more", "0001 a b c d", "1 a\u2028 b c \\"])
+    raw = tables.ad_log(spark, small_dir).union(odd)
+    clicks = ads.valid_clicks(raw)
+    publish(ads.publish_lines(raw), folder)
+    lines = published(spark, folder)
+    assert {"9" * 20 + " North Varn u 1", "1 a b c d"} <= {r.value for r in lines.collect()}
     replayed = ads.valid_clicks(lines.select(
         F.lit(0).alias("kafka_partition"), F.lit(0).cast("long").alias("kafka_offset"),
         F.current_timestamp().alias("arrival_ts"), "value"))
     cols = ["ts", "day", "area", "city", "user_id", "ads_id"]
-    assert sorted(map(tuple, replayed.select(*cols).collect())) == sorted(map(tuple, clicks.select(*cols).collect()))
+    assert sorted(map(str, replayed.select(*cols).collect())) == sorted(map(str, clicks.select(*cols).collect()))
 
 
 def test_serving_commands_map_values_and_set_members():

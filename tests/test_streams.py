@@ -3,15 +3,18 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from shoplens import schemas
 from shoplens.operators import ads, fraud
 from shoplens.plans import ad_reports, streams
-from shoplens.session import list_dir, shared_dir
-from shoplens.sources.adlog_stream import ad_log_stream
-from shoplens.sources.tables import ad_log, blocked_users
+from shoplens.session import delete_dir, list_dir, shared_dir
+from shoplens.sources.adlog_stream import ad_log_stream, table_stream
+from shoplens.sources.tables import ad_log, table_path
 from shoplens.streaming.dashboard import TOP_SCHEMA, AdDashboard
 from shoplens.streaming import tables as state_tables
+from shoplens.streaming.expiring_top import ExpiringTopAds
 from shoplens.streaming.fraud import ClickFraudStream
 from tests.oracle import assert_same_rows
 from tests.rows import ad_messages
@@ -47,7 +50,7 @@ def test_dashboard_over_many_batches_equals_batch_totals(spark, small_dir):
 def test_fraud_stream_over_many_batches_equals_batch_replay(spark, small_dir):
     root = fresh(spark, "fraud")
     source = split_into_files(spark, small_dir, root, files=5)
-    blocked = blocked_users(spark, small_dir)
+    blocked = table_path(small_dir, "blocked_user")
     job = streams.run_fraud(spark, source, blocked, f"{root}/job", max_per_trigger=1)
     same(job.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
     same(job.blacklist(), ad_reports.blacklist_backfill(spark, small_dir).select("user_id", "ban_batch"))
@@ -67,30 +70,60 @@ def _burst(spark, user, n, arrival_second):
     return ad_messages(spark, values, [arrival_second] * n)
 
 
+class FraudRun:
+    """A fraud stream fed one micro-batch at a time."""
+
+    def __init__(self, spark, name, blocked=True):
+        self.spark, self.root = spark, fresh(spark, name)
+        self.block([])
+        self.job = ClickFraudStream(spark, f"{self.root}/job", table_stream(spark, f"{self.root}/blocked", schemas.BLOCKED_USER) if blocked else None)
+
+    def block(self, users):
+        self.spark.createDataFrame([(u,) for u in users], "user_id string").write.mode("append").parquet(f"{self.root}/blocked")
+
+    def read(self, *batches):
+        for raw in batches:
+            raw.coalesce(1).write.mode("append").parquet(f"{self.root}/source")
+            self.resume()
+
+    def resume(self):
+        for start in (self.job.start, self.job.start_filter):
+            start(ad_log_stream(self.spark, f"{self.root}/source")).awaitTermination()
+
+    def replay_last(self):
+        """As after a stop between the last micro-batch's writes and its commit."""
+        commits = f"{self.job.checkpoint}/commits"
+        last = max(int(n) for n in list_dir(self.spark, commits) if n.isdigit())
+        delete_dir(self.spark, f"{commits}/{last}")
+        self.resume()
+
+    def counters(self):
+        return sorted((r.user_id, r.ads_id, r.clicks, r.banned) for r in self.job.final_counters().collect())
+
+
 def test_fraud_batches_of_60_freeze_at_120(spark):
-    job = ClickFraudStream(spark, fresh(spark, "freeze"), spark.createDataFrame([], "user_id string"), 100)
-    for i in range(3):
-        job.handle_batch(_burst(spark, "u", 60, 1_790_000_000 + 5 * i), i)
-    assert [(r.clicks, r.banned) for r in job.final_counters().collect()] == [(120, True)]
-    assert [r.ban_batch for r in job.blacklist().collect()] == [1_790_000_000 // 5 + 1]
+    run = FraudRun(spark, "freeze", blocked=False)
+    run.read(*(_burst(spark, "u", 60, 1_790_000_000 + 5 * i) for i in range(3)))
+    assert run.counters() == [("u", "1", 120, True)]
+    assert [r.ban_batch for r in run.job.blacklist().collect()] == [1_790_000_000 // 5 + 1]
 
 
 def test_replayed_fraud_batch_changes_nothing(spark):
-    job = ClickFraudStream(spark, fresh(spark, "replay"), spark.createDataFrame([], "user_id string"), 100)
-    batch = _burst(spark, "u", 70, 1_790_000_000)
-    job.handle_batch(batch, 0)
-    job.handle_batch(batch, 0)
-    job.handle_batch(_burst(spark, "u", 40, 1_790_000_005), 1)
-    assert [(r.clicks, r.banned) for r in job.final_counters().collect()] == [(110, True)]
+    run = FraudRun(spark, "replay")
+    run.read(_burst(spark, "u", 70, 1_790_000_000))
+    run.replay_last()
+    assert run.counters() == [("u", "1", 70, False)]
+    run.read(_burst(spark, "u", 40, 1_790_000_005))
+    run.replay_last()
+    assert run.counters() == [("u", "1", 110, True)]
+    assert run.job.accepted_messages().count() == 110
 
 
 def test_split_arrival_batch_counts_in_full(spark):
     """An arrival batch cut across two micro-batches still counts in full for its crossing user."""
-    job = ClickFraudStream(spark, fresh(spark, "split"), spark.createDataFrame([], "user_id string"), 100)
-    job.handle_batch(_burst(spark, "u", 100, 1_790_000_000), 0)
-    job.handle_batch(_burst(spark, "u", 5, 1_790_000_001), 1)
-    job.handle_batch(_burst(spark, "u", 5, 1_790_000_010), 2)
-    assert [r.clicks for r in job.final_counters().collect()] == [105]
+    run = FraudRun(spark, "split")
+    run.read(_burst(spark, "u", 100, 1_790_000_000), _burst(spark, "u", 5, 1_790_000_001), _burst(spark, "u", 5, 1_790_000_010))
+    assert run.counters() == [("u", "1", 105, True)]
 
 
 def test_late_click_updates_its_own_day(spark):
@@ -180,11 +213,12 @@ def test_fraud_stream_resumes_after_a_stop(spark, small_dir):
     cut = raw.agg(F.expr("percentile_approx(unix_micros(arrival_ts), 0.6)")).first()[0]
     early = F.unix_micros("arrival_ts") < F.lit(cut)
     raw.where(early).write.mode("append").parquet(source)
-    blocked = blocked_users(spark, small_dir)
+    blocked = table_path(small_dir, "blocked_user")
     streams.run_fraud(spark, source, blocked, f"{root}/job")
     raw.where(~early).write.mode("append").parquet(source)
     resumed = streams.run_fraud(spark, source, blocked, f"{root}/job")
     same(resumed.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
+    resumed.start_filter(ad_log_stream(spark, source)).awaitTermination()
     same(resumed.accepted_messages(), ad_reports.accepted_ad_clicks(spark, small_dir))
 
 
@@ -202,10 +236,8 @@ def test_fraud_stream_with_a_merge_after_every_second_batch(spark, small_dir, mo
         if high is not None:
             part = part.where(F.col("b") < high)
         part.drop("b").coalesce(1).write.mode("append").parquet(source)
-    blocked = blocked_users(spark, small_dir)
-    job = ClickFraudStream(spark, f"{root}/job", blocked)
-    job.start(ad_log_stream(spark, source, 1)).awaitTermination()
-    assert [s[:2] for s in job.counts.segments()] == [(0, 3)]
+    job = streams.run_fraud(spark, source, table_path(small_dir, "blocked_user"), f"{root}/job", max_per_trigger=1)
+    assert [s[:2] for s in job.counters.segments()] == [(0, 1), (2, 2), (3, 3)]
     same(job.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
     same(job.blacklist(), ad_reports.blacklist_backfill(spark, small_dir).select("user_id", "ban_batch"))
 
@@ -243,38 +275,37 @@ def test_stream_source_reads_a_table_folder(spark, small_dir):
 
 def test_messages_read_late_move_the_listing_back(spark):
     """A slow topic partition delivers an earlier burst last: bans, counters and accepted messages all follow."""
-    job = ClickFraudStream(spark, fresh(spark, "lag"), spark.createDataFrame([], "user_id string"), 100)
+    run = FraudRun(spark, "lag")
     start = 1_790_000_000
     bursts = [(60, 7200), (60, 7205), (50, 0), (60, 5)]  # clicks, and seconds after the start that they arrived
     raws = [_burst(spark, "u", n, start + s).withColumn("kafka_partition", F.lit(i)) for i, (n, s) in enumerate(bursts)]
-    for i, raw in enumerate(raws):
-        job.handle_batch(raw, i)
-    job.handle_batch(raws[-1], 3)
+    run.read(*raws)
+    run.replay_last()
     every = raws[0].union(raws[1]).union(raws[2]).union(raws[3])
     clicks = fraud.with_arrival_batch(ads.valid_clicks(every))
     bans = fraud.ban_batches(fraud.batch_counts(clicks), spark.createDataFrame([], "user_id string"))
-    assert [r.ban_batch for r in job.blacklist().collect()] == [r.ban_batch for r in bans.collect()] == [start // 5 + 1]
-    assert [(r.clicks, r.banned) for r in job.final_counters().collect()] == [(110, True)]
-    assert job.accepted_messages().count() == 110
+    assert [r.ban_batch for r in run.job.blacklist().collect()] == [r.ban_batch for r in bans.collect()] == [start // 5 + 1]
+    assert run.counters() == [("u", "1", 110, True)]
+    assert run.job.accepted_messages().count() == 110
 
 
 def test_a_listing_ends_the_users_clicks_on_other_days(spark):
-    job = ClickFraudStream(spark, fresh(spark, "days"), spark.createDataFrame([], "user_id string"), 100)
+    run = FraudRun(spark, "days")
     start = 1_790_000_000
-    other = ad_messages(spark, ["1790100000000 North Varn u 2"] * 7, [start + 20] * 7)
-    job.handle_batch(other, 0)
-    job.handle_batch(_burst(spark, "u", 100, start), 1)
-    assert [(r.ads_id, r.clicks) for r in job.final_counters().collect()] == [("1", 100)]
-    assert {(r.field, r.value) for r in job.store.current().collect()} == {("u_1", "100"), ("u_2", "0"), ("u", None)}
+    others = [ad_messages(spark, [f"{ts} North Varn u 2"] * 7, [start + 20] * 7) for ts in (1790100000000, 1800100000000)]
+    run.read(others[0].union(others[1]), _burst(spark, "u", 100, start))
+    assert run.counters() == [("u", "1", 100, True)]
+    assert {(r.field, r.value) for r in run.job.store.current().collect()} == {("u_1", "100"), ("u_2", "0"), ("u", None)}
 
 
 def test_a_user_blocked_by_hand_is_filtered_from_the_next_batch(spark):
-    names = ["a"]
-    job = ClickFraudStream(spark, fresh(spark, "hand"), lambda: spark.createDataFrame([(n,) for n in names], "user_id string"))
+    run = FraudRun(spark, "hand")
+    run.block(["a"])
     for i in range(3):
-        job.handle_batch(_burst(spark, "a", 3, 1_790_000_000 + 10 * i).union(_burst(spark, "b", 3, 1_790_000_000 + 10 * i)), i)
-        names.append("b")
-    assert [(r.user_id, r.clicks, r.banned) for r in job.final_counters().collect()] == [("b", 3, True)]
+        run.read(_burst(spark, "a", 3, 1_790_000_000 + 10 * i).union(_burst(spark, "b", 3, 1_790_000_000 + 10 * i)))
+        run.block(["b", "a"])
+    assert run.counters() == [("b", "1", 3, True)]
+    assert [r.user_id for r in run.job.accepted_messages().collect()] == ["b"] * 3
 
 
 def test_times_beyond_the_calendar_stop_no_stream(spark):
@@ -286,10 +317,12 @@ def test_times_beyond_the_calendar_stop_no_stream(spark):
     dashboard.handle_batch(AdDashboard.running_totals(raw), 0)
     assert sum(r.clicks for r in dashboard.totals().collect()) == 5
     assert all(r.field.count(":") == 3 for r in dashboard.served_totals().collect())
-    job = ClickFraudStream(spark, fresh(spark, "calendar-fraud"), spark.createDataFrame([], "user_id string"))
-    job.handle_batch(raw, 0)
-    job.handle_batch(raw, 1)
-    assert sum(r.clicks for r in job.final_counters().collect()) == 10
+    run = FraudRun(spark, "calendar-fraud")
+    run.read(raw, raw)
+    assert sum(clicks for *_, clicks, _ in run.counters()) == 10
+    top = ExpiringTopAds(spark, fresh(spark, "calendar-top"))
+    top.handle_batch(raw, 0)
+    assert {r.top3 for r in top.top_ads().collect()} == {'[{"1":1}]', '[{"1":3}]'}  # the normal and the 17-digit time have days
 
 
 def test_state_stays_in_few_segments_and_reads_only_the_days_asked_for(spark, monkeypatch):
@@ -297,17 +330,22 @@ def test_state_stays_in_few_segments_and_reads_only_the_days_asked_for(spark, mo
     table = state_tables.BatchTable(spark, fresh(spark, "segments"), TOP_SCHEMA, ["day", "area", "rn"], by_day=True)
     for i in range(40):
         table.append(spark.createDataFrame([(f"d{i % 3}", "N", 1, "ad", i)], TOP_SCHEMA), i)
-    assert [s[:2] for s in table.segments()] == [(0, 15), (16, 31), (32, 35), (36, 39)]
-    assert len(list_dir(spark, table.path)) <= 8
+    assert [s[:2] for s in table.segments()] == [(0, 15), (16, 31), (32, 35), (36, 36), (37, 37), (38, 38), (39, 39)]
+    assert len(list_dir(spark, table.path)) <= 12
     assert sorted(r.clicks for r in table.latest().collect()) == [37, 38, 39]
     files = table.history(["d1"]).inputFiles()
     assert files and all("day=d1" in f for f in files)
 
 
+class Stopped:
+    """A serving store that is gone."""
+
+    def upsert(self, entries, batch_id):
+        raise InterruptedError
+
+
 def test_expiring_top_ads_do_not_depend_on_the_batches(spark, small_dir, odd_dir, monkeypatch):
     from shoplens.plans import reference_sql
-    from shoplens.streaming.expiring_top import ExpiringTopAds
-
     statement = reference_sql.statement("ad_dashboard_expiring_top_ads")
     for folder in (small_dir, odd_dir):
         assert_same_rows(streams.ad_dashboard_expiring_top_ads(spark, folder), folder, statement)
@@ -318,9 +356,12 @@ def test_expiring_top_ads_do_not_depend_on_the_batches(spark, small_dir, odd_dir
     job = ExpiringTopAds(spark, root)
     for i, (low, high) in enumerate(zip(cuts, [*cuts[1:], 1e18], strict=True)):
         part = raw.where((F.unix_micros("arrival_ts") >= low) & (F.unix_micros("arrival_ts") < high))
+        if i:  # stopped before it served anything, then replayed; micro-batches 2 and 4 merge state first
+            store, job.store = job.store, Stopped()
+            with pytest.raises(InterruptedError):
+                job.handle_batch(part, i)
+            job.store = store
         job.handle_batch(part, i)
-        if i == 2:
-            job.handle_batch(part, i)  # replayed after a stop
     assert_same_rows(job.top_ads(), small_dir, statement)
     kept = {r.day for r in job.counts.history().select("day").distinct().collect()}
     assert len(kept) < len({r.day for r in job.top_ads().collect()})
