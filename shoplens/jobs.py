@@ -41,6 +41,14 @@ BATCH_JOBS: dict[str, Job] = {
     "session_summary": loads.session_summary,
     "user_retention": shop_reports.user_retention,
     "products_ordered_together": shop_reports.products_ordered_together,
+    "search_conversion": shop_reports.search_conversion,
+    "unpaid_orders": shop_reports.unpaid_orders,
+    "purchase_paths": shop_reports.purchase_paths,
+    "basket_rules": shop_reports.basket_rules,
+    "visit_depth_by_source": ad_reports.visit_depth_by_source,
+    "ad_reach": loads.ad_reach,
+    "unusual_ad_hours": ad_reports.unusual_ad_hours,
+    "click_rings": ad_reports.click_rings,
     "ad_billing_report": ad_reports.ad_billing_report,
     "ad_payment_attribution": ad_reports.ad_payment_attribution,
     "parse_ad_logs": ad_reports.parse_ad_logs,

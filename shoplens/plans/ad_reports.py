@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import ads, billing
-from shoplens.operators import fraud
+from shoplens.operators import ad_traffic, ads, billing, fraud, journeys, rings
 from shoplens.session import run_dir
 from shoplens.sources import tables
 from shoplens.sources.adlog_stream import publish, published
@@ -163,3 +162,18 @@ def ad_billing_report(spark: SparkSession, folder: str) -> DataFrame:
 def ad_payment_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks of every ad, and the payments that followed within a day."""
     return billing.ad_payment_attribution(_clicks(spark, folder), tables.visit_actions(spark, folder))
+
+
+def visit_depth_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, pages and orders by the ad that brought the user."""
+    return journeys.visit_depth_by_source(_clicks(spark, folder), tables.visit_actions(spark, folder))
+
+
+def unusual_ad_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which an ad got far more or far fewer clicks than usual."""
+    return ad_traffic.unusual_ad_hours(_clicks(spark, folder))
+
+
+def click_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that keep clicking the same ads within seconds of each other."""
+    return rings.click_rings(_clicks(spark, folder))

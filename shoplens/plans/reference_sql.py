@@ -15,6 +15,7 @@ _FRAGMENTS = {
     "clicks": "_clicks",
     "remarks": "_remarks",
     "ad_clicks": "_ad_clicks",
+    "actions": "_actions",
     "fraud": "_fraud",
 }
 

@@ -9,7 +9,7 @@ from shoplens import schemas
 from shoplens.functions import text
 from shoplens.operators import categories as cat
 from shoplens.operators import cohort as coh
-from shoplens.operators import pageflow
+from shoplens.operators import baskets, journeys, pageflow
 from shoplens.operators import regions as reg
 from shoplens.operators import sessions as visits
 from shoplens.session import ensure_checkpoint_dir
@@ -268,3 +268,23 @@ def user_retention(spark: SparkSession, folder: str) -> DataFrame:
 def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
     """For every product, the five most often ordered together with it."""
     return visits.products_ordered_together(tables.visit_actions(spark, folder))
+
+
+def search_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """For each search term, how many sessions went on to click, order or pay."""
+    return journeys.search_conversion(tables.visit_actions(spark, folder))
+
+
+def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that users ordered and haven't paid for since."""
+    return journeys.unpaid_orders(tables.visit_actions(spark, folder))
+
+
+def purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Category paths that visitors commonly take before they pay."""
+    return journeys.purchase_paths(tables.visit_actions(spark, folder))
+
+
+def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in an order that make a third one likely."""
+    return baskets.basket_rules(tables.visit_actions(spark, folder))
