@@ -81,6 +81,8 @@ STREAM_JOBS: dict[str, Job] = {
     "serve_top_ads": streams.serve_top_ads,
     "stream_ad_counts_expiring": streams.stream_ad_counts_expiring,
     "ad_dashboard_expiring_top_ads": streams.ad_dashboard_expiring_top_ads,
+    "live_visits": streams.live_visits,
+    "searches_after_ads": streams.searches_after_ads,
     "click_fraud_job": streams.click_fraud_job,
     "stream_blacklist": streams.stream_blacklist,
     "stream_blacklist_filter": streams.stream_blacklist_filter,

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens import schemas
 from shoplens.session import run_dir
 from shoplens.sources import tables
-from shoplens.sources.adlog_stream import ad_log_stream, table_stream
+from shoplens.sources.adlog_stream import action_stream, ad_log_stream, table_stream
+from shoplens.streaming.ad_searches import AdSearches
 from shoplens.streaming.dashboard import AdDashboard
 from shoplens.streaming.expiring import ExpiringAdCounts
 from shoplens.streaming.expiring_top import ExpiringTopAds
 from shoplens.streaming.fraud import ClickFraudStream
 from shoplens.streaming.ingest import AdLogIngest
+from shoplens.streaming.visits import LiveVisits
 
 
 def _raw(spark: SparkSession, folder: str, max_per_trigger: int | None = None) -> DataFrame:
@@ -126,3 +128,17 @@ def ad_dashboard_expiring_top_ads(spark: SparkSession, folder: str) -> DataFrame
     job = ExpiringTopAds(spark, run_dir(spark, "expiring-top-ads"))
     job.start(_raw(spark, folder)).awaitTermination()
     return job.top_ads()
+
+
+def live_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's visits on the ad-click stream, after the whole stream."""
+    job = LiveVisits(spark, run_dir(spark, "live-visits"))
+    job.start(_raw(spark, folder)).awaitTermination()
+    return job.all_visits()
+
+
+def searches_after_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """What users search for within ten minutes of an ad click, after both streams."""
+    job = AdSearches(spark, run_dir(spark, "ad-searches"))
+    job.start(_raw(spark, folder), action_stream(spark, tables.table_path(folder, "visit_action"))).awaitTermination()
+    return job.searches()

@@ -61,6 +61,12 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_p
     return reader.parquet(path)
 
 
+def action_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The visit log as a stream, each row with a ``row_id`` of its own (its file and place there), as rows may repeat."""
+    rows = table_stream(spark, path, schemas.VISIT_ACTION, max_files_per_trigger)
+    return rows.select("*", F.concat_ws(":", "_metadata.file_path", "_metadata.row_index").alias("row_id"))
+
+
 def ad_log_stream(
     spark: SparkSession,
     source: "KafkaTopic | str",
