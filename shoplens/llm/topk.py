@@ -9,6 +9,7 @@ so results are exact.
 Queries are taken in blocks of bounded size, each shared with all tasks for one pass over the
 vectors.  Vectors that are null or hold a null or non-finite component take no part, and
 neither do rows without an id.  Vectors of different lengths meet in their common dimensions.
+Scores are added up exactly, however large; one beyond 64 bits counts as the largest or smallest such number.
 Rows with the query's id are its own and never among its results; equal scores
 go to the smaller id first.
 """
@@ -26,13 +27,14 @@ from pyspark.sql import functions as F
 #: Queries shared with every task at a time.
 QUERY_BLOCK = 2048
 _SCORES = 1 << 22
+_MOST = (1 << 63) - 1
 
 
 def whole_weights(vectors: DataFrame, vec_id: str, embedding: str, scale: int = 256) -> DataFrame:
-    """(``id``, ``weights``) of the vectors that take part."""
-    finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    """(``id``, ``weights``) of the vectors that take part; the weights' floors are the whole numbers."""
+    finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x.cast("double") * scale) < float("inf")))
     return vectors.where(F.col(vec_id).isNotNull() & finite).select(
-        F.col(vec_id).alias("id"), F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)).alias("weights"))
+        F.col(vec_id).alias("id"), F.transform(embedding, lambda x: x.cast("double") * scale).alias("weights"))
 
 
 class Postings:
@@ -40,13 +42,13 @@ class Postings:
 
     def __init__(self, rows: pa.ListArray):
         sizes = np.diff(rows.offsets.to_numpy())
-        weights = rows.flatten().to_numpy().astype(np.int64)
+        weights = np.floor(rows.flatten().to_numpy())
         row = np.repeat(np.arange(len(rows)), sizes)
         term = np.arange(len(weights)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         row, term, weights = (x[weights != 0] for x in (row, term, weights))
         order = np.argsort(term, kind="stable")
         self.size, self.rows, self.weights = len(rows), row[order], weights[order]
-        self.most = int(np.abs(weights).max(initial=0))
+        self.most = int(np.abs(weights).max(initial=0.0))
         self.bounds = np.searchsorted(term[order], np.arange(sizes.max(initial=0) + 1))
 
     def of(self, term: int) -> tuple[np.ndarray | slice, np.ndarray]:
@@ -56,16 +58,20 @@ class Postings:
         return slice(None) if at.stop - at.start == self.size else self.rows[at], self.weights[at]
 
 
+def _whole(weights: np.ndarray, kind: type) -> np.ndarray:
+    """Whole numbers held as doubles, in a type that their products fit; Python's own for the largest."""
+    return np.array([int(w) for w in weights], object) if kind is object else weights.astype(kind)
+
+
 def scores(queries: Postings, vectors: Postings) -> np.ndarray:
     """Inner products of all queries (rows) with all vectors (columns)."""
     terms = min(len(queries.bounds), len(vectors.bounds)) - 1
     bound = queries.most * vectors.most * max(terms, 1)
-    if bound >= 1 << 62:
-        raise OverflowError("inner products of these vectors do not fit 64 bits")
-    out = np.zeros((queries.size, vectors.size), np.int32 if bound < 1 << 31 else np.int64)
+    kind = np.int32 if bound < 1 << 31 else np.int64 if bound < 1 << 62 else object
+    out = np.zeros((queries.size, vectors.size), kind)
     for term in range(terms):
         (at, own), (to, weights) = queries.of(term), vectors.of(term)
-        product = np.multiply.outer(own.astype(out.dtype), weights.astype(out.dtype))
+        product = np.multiply.outer(_whole(own, kind), _whole(weights, kind))
         if isinstance(at, slice) and isinstance(to, slice):
             out[at, to] += product
         elif isinstance(at, slice):
@@ -82,14 +88,16 @@ def best(found: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.nda
 
     ``own`` marks the (row, column) pairs that do not count.
     """
-    size = found.shape[1]
-    ranked = found.astype(np.int64) * size + np.arange(size - 1, -1, -1)
-    ranked[own[0], own[1]] = np.iinfo(np.int64).min
-    top = np.argpartition(ranked, size - k, axis=1)[:, size - k:] if k < size else np.tile(np.arange(size), (len(found), 1))
-    row = np.repeat(np.arange(len(found)), top.shape[1])
-    column = top.ravel()
-    counts = ranked[row, column] != np.iinfo(np.int64).min
-    return row[counts], column[counts]
+    k = min(k, found.shape[1])
+    lowest = found.min(initial=0) - 1
+    found = found.copy()
+    found[own[0], own[1]] = lowest
+    last = np.partition(found, -k, axis=1)[:, -k, None]
+    chosen = found > last
+    # Of the scores equal to the last one, as many as are left to choose.
+    equal = found == last
+    chosen |= equal & (equal.cumsum(axis=1) <= k - chosen.sum(axis=1, keepdims=True))
+    return np.nonzero(chosen & (found != lowest))
 
 
 def top_k(
@@ -130,7 +138,7 @@ def _search(shared, k: int):
                 found = scores(queries, Postings(part.column("weights")))
                 row, column = best(found, np.array(own, np.int64).reshape(-1, 2).T, k)
                 yield pa.RecordBatch.from_arrays(
-                    [query_ids.take(pa.array(row)), ids.take(pa.array(column)), pa.array(found[row, column].astype(np.int64))],
+                    [query_ids.take(pa.array(row)), ids.take(pa.array(column)), pa.array([min(max(s, -_MOST - 1), _MOST) for s in found[row, column].tolist()], pa.int64())],
                     names=["query_id", "vec_id", "score"])
 
     return run

@@ -125,3 +125,18 @@ def test_archived_pages(spark, odd_dir):
         again = len(h) >= 1000 and last[h] != r.page_id
         assert (r.payload_bytes, r.payload_digest) == (len(h), hashlib.sha1(h).hexdigest())
         assert (r.record_type, r.refers_to) == (("revisit", last[h]) if again else ("response", None))
+
+
+def test_top_k_of_large_components(spark):
+    draw = random.Random(9)
+    for size in (30_000, 100_000, 1_000_000, 10.0 ** 9, 10.0 ** 300):
+        rows = [(k, [draw.uniform(-size, size) for _ in range(8)]) for k in range(120)]
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        asked = [i for i, _ in rows if i % 10 == 0]
+        most = (1 << 63) - 1
+        want = [(q, rank, i, s) for q, rank, i, s in plain_top(rows, asked, 5)]
+        got = sorted(map(tuple, topk.top_k(frame, frame.where("vec_id % 10 = 0")).collect()))
+        if max(abs(s) for *_, s in want) <= most:
+            assert got == want
+        else:  # beyond 64 bits
+            assert [s for *_, s in got] == [min(s, most) for *_, s in want]
