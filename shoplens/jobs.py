@@ -46,6 +46,7 @@ BATCH_JOBS: dict[str, Job] = {
     "purchase_paths": shop_reports.purchase_paths,
     "basket_rules": shop_reports.basket_rules,
     "visit_depth_by_source": ad_reports.visit_depth_by_source,
+    "product_recommendations": loads.product_recommendations,
     "ad_reach": loads.ad_reach,
     "unusual_ad_hours": ad_reports.unusual_ad_hours,
     "click_rings": ad_reports.click_rings,
