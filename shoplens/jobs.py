@@ -82,6 +82,7 @@ STREAM_JOBS: dict[str, Job] = {
     "serve_top_ads": streams.serve_top_ads,
     "stream_ad_counts_expiring": streams.stream_ad_counts_expiring,
     "ad_dashboard_expiring_top_ads": streams.ad_dashboard_expiring_top_ads,
+    "advertiser_dashboard": streams.advertiser_dashboard,
     "live_visits": streams.live_visits,
     "searches_after_ads": streams.searches_after_ads,
     "click_fraud_job": streams.click_fraud_job,

@@ -16,6 +16,7 @@ from shoplens.session import run_dir
 from shoplens.sources import tables
 from shoplens.sources.adlog_stream import action_stream, ad_log_stream, table_stream
 from shoplens.streaming.ad_searches import AdSearches
+from shoplens.streaming.advertisers import AdvertiserDashboard
 from shoplens.streaming.dashboard import AdDashboard
 from shoplens.streaming.expiring import ExpiringAdCounts
 from shoplens.streaming.expiring_top import ExpiringTopAds
@@ -142,3 +143,10 @@ def searches_after_ads(spark: SparkSession, folder: str) -> DataFrame:
     job = AdSearches(spark, run_dir(spark, "ad-searches"))
     job.start(_raw(spark, folder), action_stream(spark, tables.table_path(folder, "visit_action"))).awaitTermination()
     return job.searches()
+
+
+def advertiser_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each advertiser's clicks, users reached and leading ad per day, after the whole stream."""
+    job = AdvertiserDashboard(spark, run_dir(spark, "advertisers"), tables.registered_ads(spark, folder))
+    job.start(_raw(spark, folder)).awaitTermination()
+    return job.report()

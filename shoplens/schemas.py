@@ -63,6 +63,12 @@ AD_LOG = _struct(
 
 BLOCKED_USER = _struct(("user_id", StringType()))
 
+AD_DIM = _struct(
+    ("ads_id", LongType()),
+    ("ad_name", StringType()),
+    ("advertiser", StringType()),
+)
+
 SHOP_SCHEMAS = {
     "visit_action": VISIT_ACTION,
     "user_profile": USER_PROFILE,

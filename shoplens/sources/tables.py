@@ -16,6 +16,7 @@ _SCHEMAS = {
     **schemas.SHOP_SCHEMAS,
     "ad_log": schemas.AD_LOG,
     "blocked_user": schemas.BLOCKED_USER,
+    "ad_dim": schemas.AD_DIM,
 }
 
 
@@ -97,3 +98,7 @@ def ad_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def blocked_users(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "blocked_user")
+
+
+def registered_ads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "ad_dim")

@@ -28,7 +28,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
@@ -37,6 +36,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from shoplens.operators import ads, fraud
 from shoplens.session import shuffle_partitions, state_partitions
 from shoplens.sources.serving import ServingStore
+from shoplens.streaming.combine import added_up
 from shoplens.streaming.tables import BatchTable
 
 COUNTER_SCHEMA = StructType([
@@ -146,14 +146,6 @@ class UserClicks(StatefulProcessor):
         return Row(**{f: values.get(f) for f in _CHANGE.fieldNames()} | {"user_id": key[0]})
 
 
-def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for equal clicks of a batch, so that a busy user sends few rows to the task that counts them."""
-    for batch in batches:
-        keys = batch.schema.names
-        counts = pa.Table.from_batches([batch]).group_by(keys).aggregate([([], "count_all")])
-        yield from counts.select([*keys, "count_all"]).rename_columns([*keys, "n"]).to_batches()
-
-
 class ClickFraudStream:
     """Serving store, result tables and checkpoints of one fraud stream under ``root``."""
 
@@ -176,9 +168,8 @@ class ClickFraudStream:
 
     def changes(self, raw: DataFrame) -> DataFrame:
         """The counters and listings that each micro-batch changes."""
-        clicks = fraud.with_arrival_batch(ads.valid_clicks(raw)).select(
-            "user_id", "day", "ads_id", F.coalesce("batch", F.lit(0)).alias("batch"))
-        rows = clicks.mapInArrow(_added_up, "user_id string, day string, ads_id string, batch bigint, n bigint")
+        rows = added_up(fraud.with_arrival_batch(ads.valid_clicks(raw)).select(
+            "user_id", "day", "ads_id", F.coalesce("batch", F.lit(0)).alias("batch")))
         if self.blocked is not None:
             rows = rows.unionByName(self.blocked.select("user_id").where("user_id is not null"), allowMissingColumns=True)
         return rows.groupBy("user_id").transformWithState(UserClicks(self.threshold), _CHANGE, "Update", "None")

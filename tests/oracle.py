@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["visit_action", "user_profile", "product_catalog", "city_dim", "ad_log", "blocked_user"]
+TABLES = ["visit_action", "user_profile", "product_catalog", "city_dim", "ad_log", "blocked_user", "ad_dim"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -9,8 +9,9 @@ from shoplens.operators import ads
 from shoplens.plans import reference_sql, streams
 from shoplens.session import delete_dir, list_dir, shared_dir
 from shoplens.sources.adlog_stream import action_stream, ad_log_stream
-from shoplens.sources.tables import ad_log, visit_actions
+from shoplens.sources.tables import ad_log, registered_ads, visit_actions
 from shoplens.streaming.ad_searches import AdSearches
+from shoplens.streaming.advertisers import AdvertiserDashboard
 from shoplens.streaming.visits import IDLE_MS, LiveVisits
 from tests.oracle import assert_same_rows
 from tests.rows import ad_messages
@@ -21,7 +22,7 @@ def fresh(spark, name):
 
 
 def test_streams_match_their_statements(spark, small_dir, odd_dir):
-    for name in ("live_visits", "searches_after_ads"):
+    for name in ("live_visits", "searches_after_ads", "advertiser_dashboard"):
         for folder in (small_dir, odd_dir):
             assert_same_rows(getattr(streams, name)(spark, folder), folder, reference_sql.statement(name))
 
@@ -78,3 +79,19 @@ def test_searches_match_whichever_log_is_first(spark, small_dir, odd_dir):
             job.start(ad_log_stream(spark, f"{root}/clicks"), action_stream(spark, f"{root}/actions")).awaitTermination()
         assert assert_same_rows(job.searches(), folder, reference_sql.statement("searches_after_ads"))
     assert ads.valid_clicks(clicks).count()
+
+
+def test_advertisers_over_several_batches(spark, small_dir):
+    root = fresh(spark, "advertisers")
+    job = AdvertiserDashboard(spark, f"{root}/job", registered_ads(spark, small_dir))
+    for k, part in enumerate(ad_log(spark, small_dir).randomSplit([0.3, 0.3, 0.4], 3)):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/source")
+        job.start(ad_log_stream(spark, f"{root}/source")).awaitTermination()
+        if k == 1:  # as after a stop before the commit
+            delete_dir(spark, f"{job.checkpoint}/commits/1")
+    assert_same_rows(job.report(), small_dir, reference_sql.statement("advertiser_dashboard"))
+    served = {(r.hash_key, r.field): json.loads(r.value) for r in job.store.current().collect()}
+    for r in job.report().collect():
+        value = served.pop((f"advertisers_per_day:{r.day}", r.advertiser))
+        assert (value["clicks"], value["users"], value["top_ads_id"], value.get("top_ad_name")) == (r.clicks, r.users, r.top_ads_id, r.top_ad_name)
+    assert not served
