@@ -41,7 +41,8 @@ class Audience(StatefulProcessor):
     """The users and clicks of one share."""
 
     def init(self, handle) -> None:
-        self.known = handle.getMapState("known", "user_id string", "seen boolean")
+        # Read and added to in one call each; a call for every user would take longer than reading a share.
+        self.known = handle.getListState("known", "user_id string")
         self.totals = handle.getValueState("totals", "users bigint, ads_id array<string>, clicks array<bigint>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
@@ -51,10 +52,10 @@ class Audience(StatefulProcessor):
         for r in rows:
             clicks[r.ads_id] += r.n
             met.add(r.user_id)
-        for user in met:
-            if not self.known.containsKey((user,)):
-                self.known.updateValue((user,), (True,))
-                users += 1
+        new = met.difference(user for user, in self.known.get())
+        if new:
+            self.known.appendList([(user,) for user in sorted(new)])
+        users += len(new)
         self.totals.update((users, list(clicks), list(clicks.values())))
         yield Row(day=key[0] or None, advertiser=key[1], share=key[2], users=users, clicks=dict(clicks))
 
