@@ -132,3 +132,18 @@ def shuffle_partitions(spark: SparkSession, n: int | None):
 def state_partitions(spark: SparkSession, requested: int | None = None) -> int:
     """State partitions for a new stream: as requested, else one per core of the cluster."""
     return requested or max(1, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Temporarily choose the state store that ``transformWithState`` needs, whatever the session is set to.
+
+    Like :func:`shuffle_partitions`, to wrap ``start()``.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from shoplens.operators import ads
-from shoplens.session import shuffle_partitions, state_partitions
+from shoplens.session import rocksdb_state, shuffle_partitions, state_partitions
 from shoplens.sources.serving import ServingStore
 from shoplens.streaming.combine import added_up
 from shoplens.streaming.tables import BatchTable
@@ -114,7 +114,7 @@ class AdvertiserDashboard:
         """Start the stream; by default read what is available and stop."""
         writer = self.changes(raw).writeStream.outputMode("update").option("checkpointLocation", self.checkpoint).foreachBatch(self.publish)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-        with shuffle_partitions(self.spark, state_partitions(self.spark, partitions)):
+        with shuffle_partitions(self.spark, state_partitions(self.spark, partitions)), rocksdb_state(self.spark):
             return writer.start()
 
     def report(self) -> DataFrame:

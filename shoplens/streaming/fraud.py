@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from shoplens.operators import ads, fraud
-from shoplens.session import shuffle_partitions, state_partitions
+from shoplens.session import rocksdb_state, shuffle_partitions, state_partitions
 from shoplens.sources.serving import ServingStore
 from shoplens.streaming.combine import added_up
 from shoplens.streaming.tables import BatchTable
@@ -208,7 +208,7 @@ class ClickFraudStream:
         if query_name:
             writer = writer.queryName(query_name)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-        with shuffle_partitions(self.spark, state_partitions(self.spark, partitions)):
+        with shuffle_partitions(self.spark, state_partitions(self.spark, partitions)), rocksdb_state(self.spark):
             return writer.start()
 
     def final_counters(self) -> DataFrame:

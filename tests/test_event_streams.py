@@ -95,3 +95,17 @@ def test_advertisers_over_several_batches(spark, small_dir):
         value = served.pop((f"advertisers_per_day:{r.day}", r.advertiser))
         assert (value["clicks"], value["users"], value["top_ads_id"], value.get("top_ad_name")) == (r.clicks, r.users, r.top_ads_id, r.top_ad_name)
     assert not served
+
+
+def test_keyed_state_whatever_the_session_is_set_to(spark):
+    key, other = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, other)
+    try:
+        root = fresh(spark, "provider")
+        ad_messages(spark, ["1790000000000 North Varn u 1"]).write.parquet(f"{root}/source")
+        job = LiveVisits(spark, f"{root}/job")
+        job.start(ad_log_stream(spark, f"{root}/source")).awaitTermination()
+        assert job.all_visits().count() == 1 and spark.conf.get(key) == other
+    finally:
+        spark.conf.set(key, usual)

@@ -1,7 +1,7 @@
 """Whole reports over a few rows, with results worked out by hand; all rows are made up for the tests."""
 
 from shoplens import schemas
-from shoplens.operators import ads, categories, cohort, regions, sessions
+from shoplens.operators import ads, baskets, categories, cohort, regions, sessions
 from shoplens.plans.shop_reports import category_session_reports
 from tests.rows import action, actions, ad_messages, cities, users
 
@@ -58,3 +58,16 @@ def test_sessions_across_midnight_and_a_change_of_clocks(spark):
         action(action_time=None, page_id=2, order_category_ids="1", pay_category_ids="1"), action(session_id="t", action_time=None, pay_category_ids="1,2")])
     got = {r.session_id: tuple(r)[4:] for r in sessions.session_summary(rows).collect()}
     assert got == {"s1": (10820, 3, 2, 1, 1, 1, 0), "t": (None, 1, 1, 0, 0, 0, 1)}
+
+
+def test_basket_rules(spark):
+    orders = ["1,2,3", "3,2,,1,1", "1,2", "2,3", "4", "", "10,9,2"]
+    rows = [action(session_id=f"s{k}", order_product_ids=ids) for k, ids in enumerate(orders)]
+    log = actions(spark, [*rows, rows[0], action(session_id="x")])  # a copy of an order, and no order
+    got = {(r.product_a, r.product_b, r.product_c): (r.orders, round(r.confidence, 6), round(r.lift, 6)) for r in baskets.basket_rules(log).collect()}
+    # Seven orders; 1 and 2 are together in three, 1 and 3 in two, 2 and 3 in three.
+    assert got == {
+        ("1", "2", "3"): (2, round(2 / 3, 6), round(2 / 3 / (3 / 7), 6)),
+        ("1", "3", "2"): (2, 1.0, round(1 / (5 / 7), 6)),
+        ("2", "3", "1"): (2, round(2 / 3, 6), round(2 / 3 / (3 / 7), 6)),
+    }
