@@ -1,24 +1,26 @@
-"""Score texts with a bigram language model learnt from the corpus itself.
+"""Score texts with a backoff model of words, word pairs and word triples, learnt from the corpus itself.
 
-The model is a weighted automaton.  Its states are contexts: the word read last, or the
-beginning of a text.  A word seen in a state has an arc of its own; any other word takes the
-state's failure arc to the root, which has an arc for every word.  Reading a text from left to
-right adds up the log-probabilities of the arcs taken.
+The model is a weighted automaton.  Its states are contexts: the last two words read, the last one,
+the beginning of a text, or none (the root).  A word that followed a context in training has an arc
+of its own there.  For any other word the state's failure arc leads to the next shorter context, and
+in the end to the root, which has an arc for every word.  One pass over a text from left to right
+carries the state along and adds up the log-probabilities of the arcs taken.
 
-With ``c`` for counts in training texts, ``N`` training tokens, ``V`` different ones,
-``r = ROOT_SHARE`` and ``m = PRIOR``:
+With ``c`` for counts in training texts, ``N`` training tokens and ``V`` different ones:
 
 * root arc of w: ``(c(w) + 0.1) / (N + 0.1 (V + 1))``, also for a word never seen
-* failure arc of u: ``r + (1 - r) m / (c(u) + m)``
-* own arc of w in state u: ``(1 - r) c(u w) / (c(u) + m) + failure(u) root(w)``
+* failure arc of h: ``e(c(h))``, how likely something new follows a context seen that often
+* own arc of w in h: ``(1 - e(c(h))) c(h w) / c(h) + e(c(h)) p(w | shorter context)``
 
-so the arcs of each state add up to one.
+so the arcs of each state add up to one.  ``e`` is learnt by leaving each training token out in turn: of those
+whose context is then still there ``m`` times, it is the share whose word is not seen after it any more.
+Counts of ``m`` are taken together between powers of two, for pairs and triples apart.
 
 A model of a large corpus fits no single machine.  The texts are cut into blocks of about a
-million tokens; each block lists its distinct words and word pairs by 64-bit hash, with
+million tokens; each block lists its distinct words, pairs and triples by 64-bit hash, with
 their counts; counts are added up for each range of hashes and come back to the blocks
-that asked, and each block builds the part of the automaton that its own texts can reach.  A word or
-pair is one entry per block however often it occurs, so frequent ones overload no task.
+that asked, and each block builds the part of the automaton that its own texts can reach.  A word,
+pair or triple is one entry per block however often it occurs, so frequent ones overload no task.
 
 Tokens are words between white space, A-Z lower-cased, then one end token per text.  Null and blank
 texts have only the end token.  Texts whose ``training`` flag is null are not learnt from.
@@ -29,6 +31,7 @@ from __future__ import annotations
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,19 +44,43 @@ from shoplens.llm.arrow_text import LOWER, slices, texts
 from shoplens.llm.scratch import scratch_tables
 
 BLOCK_TOKENS = 1 << 20
-#: Distinct words or pairs that one task adds up, about.
+#: Distinct words, pairs or triples that one task adds up, about.
 RANGE_KEYS = 1 << 20
-#: Part of each state that always falls to the root, and the count at which half of the rest does.
-ROOT_SHARE = 0.8
-PRIOR = 1.0
+#: Tokens of the texts that an automaton is built for, about; it holds at least one text.
+READ_TOKENS = 1 << 18
 
 _END = b""  # no word is empty
 _START = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 4 << 20
-_WORDS, _PAIRS = 0, 1
+_ORDERS = (1, 2, 3)
+#: Powers of two that tell apart how often a context was seen.
+_CLASSES = 64
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on, as most of them compress well that way."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _joined(left: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of a context followed by a word."""
+    return (left * np.uint64(0xC2B2AE3D27D4EB4F) ^ (word >> np.uint64(29))) * np.uint64(0x165667B19E3779F9) + word
+
+
+def _before(values: np.ndarray, begins: np.ndarray, first) -> np.ndarray:
+    """For each token the value of the one before it; ``first`` where a text begins."""
+    out = np.empty_like(values)
+    out[1:] = values[:-1]
+    out[begins] = first
+    return out
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], most_tokens: int) -> Iterator[pa.RecordBatch]:
     """Blocks of (doc_id, training, text) rows: token numbers, and the hash of each numbered word."""
     made = itertools.count()
     parts: list[pa.RecordBatch] = []
@@ -67,7 +94,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pa.array([[len(t) for t in tokens]], pa.list_(pa.int64()))
         name = f"{TaskContext.get().partitionId()}-{next(made)}"
         return pa.RecordBatch.from_arrays(
-            [pa.array([name]), *lists, sizes, pa.array([np.concatenate(tokens).tobytes()]), pa.array([hashes.tobytes()])],
+            [pa.array([name]), *lists, sizes, pa.array([_packed(np.concatenate(tokens))]), pa.array([_packed(hashes)])],
             names=["block", "doc_ids", "training", "sizes", "tokens", "words"])
 
     held = 0
@@ -80,7 +107,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
             held += len(words)
         parts.append(batch)
-        if held >= BLOCK_TOKENS:
+        if held >= most_tokens:
             yield block()
             parts, numbers, tokens, held = [], {}, [], 0
     if parts:
@@ -88,28 +115,33 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Block:
-    """One block's tokens as keys: the hash of each word, and of each word with the one before it."""
+    """One block's tokens, and the hashes of the words, pairs and triples that end with each."""
 
     def __init__(self, row: dict):
         self.sizes = np.array(row["sizes"], np.int64)
-        self.tokens = np.frombuffer(row["tokens"], np.int32)
-        self.words = np.frombuffer(row["words"], np.uint64)
+        self.tokens = _unpacked(row["tokens"], np.int32)
+        self.words = _unpacked(row["words"], np.uint64)
         self.begins = np.cumsum(self.sizes) - self.sizes
         self.training = np.repeat(np.array([bool(t) for t in row["training"]], bool), self.sizes)
-        hashes = self.words[self.tokens]
-        before = np.empty_like(hashes)
-        before[1:] = hashes[:-1]
-        before[self.begins] = _START
-        self.pairs = (before * np.uint64(0xC2B2AE3D27D4EB4F) ^ (hashes >> np.uint64(29))) * np.uint64(0x165667B19E3779F9) + hashes
-
-    def keys(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted distinct keys, and for each token the place of its key among them."""
-        if kind == _PAIRS:
-            return np.unique(self.pairs, return_inverse=True)
+
+    def keys(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """By length: sorted distinct keys, and for each token the place of its key among them.
+
+        A text's first token ends no triple; its place is -1.
+        """
         order = np.argsort(self.words)
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        return self.words[order], place[self.tokens]
+        yield 1, self.words[order], place[self.tokens]
+        hashes = self.words[self.tokens]
+        pairs = _joined(_before(hashes, self.begins, _START), hashes)
+        yield 2, *np.unique(pairs, return_inverse=True)
+        later = np.ones(len(hashes), bool)
+        later[self.begins] = False
+        triples, found = np.unique(_joined(_before(pairs, self.begins, 0), hashes)[later], return_inverse=True)
+        place = np.full(len(hashes), -1)
+        place[later] = found
+        yield 3, triples, place
 
 
 def _requests(bits: int):
@@ -119,84 +151,159 @@ def _requests(bits: int):
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                for kind in (_WORDS, _PAIRS):
-                    keys, place = block.keys(kind)
-                    counts = np.bincount(place[block.training], minlength=len(keys)).astype(np.uint32)
+                for order, keys, place in block.keys():
+                    counts = np.bincount(place[block.training & (place >= 0)], minlength=len(keys)).astype(np.uint32)
                     parts = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
                     used, first = np.unique(parts, return_index=True)
-                    ends = [*first[1:], len(keys)]
+                    cuts = list(itertools.pairwise([*first, len(keys)]))
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(used), kind, np.int32)), pa.array(used), pa.array([row["block"]] * len(used)),
-                        pa.array([keys[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()),
-                        pa.array([counts[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()),
-                    ], names=["kind", "part", "block", "keys", "counts"])
+                        pa.array(np.full(len(used), order, np.int32)), pa.array(used), pa.array([row["block"]] * len(used), pa.string()),
+                        pa.array([_packed(keys[a:b]) for a, b in cuts], pa.binary()),
+                        pa.array([_packed(counts[a:b]) for a, b in cuts], pa.binary()),
+                    ], names=["length", "part", "block", "keys", "counts"])
 
     return run
 
 
 def _add_up(group: pa.Table) -> pa.Table:
     """Corpus-wide counts of one range of keys, in the order that each block asked for them."""
-    asked = [np.frombuffer(k, np.uint64) for k in group.column("keys").to_pylist()]
-    own = np.concatenate([np.frombuffer(k, np.uint32) for k in group.column("counts").to_pylist()])
+    asked = [_unpacked(k, np.uint64) for k in group.column("keys").to_pylist()]
+    own = np.concatenate([_unpacked(k, np.uint32) for k in group.column("counts").to_pylist()])
     keys, place = np.unique(np.concatenate(asked), return_inverse=True)
     total = np.bincount(place, own, len(keys)).astype(np.int64)
     ends = np.cumsum([len(k) for k in asked])
-    answers = [total[place[end - len(k):end]].tobytes() for k, end in zip(asked, ends, strict=True)]
+    answers = [_packed(total[place[end - len(k):end]]) for k, end in zip(asked, ends, strict=True)]
     once = np.zeros(len(asked), np.int64)
     seen, tokens = once.copy(), once.copy()
     seen[0], tokens[0] = np.count_nonzero(total), total.sum()
     return pa.table({
-        "block": group.column("block"), "kind": group.column("kind"), "part": group.column("part"),
+        "block": group.column("block"), "length": group.column("length"), "part": group.column("part"),
         "totals": pa.array(answers, pa.binary()), "seen": seen, "tokens": tokens,
     })
 
 
-class Automaton:
-    """The states and arcs that one block's texts can reach."""
+def _contexts(block: Block, counts: list[np.ndarray], n_texts: int) -> list[np.ndarray]:
+    """How often the contexts of one and of two words before each token were seen in training."""
+    return [_before(counts[0], block.begins, n_texts), _before(counts[1], block.begins, 0)]
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, n: int, v: int, n_texts: int):
-        """``words``, ``pairs``: training counts for each token, alone and after the one before it."""
-        self.root = (words + 0.1) / (n + 0.1 * (v + 1))
-        self.words, self.pairs, self.n_texts = words, pairs, n_texts
 
-    def read(self, begins: np.ndarray, root_share: float, prior: float) -> np.ndarray:
-        """Go through all texts from left to right; the log10 probability of each."""
-        state = np.empty(len(self.words), np.float64)  # how often the state before each token was left in training
-        state[1:] = self.words[:-1]
-        state[begins] = self.n_texts
-        failure = (root_share + (1 - root_share) * prior / (state + prior)) * self.root
-        own_arc = (1 - root_share) * self.pairs / (state + prior) + failure
-        return np.add.reduceat(np.log10(np.where(self.pairs > 0, own_arc, failure)), begins)
+def _counted(n_texts: int):
+    """Join a block with the answers to it: training counts of what ends with each token, and what is new after contexts."""
 
-
-def _score(n: int, v: int, n_texts: int, root_share: float, prior: float):
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         found: dict[int, list[tuple[int, bytes]]] = defaultdict(list)
-        for kind, part, totals in zip(*(answers.column(c).to_pylist() for c in ("kind", "part", "totals")), strict=True):
-            found[kind].append((part, totals))
-        (row,) = blocks.to_pylist()
-        block = Block(row)
-        words, pairs = (
-            np.frombuffer(b"".join(t for _, t in sorted(found[kind])), np.int64)[block.keys(kind)[1]] for kind in (_WORDS, _PAIRS)
-        )
-        automaton = Automaton(words, pairs, n, v, n_texts)
+        for order, part, totals in zip(*(answers.column(c).to_pylist() for c in ("length", "part", "totals")), strict=True):
+            found[order].append((part, totals))
+        block = Block(blocks.to_pylist()[0])
+        counts = []
+        for order, _, place in block.keys():
+            totals = [_unpacked(t, np.int64) for _, t in sorted(found[order])]
+            counts.append(np.where(place >= 0, np.concatenate([*totals, [0]])[place], 0))
+        tallies = []
+        for left, count in zip(_contexts(block, counts, n_texts), counts[1:], strict=True):
+            others = np.frexp(np.where(block.training, left - 1, 0).clip(0).astype(np.float64))[1]
+            tallies += [np.bincount(others[(others > 0) & (count == 1)], minlength=_CLASSES), np.bincount(others[others > 0], minlength=_CLASSES)]
         return pa.table({
-            "doc_id": blocks.column("doc_ids").combine_chunks().flatten(),
-            "training": pa.array(row["training"], pa.bool_()),
-            "n_tokens": block.sizes,
-            "n_known": np.add.reduceat((words > 0).astype(np.int64), block.begins),
-            "train_tokens": np.full(len(block.sizes), n),
-            "base_score": np.add.reduceat(np.log10(automaton.root), block.begins),
-            "score": automaton.read(block.begins, root_share, prior),
+            **{c: blocks.column(c) for c in ("doc_ids", "training", "sizes", "tokens", "words")},
+            "counts": pa.array([[_packed(c) for c in counts]], pa.list_(pa.binary())),
+            "tallies": pa.array([np.concatenate(tallies).tolist()], pa.list_(pa.int64())),
         })
 
     return run
 
 
-def score_texts(
-    docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
-    root_share: float = ROOT_SHARE, prior: float = PRIOR,
-) -> DataFrame:
+class Automaton:
+    """The states and arcs that some texts can reach.
+
+    An arc is found by its state and word; it has a weight and leads to a state.  A state's failure
+    arc has a weight and leads to a shorter context.  Weights are log10 probabilities.
+    """
+
+    def __init__(self, n_words: int):
+        self.n_words = n_words
+        self.arcs: dict[int, tuple[float, int]] = {}
+        self.failures: dict[int, tuple[float, int]] = {}
+
+    def add_arcs(self, states: np.ndarray, words: np.ndarray, chances: np.ndarray, targets: np.ndarray) -> None:
+        keys, first = np.unique(states * self.n_words + words, return_index=True)
+        self.arcs.update(zip(keys.tolist(), zip(np.log10(chances[first]).tolist(), targets[first].tolist(), strict=True), strict=True))
+
+    def add_failures(self, states: np.ndarray, chances: np.ndarray, targets: np.ndarray) -> None:
+        states, first = np.unique(states, return_index=True)
+        self.failures.update(zip(states.tolist(), zip(np.log10(chances[first]).tolist(), targets[first].tolist(), strict=True), strict=True))
+
+    def read(self, words: list[int], state: int) -> float:
+        """Go through a text from left to right; its log10 probability."""
+        arcs, failures, n_words = self.arcs, self.failures, self.n_words
+        total = 0.0
+        for word in words:
+            while (arc := arcs.get(state * n_words + word)) is None:
+                weight, state = failures[state]
+                total += weight
+            weight, state = arc
+            total += weight
+        return total
+
+
+_ROOT, _BEGINNING, _FIRST_WORD = 0, 1, 2
+
+
+def _read_block(block: Block, counts: list[np.ndarray], root: np.ndarray, news: np.ndarray, n_texts: int, most_tokens: int) -> list[float]:
+    """Log10 probability of each text; ``root`` has the root arc's chance of each token, ``news`` is ``e`` by length and class."""
+    n_words = len(block.words)
+    places = [place for _, _, place in itertools.islice(block.keys(), 2)]
+    # The states after each token, and those before it.
+    after = [block.tokens.astype(np.int64) + _FIRST_WORD, places[1] + n_words + _FIRST_WORD]
+    before = [_before(after[0], block.begins, _BEGINNING), _before(after[1], block.begins, _BEGINNING)]
+    chances, fails = [root], []
+    for left, count, new in zip(_contexts(block, counts, n_texts), counts[1:], news, strict=True):
+        fail = np.where(left > 0, new[np.frexp(left.astype(np.float64))[1]], 1.0)
+        chances.append((1 - fail) * count / np.maximum(left, 1) + fail * chances[-1])
+        fails.append(fail)
+    scores: list[float] = []
+    ends = np.cumsum(block.sizes)
+    while len(scores) < len(ends):
+        begin = block.begins[len(scores)]
+        last = max(len(scores) + 1, int(np.searchsorted(ends, begin + most_tokens, "right")))
+        part = slice(begin, ends[last - 1])
+        words, known, pair, triple = block.tokens[part].astype(np.int64), *(c[part] > 0 for c in counts)
+        one, two = (a[part] for a in after)
+        left_one, left_two = (b[part] for b in before)
+        automaton = Automaton(n_words)
+        automaton.add_arcs(np.full(len(words), _ROOT), words, chances[0][part], np.where(known, one, _ROOT))
+        automaton.add_arcs(left_one[pair], words[pair], chances[1][part][pair], two[pair])
+        automaton.add_arcs(left_two[triple], words[triple], chances[2][part][triple], two[triple])
+        automaton.add_failures(left_one, fails[0][part], np.full(len(words), _ROOT))
+        inner = left_two != _BEGINNING
+        automaton.add_failures(left_two[inner], fails[1][part][inner], left_one[inner])
+        scores += [
+            automaton.read(block.tokens[a:b].tolist(), _BEGINNING)
+            for a, b in zip(block.begins[len(scores):last], ends[len(scores):last], strict=True)
+        ]
+    return scores
+
+
+def _score(n: int, v: int, n_texts: int, news: np.ndarray, most_tokens: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, row in enumerate(batch.to_pylist()):
+                block = Block(row)
+                counts = [_unpacked(c, np.int64) for c in row["counts"]]
+                root = (counts[0] + 0.1) / (n + 0.1 * (v + 1))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_ids").slice(k, 1).flatten(),
+                    "training": pa.array(row["training"], pa.bool_()),
+                    "n_tokens": block.sizes,
+                    "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), block.begins),
+                    "train_tokens": np.full(len(block.sizes), n),
+                    "base_score": np.add.reduceat(np.log10(root), block.begins),
+                    "score": pa.array(_read_block(block, counts, root, news, n_texts, most_tokens), pa.float64()),
+                })
+
+    return run
+
+
+def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Learn from the documents that ``training`` marks, and score all.
 
     Per document: tokens, those known from training, all training tokens, and the log10
@@ -204,18 +311,25 @@ def score_texts(
     """
     narrow = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     kind = dict(narrow.dtypes)["doc_id"]
+    held = f"doc_ids array<{kind}>, training array<boolean>, sizes array<bigint>, tokens binary, words binary"
     with scratch_tables(docs.sparkSession, "language-model") as keep:
-        blocks = keep(narrow.mapInArrow(
-            _blocks, f"block string, doc_ids array<{kind}>, training array<boolean>, sizes array<bigint>, tokens binary, words binary"))
+        blocks = keep(narrow.mapInArrow(partial(_blocks, most_tokens=BLOCK_TOKENS), f"block string, {held}"))
         n_texts, n_tokens = blocks.agg(
             F.sum(F.size(F.filter("training", lambda t: t))), F.sum(F.length("tokens") / 4)).first()
         bits = max(0, int(n_tokens or 0) // RANGE_KEYS).bit_length()
         answers = keep(
-            blocks.mapInArrow(_requests(bits), "kind int, part bigint, block string, keys binary, counts binary")
-            .groupBy("kind", "part").applyInArrow(
-                _add_up, "block string, kind int, part bigint, totals binary, seen bigint, tokens bigint"))
-        v, n = answers.where(F.col("kind") == _WORDS).agg(F.sum("seen"), F.sum("tokens")).first()
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-            _score(n or 0, v or 0, n_texts or 0, root_share, prior),
+            blocks.mapInArrow(_requests(bits), "length int, part bigint, block string, keys binary, counts binary")
+            .groupBy("length", "part").applyInArrow(
+                _add_up, "block string, length int, part bigint, totals binary, seen bigint, tokens bigint"))
+        v, n = answers.where("length = 1").agg(F.sum("seen"), F.sum("tokens")).first()
+        counted = keep(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+            _counted(n_texts or 0), f"{held}, counts array<binary>, tallies array<bigint>"))
+        # Two numbers for each length and class: tokens that are new after their context, and all.
+        tallies = np.zeros(4 * _CLASSES)
+        for at, total in counted.select(F.posexplode("tallies").alias("at", "tally")).groupBy("at").agg(F.sum("tally")).collect():
+            tallies[at] = total
+        new, seen = tallies.reshape(2, 2, _CLASSES).swapaxes(0, 1)
+        return counted.mapInArrow(
+            _score(n or 0, v or 0, n_texts or 0, (new + 0.5) / (seen + 1), READ_TOKENS),
             f"doc_id {kind}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
         ).checkpoint()
