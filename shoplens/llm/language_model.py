@@ -46,8 +46,8 @@ from shoplens.llm.scratch import scratch_tables
 BLOCK_TOKENS = 1 << 20
 #: Distinct words, pairs or triples that one task adds up, about.
 RANGE_KEYS = 1 << 20
-#: Tokens of the texts that an automaton is built for, about; it holds at least one text.
-READ_TOKENS = 1 << 18
+#: Tokens that one automaton is built for.
+READ_TOKENS = 1 << 16
 
 _END = b""  # no word is empty
 _START = np.uint64(0x9E3779B97F4A7C15)
@@ -62,7 +62,7 @@ def _packed(numbers: np.ndarray) -> bytes:
     return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
 
 
-def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+def _unpacked(packed: bytes, kind: type | str) -> np.ndarray:
     planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
@@ -184,7 +184,7 @@ def _add_up(group: pa.Table) -> pa.Table:
 
 def _contexts(block: Block, counts: list[np.ndarray], n_texts: int) -> list[np.ndarray]:
     """How often the contexts of one and of two words before each token were seen in training."""
-    return [_before(counts[0], block.begins, n_texts), _before(counts[1], block.begins, 0)]
+    return [_before(counts[0].astype(np.int64), block.begins, n_texts), _before(counts[1], block.begins, 0)]
 
 
 def _counted(n_texts: int):
@@ -205,7 +205,7 @@ def _counted(n_texts: int):
             tallies += [np.bincount(others[(others > 0) & (count == 1)], minlength=_CLASSES), np.bincount(others[others > 0], minlength=_CLASSES)]
         return pa.table({
             **{c: blocks.column(c) for c in ("doc_ids", "training", "sizes", "tokens", "words")},
-            "counts": pa.array([[_packed(c) for c in counts]], pa.list_(pa.binary())),
+            "counts": pa.array([[_packed(c.astype(np.min_scalar_type(c.max()))) for c in counts]], pa.list_(pa.binary())),
             "tallies": pa.array([np.concatenate(tallies).tolist()], pa.list_(pa.int64())),
         })
 
@@ -232,73 +232,79 @@ class Automaton:
         states, first = np.unique(states, return_index=True)
         self.failures.update(zip(states.tolist(), zip(np.log10(chances[first]).tolist(), targets[first].tolist(), strict=True), strict=True))
 
-    def read(self, words: list[int], state: int) -> float:
-        """Go through a text from left to right; its log10 probability."""
+    def read(self, words: list[int], end: int, state: int, total: float) -> tuple[list[float], int, float]:
+        """Go on from a state and what was added up so far: the sum at each text's end, and where the reading stopped."""
         arcs, failures, n_words = self.arcs, self.failures, self.n_words
-        total = 0.0
+        sums = []
         for word in words:
             while (arc := arcs.get(state * n_words + word)) is None:
                 weight, state = failures[state]
                 total += weight
             weight, state = arc
             total += weight
-        return total
+            if word == end:
+                sums.append(total)
+                total = 0.0
+        return sums, state, total
 
 
 _ROOT, _BEGINNING, _FIRST_WORD = 0, 1, 2
 
 
-def _read_block(block: Block, counts: list[np.ndarray], root: np.ndarray, news: np.ndarray, n_texts: int, most_tokens: int) -> list[float]:
-    """Log10 probability of each text; ``root`` has the root arc's chance of each token, ``news`` is ``e`` by length and class."""
-    n_words = len(block.words)
-    places = [place for _, _, place in itertools.islice(block.keys(), 2)]
-    # The states after each token, and those before it.
-    after = [block.tokens.astype(np.int64) + _FIRST_WORD, places[1] + n_words + _FIRST_WORD]
-    before = [_before(after[0], block.begins, _BEGINNING), _before(after[1], block.begins, _BEGINNING)]
-    chances, fails = [root], []
-    for left, count, new in zip(_contexts(block, counts, n_texts), counts[1:], news, strict=True):
-        fail = np.where(left > 0, new[np.frexp(left.astype(np.float64))[1]], 1.0)
-        chances.append((1 - fail) * count / np.maximum(left, 1) + fail * chances[-1])
-        fails.append(fail)
-    scores: list[float] = []
-    ends = np.cumsum(block.sizes)
-    while len(scores) < len(ends):
-        begin = block.begins[len(scores)]
-        last = max(len(scores) + 1, int(np.searchsorted(ends, begin + most_tokens, "right")))
-        part = slice(begin, ends[last - 1])
-        words, known, pair, triple = block.tokens[part].astype(np.int64), *(c[part] > 0 for c in counts)
-        one, two = (a[part] for a in after)
-        left_one, left_two = (b[part] for b in before)
+def _read_block(block: Block, counts: list[np.ndarray], n: int, v: int, n_texts: int, news: np.ndarray, most_tokens: int) -> Iterator[float]:
+    """Log10 probability of each text; ``news`` is ``e`` by length and class.
+
+    The block is read in parts, each with the automaton of its tokens; the state is carried from part to
+    part, so a text may be of any length.  A text's end leads to the beginning of the next.
+    """
+    n_words, end = len(block.words), int(block.tokens[-1])
+    pair_places = next(place for order, _, place in block.keys() if order == 2)
+    left_pairs = _before(pair_places, block.begins, -1)
+    left_words = _before(block.tokens, block.begins, -1)
+    contexts = _contexts(block, counts, n_texts)
+    state, total = _BEGINNING, 0.0
+    for at in range(0, len(block.tokens), most_tokens):
+        part = slice(at, at + most_tokens)
+        words, left_word, left_pair = (x[part].astype(np.int64) for x in (block.tokens, left_words, left_pairs))
+        one, two, three = (c[part].astype(np.int64) for c in counts)
+        left_one = np.where(left_word < 0, _BEGINNING, left_word + _FIRST_WORD)
+        left_two = np.where(left_pair < 0, -1, left_pair + _FIRST_WORD + n_words)  # none before a text's first token
+        after_one = np.where(words == end, _BEGINNING, np.where(one > 0, words + _FIRST_WORD, _ROOT))
+        after_two = np.where(words == end, _BEGINNING, pair_places[part] + _FIRST_WORD + n_words)
         automaton = Automaton(n_words)
-        automaton.add_arcs(np.full(len(words), _ROOT), words, chances[0][part], np.where(known, one, _ROOT))
-        automaton.add_arcs(left_one[pair], words[pair], chances[1][part][pair], two[pair])
-        automaton.add_arcs(left_two[triple], words[triple], chances[2][part][triple], two[triple])
-        automaton.add_failures(left_one, fails[0][part], np.full(len(words), _ROOT))
-        inner = left_two != _BEGINNING
-        automaton.add_failures(left_two[inner], fails[1][part][inner], left_one[inner])
-        scores += [
-            automaton.read(block.tokens[a:b].tolist(), _BEGINNING)
-            for a, b in zip(block.begins[len(scores):last], ends[len(scores):last], strict=True)
-        ]
-    return scores
+        chance = _root_arcs(one, n, v)
+        automaton.add_arcs(np.full(len(words), _ROOT), words, chance, after_one)
+        steps = ((contexts[0], two, left_one, np.full(len(words), _ROOT)), (contexts[1], three, left_two, left_one))
+        for (context, count, before, shorter), new in zip(steps, news, strict=True):
+            left = context[part].astype(np.int64)
+            fail = np.where(left > 0, new[np.frexp(left.astype(np.float64))[1]], 1.0)
+            chance = (1 - fail) * count / np.maximum(left, 1) + fail * chance
+            own, known = count > 0, before >= 0
+            automaton.add_arcs(before[own], words[own], chance[own], after_two[own])
+            automaton.add_failures(before[known], fail[known], shorter[known])
+        sums, state, total = automaton.read(words.tolist(), end, state, total)
+        yield from sums
+
+
+def _root_arcs(counts: np.ndarray, n: int, v: int) -> np.ndarray:
+    return (counts + 0.1) / (n + 0.1 * (v + 1))
 
 
 def _score(n: int, v: int, n_texts: int, news: np.ndarray, most_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, row in enumerate(batch.to_pylist()):
-                block = Block(row)
-                counts = [_unpacked(c, np.int64) for c in row["counts"]]
-                root = (counts[0] + 0.1) / (n + 0.1 * (v + 1))
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_ids").slice(k, 1).flatten(),
-                    "training": pa.array(row["training"], pa.bool_()),
-                    "n_tokens": block.sizes,
-                    "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), block.begins),
-                    "train_tokens": np.full(len(block.sizes), n),
-                    "base_score": np.add.reduceat(np.log10(root), block.begins),
-                    "score": pa.array(_read_block(block, counts, root, news, n_texts, most_tokens), pa.float64()),
-                })
+        for one in (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows)):
+            (row,) = one.to_pylist()
+            block = Block(row)
+            counts = [_unpacked(c, f"u{len(c) // len(block.tokens)}") for c in row["counts"]]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": one.column("doc_ids").flatten(),
+                "training": pa.array(row["training"], pa.bool_()),
+                "n_tokens": block.sizes,
+                "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), block.begins),
+                "train_tokens": np.full(len(block.sizes), n),
+                "base_score": np.add.reduceat(np.log10(_root_arcs(counts[0], n, v)), block.begins),
+                "score": np.fromiter(_read_block(block, counts, n, v, n_texts, news, most_tokens), np.float64, len(block.sizes)),
+            })
 
     return run
 
