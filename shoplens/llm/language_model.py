@@ -16,8 +16,8 @@ so the arcs of each state add up to one.  ``e`` is learnt by leaving each traini
 whose context is then still there ``m`` times, it is the share whose word is not seen after it any more.
 Counts of ``m`` are taken together between powers of two, for pairs and triples apart.
 
-A model of a large corpus fits no single machine.  The texts are cut into blocks of about a
-million tokens; each block lists its distinct words, pairs and triples by 64-bit hash, with
+A model of a large corpus fits no single machine.  The texts are cut into blocks of about
+half a million tokens; each block lists its distinct words, pairs and triples by 64-bit hash, with
 their counts; counts are added up for each range of hashes and come back to the blocks
 that asked, and each block builds the part of the automaton that its own texts can reach.  A word,
 pair or triple is one entry per block however often it occurs, so frequent ones overload no task.
@@ -31,7 +31,7 @@ from __future__ import annotations
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,16 +43,15 @@ from pyspark.sql import functions as F
 from shoplens.llm.arrow_text import LOWER, slices, texts
 from shoplens.llm.scratch import scratch_tables
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 #: Distinct words, pairs or triples that one task adds up, about.
-RANGE_KEYS = 1 << 20
+RANGE_KEYS = 1 << 21
 #: Tokens that one automaton is built for.
 READ_TOKENS = 1 << 16
 
 _END = b""  # no word is empty
 _START = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 4 << 20
-_ORDERS = (1, 2, 3)
 #: Powers of two that tell apart how often a context was seen.
 _CLASSES = 64
 
@@ -144,14 +143,16 @@ class Block:
         yield 3, triples, place
 
 
-def _requests(bits: int):
-    """Each block's keys and training counts, cut into ``2 ** bits`` ranges of hashes."""
+def _requests(length: int, bits: int):
+    """Each block's keys of one length and their training counts, cut into ``2 ** bits`` ranges of hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
                 for order, keys, place in block.keys():
+                    if order != length:
+                        continue
                     counts = np.bincount(place[block.training & (place >= 0)], minlength=len(keys)).astype(np.uint32)
                     parts = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
                     used, first = np.unique(parts, return_index=True)
@@ -212,36 +213,36 @@ def _counted(n_texts: int):
     return run
 
 
+class Arcs:
+    """Arcs by key, each with its weight, a log10 probability, and the state that it leads to."""
+
+    def __init__(self, keys: list[np.ndarray], chances: list[np.ndarray], targets: list[np.ndarray]):
+        self.places = dict(zip(np.concatenate(keys).tolist(), itertools.count(), strict=False))
+        self.weights = np.log10(np.concatenate(chances)).tolist()
+        self.targets = np.concatenate(targets).tolist()
+
+
 class Automaton:
     """The states and arcs that some texts can reach.
 
-    An arc is found by its state and word; it has a weight and leads to a state.  A state's failure
-    arc has a weight and leads to a shorter context.  Weights are log10 probabilities.
+    An arc of a word has the key ``state * n_words + word``, a failure arc that of its state.
     """
 
-    def __init__(self, n_words: int):
-        self.n_words = n_words
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.failures: dict[int, tuple[float, int]] = {}
-
-    def add_arcs(self, states: np.ndarray, words: np.ndarray, chances: np.ndarray, targets: np.ndarray) -> None:
-        keys, first = np.unique(states * self.n_words + words, return_index=True)
-        self.arcs.update(zip(keys.tolist(), zip(np.log10(chances[first]).tolist(), targets[first].tolist(), strict=True), strict=True))
-
-    def add_failures(self, states: np.ndarray, chances: np.ndarray, targets: np.ndarray) -> None:
-        states, first = np.unique(states, return_index=True)
-        self.failures.update(zip(states.tolist(), zip(np.log10(chances[first]).tolist(), targets[first].tolist(), strict=True), strict=True))
+    def __init__(self, n_words: int, arcs: Arcs, failures: Arcs):
+        self.n_words, self.arcs, self.failures = n_words, arcs, failures
 
     def read(self, words: list[int], end: int, state: int, total: float) -> tuple[list[float], int, float]:
         """Go on from a state and what was added up so far: the sum at each text's end, and where the reading stopped."""
-        arcs, failures, n_words = self.arcs, self.failures, self.n_words
+        n_words, find, weights, targets = self.n_words, self.arcs.places.get, self.arcs.weights, self.arcs.targets
+        failures, fail_weights, fail_targets = self.failures.places, self.failures.weights, self.failures.targets
         sums = []
         for word in words:
-            while (arc := arcs.get(state * n_words + word)) is None:
-                weight, state = failures[state]
-                total += weight
-            weight, state = arc
-            total += weight
+            while (arc := find(state * n_words + word)) is None:
+                failure = failures[state]
+                total += fail_weights[failure]
+                state = fail_targets[failure]
+            total += weights[arc]
+            state = targets[arc]
             if word == end:
                 sums.append(total)
                 total = 0.0
@@ -271,17 +272,17 @@ def _read_block(block: Block, counts: list[np.ndarray], n: int, v: int, n_texts:
         left_two = np.where(left_pair < 0, -1, left_pair + _FIRST_WORD + n_words)  # none before a text's first token
         after_one = np.where(words == end, _BEGINNING, np.where(one > 0, words + _FIRST_WORD, _ROOT))
         after_two = np.where(words == end, _BEGINNING, pair_places[part] + _FIRST_WORD + n_words)
-        automaton = Automaton(n_words)
         chance = _root_arcs(one, n, v)
-        automaton.add_arcs(np.full(len(words), _ROOT), words, chance, after_one)
+        arcs, failures = [(_ROOT * n_words + words, chance, after_one)], []
         steps = ((contexts[0], two, left_one, np.full(len(words), _ROOT)), (contexts[1], three, left_two, left_one))
         for (context, count, before, shorter), new in zip(steps, news, strict=True):
             left = context[part].astype(np.int64)
             fail = np.where(left > 0, new[np.frexp(left.astype(np.float64))[1]], 1.0)
             chance = (1 - fail) * count / np.maximum(left, 1) + fail * chance
             own, known = count > 0, before >= 0
-            automaton.add_arcs(before[own], words[own], chance[own], after_two[own])
-            automaton.add_failures(before[known], fail[known], shorter[known])
+            arcs.append((before[own] * n_words + words[own], chance[own], after_two[own]))
+            failures.append((before[known], fail[known], shorter[known]))
+        automaton = Automaton(n_words, Arcs(*zip(*arcs, strict=True)), Arcs(*zip(*failures, strict=True)))
         sums, state, total = automaton.read(words.tolist(), end, state, total)
         yield from sums
 
@@ -323,10 +324,12 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         n_texts, n_tokens = blocks.agg(
             F.sum(F.size(F.filter("training", lambda t: t))), F.sum(F.length("tokens") / 4)).first()
         bits = max(0, int(n_tokens or 0) // RANGE_KEYS).bit_length()
-        answers = keep(
-            blocks.mapInArrow(_requests(bits), "length int, part bigint, block string, keys binary, counts binary")
-            .groupBy("length", "part").applyInArrow(
-                _add_up, "block string, length int, part bigint, totals binary, seen bigint, tokens bigint"))
+        # One length after the other, so that only one exchange of keys is on the disks at a time.
+        answers = reduce(DataFrame.unionByName, [
+            keep(blocks.mapInArrow(_requests(length, bits), "length int, part bigint, block string, keys binary, counts binary")
+                 .groupBy("length", "part").applyInArrow(
+                     _add_up, "block string, length int, part bigint, totals binary, seen bigint, tokens bigint"))
+            for length in (1, 2, 3)])
         v, n = answers.where("length = 1").agg(F.sum("seen"), F.sum("tokens")).first()
         counted = keep(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
             _counted(n_texts or 0), f"{held}, counts array<binary>, tallies array<bigint>"))

@@ -26,6 +26,18 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that end in this block leave no shuffle files; otherwise those stay until the JVM collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that writes a DataFrame to a scratch folder and reads it back."""
@@ -36,7 +48,8 @@ def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFra
             nonlocal tables
             tables += 1
             path = f"{root}/{tables}"
-            table.write.option("compression", "zstd").parquet(path)
+            with shuffles_removed(spark):
+                table.write.option("compression", "zstd").parquet(path)
             return spark.read.schema(table.schema).parquet(path)
 
         yield keep
