@@ -324,7 +324,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         n_texts, n_tokens = blocks.agg(
             F.sum(F.size(F.filter("training", lambda t: t))), F.sum(F.length("tokens") / 4)).first()
         bits = max(0, int(n_tokens or 0) // RANGE_KEYS).bit_length()
-        # One length after the other, so that only one exchange of keys is on the disks at a time.
+        # One length after the other, so that no task holds more than one kind of key.
         answers = reduce(DataFrame.unionByName, [
             keep(blocks.mapInArrow(_requests(length, bits), "length int, part bigint, block string, keys binary, counts binary")
                  .groupBy("length", "part").applyInArrow(
