@@ -10,6 +10,8 @@ the cluster, and a group of more than ``BLOCK`` words is cut into blocks, each p
 A pair that agrees around several parts counts at the first of them only.  A task returns for each word how many near
 ones it met and the most frequent of them, never the pairs.
 
+Tables grow with the vocabulary, so they are joined by shuffles and none is gathered in Spark's driver to be broadcast.
+
 Null and empty texts have no words.  Repeated rows count again.
 """
 
@@ -26,7 +28,6 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.arrow_text import LOWER, slices, texts
 from shoplens.llm.scratch import scratch_tables
-from shoplens.llm.sharing import shared_when_small
 
 PARTS = 3
 BLOCK = 512
@@ -84,7 +85,7 @@ def _tiles(words: DataFrame, min_length: int) -> DataFrame:
     rests = words.select("word", "n", F.explode(_rests()).alias("r")).select("word", "n", "r.*").where(F.col("base") >= min_length)
     groups = rests.groupBy("rest").agg(F.count("*").alias("size")).where("size > 1")
     own = F.pmod(F.xxhash64("word"), F.col("blocks"))
-    placed = rests.join(groups, "rest").withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("own", own)
+    placed = rests.join(groups.hint("merge"), "rest").withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("own", own)
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     return met.select(
         F.xxhash64("rest", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
@@ -200,7 +201,7 @@ def variants(words: DataFrame, *, min_length: int = 7, min_count: int = 2, times
     """
     with scratch_tables(words.sparkSession, "spelling") as keep:
         counted = keep(words.where((F.char_length("word") >= min_length) & (F.col("n") >= min_count)).select("word", "n"))
-        near = counted.join(near_words(counted, min_length), "word", "left")
+        near = counted.join(near_words(counted, min_length).hint("merge"), "word", "left")
         is_form = F.col("near_n") >= times * F.col("n")
         formed = keep(near.select(
             "word", "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
@@ -208,10 +209,10 @@ def variants(words: DataFrame, *, min_length: int = 7, min_count: int = 2, times
         roots = formed.where("form is not null").select("word", F.col("form").alias("root"))
         # Each pass doubles the steps taken; counts grow with every step, so there are no circles.
         while True:
-            ahead = shared_when_small(roots.select(F.col("word").alias("root"), F.col("root").alias("next")))
+            ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
             further = keep(roots.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
             roots = further.select("word", "root")
             if further.where("moved").isEmpty():
                 break
-        return formed.join(roots, "word", "left").select(
+        return formed.join(roots.hint("merge"), "word", "left").select(
             "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n").checkpoint()

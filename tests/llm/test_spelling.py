@@ -61,3 +61,12 @@ def test_words_of_odd_texts(spark):
     assert {r.word: r.n for r in spelling.count_words(docs).collect()} == counts
     assert found(spelling.variants(spelling.count_words(docs))) == plain_variants(counts)
     assert found(spelling.variants(spelling.count_words(docs.limit(0)))) == {}
+
+
+def test_no_table_is_broadcast(spark):
+    words = spark.createDataFrame([("mountain", 300), ("mountains", 20), ("mountans", 2), ("valleys", 5)], "word string, n long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        assert found(spelling.variants(words)) == plain_variants({r.word: r.n for r in words.collect()})
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
