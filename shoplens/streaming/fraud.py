@@ -7,6 +7,7 @@ ad) counters, then lists every user who has a counter at the threshold.
 Spark's state store holds, for each user, the listing and the counted clicks per (day, ad, arrival batch).  More
 clicks can only move a listing to an earlier batch, so the listing is the earliest found so far, and clicks that
 arrived after it are dropped from the state.  A user's state is therefore bounded by the threshold for each ad and day.
+Users who share a slot are read and written together.
 Results are exact whatever the micro-batch boundaries and however late a message is read.
 
 Only counters and listings that changed leave the state.  Each micro-batch writes their absolute values to
@@ -25,9 +26,11 @@ move a listing to an earlier batch afterwards, so they are checked again when re
 
 from __future__ import annotations
 
+import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
@@ -36,7 +39,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from shoplens.operators import ads, fraud
 from shoplens.session import rocksdb_state, shuffle_partitions, state_partitions
 from shoplens.sources.serving import ServingStore
-from shoplens.streaming.combine import added_up
+from shoplens.streaming.combine import larger, unpacked
 from shoplens.streaming.tables import BatchTable
 
 COUNTER_SCHEMA = StructType([
@@ -59,65 +62,110 @@ BAN_SCHEMA = StructType([
     StructField("from_start", BooleanType(), True),
 ])
 #: What leaves the state: a changed counter, or (``from_start`` set) a changed listing.
-_CHANGE = StructType([*COUNTER_SCHEMA.fields, *BAN_SCHEMA.fields[1:]])
+_CHANGE = StructType([f for f in (*COUNTER_SCHEMA.fields, *BAN_SCHEMA.fields) if f.name != "user_id"])
 
 _NEVER = float("inf")
 _FROM_START = -1
+#: Users are spread over so many slots, each with one state: every access to the store is a call of its own, so their number
+#: stays bounded however many users there are.
+_SLOTS = 1 << 20
+
+
+def _by_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each user of many clicks: ``[day, ad, arrival batch, clicks]`` of each different one, as JSON."""
+    for table in larger(batches):
+        clicks: dict[str, list] = {}
+        counts = table.group_by(table.column_names).aggregate([([], "count_all")])
+        for user, *click in zip(*(c.to_pylist() for c in counts.select([*table.column_names, "count_all"]).columns), strict=True):
+            clicks.setdefault(user, []).append(click)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(clicks), pa.string()), pa.array([json.dumps(c) for c in clicks.values()], pa.string())], names=["user_id", "clicks"])
 
 
 class UserClicks(StatefulProcessor):
-    """Counts one user's clicks up to the batch that gets them listed."""
+    """Counts the clicks of a slot's users, each up to the batch that gets them listed."""
 
     def __init__(self, threshold: int):
         self.threshold = threshold
 
     def init(self, handle) -> None:
-        # The last arrival batch whose clicks count; -1 for a user listed from the start.
-        self.listing = handle.getValueState("listing", "last bigint")
-        # Clicks per (day, ad, arrival batch), a month at a time: each access to the store is a call of its own.
-        self.months = handle.getMapState(
-            "months", "month string", "day array<string>, ads_id array<string>, batch array<bigint>, n array<bigint>")
+        # {user: the last arrival batch whose clicks count}, as JSON; -1 for a user listed from the start.
+        self.listings = handle.getValueState("listings", "last string")
+        # {user: clicks per (day, ad, arrival batch)}, as JSON, a month at a time.
+        self.months = handle.getMapState("months", "month string", "clicks string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        new: dict[str, Counter] = {}
-        by_hand = False
+        new: dict[str, dict[str, Counter]] = {}
+        by_hand = set()
         for r in rows:
-            if r.ads_id is None:
-                by_hand = True
-            else:
-                day = r.day or ""
-                new.setdefault(day[:7], Counter())[day, r.ads_id, r.batch] += r.n
-        known = self.listing.get()
-        before = last = _NEVER if known is None else known[0]
+            months = new.setdefault(r.user_id, {})
+            if r.clicks is None:
+                by_hand.add(r.user_id)
+                continue
+            for day, ad, batch, n in json.loads(r.clicks):
+                day = day or ""
+                months.setdefault(day[:7], Counter())[day, ad, batch] += n
+        known = self.listings.get()
+        listings = json.loads(known[0]) if known else {}
+        before = dict(listings)
+        stored = {month: self._stored(month) for month in {m for months in new.values() for m in months}}
+        changed: set[str] = set()
+        for user, months in new.items():
+            changes = self._count(user, months, user in by_hand, listings, stored, changed)
+            if changes:
+                yield Row(user_id=user, changes=json.dumps(changes))
+        if listings != before:
+            self.listings.update((json.dumps(listings),))
+        for month in changed:
+            self.months.updateValue((month,), (json.dumps(stored[month]),))
+
+    def _stored(self, month: str) -> dict[str, list]:
+        value = self.months.getValue((month,))
+        return json.loads(value[0]) if value else {}
+
+    def _count(self, user: str, new: dict[str, Counter], by_hand: bool, listings: dict[str, int],
+               stored: dict[str, dict[str, list]], changed: set[str]) -> list[dict]:
+        """Counts one user's ``new`` clicks into ``listings`` and ``stored``, and tells what changed."""
+        before = last = listings.get(user, _NEVER)
         if by_hand and last == _NEVER:
-            last = max((b for _, (_, _, batches, _) in self.months.iterator() for b in batches), default=_FROM_START)
-        held = {month: self._clicks(self.months.getValue((month,))) for month in new} if last >= 0 else {}
+            self._read_all(stored)
+            last = max((batch for users in stored.values() for _, _, batch, _ in users.get(user, ())), default=_FROM_START)
+        held = {month: self._clicks(stored[month].get(user, ())) for month in new} if last >= 0 else {}
         counts = {month: held[month] + self._until(last, new[month]) for month in held}
         last = min([last, *map(self._crossed, counts.values())])
+        changes = []
         if last < before:
-            self.listing.update((last,))
+            listings[user] = last
             # Clicks of other months after the listing no longer count.
-            for (month,), value in list(self.months.iterator()):
-                if month not in held:
-                    held[month] = counts[month] = self._clicks(value)
-            yield self._change(key, ban_batch=last if last >= 0 else None, from_start=last < 0)
+            self._read_all(stored)
+            for month, users in stored.items():
+                if month not in held and user in users:
+                    held[month] = counts[month] = self._clicks(users[user])
+            changes.append({"ban_batch": last if last >= 0 else None, "from_start": last < 0})
         for month, clicks in counts.items():
             left = self._until(last, clicks)
             if left != held[month]:
-                columns = [*map(list, zip(*left, strict=True))] if left else [[], [], []]
-                self.months.updateValue((month,), (*columns, list(left.values())))
+                stored[month][user] = [(*click, n) for click, n in left.items()]
+                changed.add(month)
                 old, now = self._totals(held[month]), self._totals(left)
                 for day, ad in old.keys() | now.keys():
                     if old[day, ad] != now[day, ad]:
-                        yield self._change(key, day=day or None, ads_id=ad, clicks=now[day, ad])
+                        changes.append({"day": day or None, "ads_id": ad, "clicks": now[day, ad]})
+        return changes
+
+    def _read_all(self, stored: dict[str, dict[str, list]]) -> None:
+        """Adds the months that are not in ``stored`` yet."""
+        for (month,), (clicks,) in list(self.months.iterator()):
+            if month not in stored:
+                stored[month] = json.loads(clicks)
 
     def close(self) -> None:
         pass
 
     @staticmethod
-    def _clicks(stored) -> Counter:
-        """{(day, ad, arrival batch): clicks} of one month."""
-        return Counter(dict(zip(zip(*stored[:3], strict=True), stored[3], strict=True))) if stored else Counter()
+    def _clicks(stored: Iterable) -> Counter:
+        """{(day, ad, arrival batch): clicks} of one user and month."""
+        return Counter({(day, ad, batch): n for day, ad, batch, n in stored})
 
     @staticmethod
     def _until(last: float, clicks: Counter) -> Counter:
@@ -141,24 +189,22 @@ class UserClicks(StatefulProcessor):
                 return batch
         return _NEVER
 
-    @staticmethod
-    def _change(key, **values) -> Row:
-        return Row(**{f: values.get(f) for f in _CHANGE.fieldNames()} | {"user_id": key[0]})
-
 
 class ClickFraudStream:
     """Serving store, result tables and checkpoints of one fraud stream under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, blocked: DataFrame | None = None,
-                 threshold: int = fraud.DEFAULT_THRESHOLD, store=None):
+                 threshold: int = fraud.DEFAULT_THRESHOLD, store=None, slots: int = _SLOTS):
         """``blocked`` streams the ``user_id`` of users blocked by hand.
 
-        ``store`` receives the serving entries (a :class:`ServingStore` under ``root`` by default).
+        ``store`` receives the serving entries (a :class:`ServingStore` under ``root`` by default).  ``slots`` must stay the
+        same for a checkpoint.
         """
         self.spark = spark
         self.root = root.rstrip("/")
         self.blocked = blocked
         self.threshold = threshold
+        self.slots = slots
         self.checkpoint = f"{self.root}/checkpoint"
         self.counters = BatchTable(spark, f"{self.root}/counters", COUNTER_SCHEMA, ["day", "user_id", "ads_id"], by_day=True)
         self.bans = BatchTable(spark, f"{self.root}/bans", BAN_SCHEMA, ["user_id"])
@@ -168,11 +214,13 @@ class ClickFraudStream:
 
     def changes(self, raw: DataFrame) -> DataFrame:
         """The counters and listings that each micro-batch changes."""
-        rows = added_up(fraud.with_arrival_batch(ads.valid_clicks(raw)).select(
-            "user_id", "day", "ads_id", F.coalesce("batch", F.lit(0)).alias("batch")))
+        rows = fraud.with_arrival_batch(ads.valid_clicks(raw)).select(
+            "user_id", "day", "ads_id", F.coalesce("batch", F.lit(0)).alias("batch")).mapInArrow(_by_user, "user_id string, clicks string")
         if self.blocked is not None:
             rows = rows.unionByName(self.blocked.select("user_id").where("user_id is not null"), allowMissingColumns=True)
-        return rows.groupBy("user_id").transformWithState(UserClicks(self.threshold), _CHANGE, "Update", "None")
+        slotted = rows.withColumn("slot", F.pmod(F.xxhash64("user_id"), F.lit(self.slots)))
+        changed = slotted.groupBy("slot").transformWithState(UserClicks(self.threshold), "user_id string, changes string", "Update", "None")
+        return unpacked(changed, "changes", _CHANGE)
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         """Write what one micro-batch changed."""

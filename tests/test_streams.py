@@ -1,9 +1,11 @@
 """Streams over several micro-batches equal the whole-log batch results."""
 
 import datetime as dt
+import json
 import uuid
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from shoplens import schemas
@@ -15,7 +17,7 @@ from shoplens.sources.tables import ad_log, table_path
 from shoplens.streaming.dashboard import TOP_SCHEMA, AdDashboard
 from shoplens.streaming import tables as state_tables
 from shoplens.streaming.expiring_top import ExpiringTopAds
-from shoplens.streaming.fraud import ClickFraudStream
+from shoplens.streaming.fraud import ClickFraudStream, UserClicks
 from tests.oracle import assert_same_rows
 from tests.rows import ad_messages
 
@@ -58,6 +60,40 @@ def test_fraud_stream_over_many_batches_equals_batch_replay(spark, small_dir):
     same(job.served_blacklist(), ad_reports.merge_blacklist(spark, small_dir))
 
 
+def test_fraud_users_who_share_a_slot_keep_their_own_counts(spark, small_dir):
+    root = fresh(spark, "fraud-slots")
+    source = split_into_files(spark, small_dir, root, files=3)
+    blocked = table_stream(spark, table_path(small_dir, "blocked_user"), schemas.BLOCKED_USER)
+    job = ClickFraudStream(spark, f"{root}/job", blocked, slots=3)
+    job.start(ad_log_stream(spark, source, 1)).awaitTermination()
+    same(job.final_counters(), ad_reports.fraud_counters_backfill(spark, small_dir))
+    same(job.blacklist(), ad_reports.blacklist_backfill(spark, small_dir).select("user_id", "ban_batch"))
+
+
+def test_fraud_state_is_read_once_for_all_users_of_a_slot():
+    calls = []
+
+    class Store:
+        """Stands in for the state store and notes each access."""
+
+        def get(self):
+            calls.append("get")
+
+        def getValue(self, key):
+            calls.append("getValue")
+
+        def updateValue(self, key, value):
+            calls.append("updateValue")
+
+    counting = UserClicks(100)
+    counting.listings = counting.months = Store()
+    # Made-up clicks of 50 users in one month.
+    rows = [Row(user_id=f"u{k}", clicks=json.dumps([["2026-10-01", "1", 7, 2]])) for k in range(50)]
+    out = list(counting.handleInputRows((0,), iter(rows), None))
+    assert [json.loads(r.changes) for r in out] == [[{"day": "2026-10-01", "ads_id": "1", "clicks": 2}]] * 50
+    assert calls == ["get", "getValue", "updateValue"]
+
+
 def test_fraud_stream_matches_its_statement_on_odd_tables(spark, odd_dir):
     from shoplens.plans import reference_sql
 
