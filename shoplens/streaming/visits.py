@@ -11,6 +11,7 @@ to no clicks.  A replayed micro-batch writes identical rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from shoplens.operators import ads
 from shoplens.session import rocksdb_state, shuffle_partitions, state_partitions
 from shoplens.sources.serving import ServingStore
+from shoplens.streaming.combine import larger, unpacked
 from shoplens.streaming.tables import BatchTable
 
 IDLE_MS = 30 * 60_000
@@ -51,6 +53,14 @@ def joined(visits: Iterable[Visit], idle_ms: int) -> list[Visit]:
     return out
 
 
+def _packed(visits: Iterable[Visit]) -> str:
+    return json.dumps([(*v[:3], list(v[3])) for v in visits])
+
+
+def _visits(packed: str) -> list[Visit]:
+    return [(started, ended, clicks, frozenset(ads)) for started, ended, clicks, ads in json.loads(packed)]
+
+
 class UserVisits(StatefulProcessor):
     """One user's visits."""
 
@@ -59,51 +69,47 @@ class UserVisits(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.visits = handle.getValueState("visits", "started array<bigint>, ended array<bigint>, clicks array<bigint>, ads array<array<string>>")
+        self.visits = handle.getValueState("visits", "visits string")
 
     def _stored(self) -> list[Visit]:
         stored = self.visits.get()
-        return [(s, e, n, frozenset(a)) for s, e, n, a in zip(*stored, strict=True)] if stored else []
+        return _visits(stored[0]) if stored else []
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         before = self._stored()
-        now = joined([*before, *((r.started, r.ended, r.clicks, frozenset(r.ads)) for r in rows)], self.idle_ms)
-        self.visits.update(tuple([list(x) if isinstance(x, frozenset) else x for x in column] for column in zip(*now, strict=True)))
+        now = joined([*before, *(v for r in rows for v in _visits(r.visits))], self.idle_ms)
+        self.visits.update((_packed(now),))
         if before[-1:] != now[-1:]:
             self.handle.registerTimer(now[-1][1] + self.idle_ms)
         starts = {v[0] for v in now}
-        for visit in set(now) - set(before) | set(before[-1:]) & set(now[:-1]):
-            yield self._row(key, visit, visit != now[-1])
-        for started, ended, *_ in before:
-            if started not in starts:
-                yield self._row(key, (started, ended, 0, frozenset()), True)
+        changes = [self._change(v, v != now[-1]) for v in set(now) - set(before) | set(before[-1:]) & set(now[:-1])]
+        changes += [self._change((started, ended, 0, frozenset()), True) for started, ended, *_ in before if started not in starts]
+        if changes:
+            yield Row(user_id=key[0], changes=json.dumps(changes))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         last = self._stored()[-1]
         if last[1] + self.idle_ms == expiredTimerInfo.getExpiryTimeInMs():
-            yield self._row(key, last, True)
+            yield Row(user_id=key[0], changes=json.dumps([self._change(last, True)]))
 
     def close(self) -> None:
         pass
 
     @staticmethod
-    def _row(key, visit: Visit, over: bool) -> Row:
-        return Row(user_id=key[0], started=visit[0], ended=visit[1], clicks=visit[2], ads=len(visit[3]), over=over)
+    def _change(visit: Visit, over: bool) -> dict:
+        return {"started": visit[0], "ended": visit[1], "clicks": visit[2], "ads": len(visit[3]), "over": over}
 
 
 def _parts_of_visits(idle_ms: int):
-    """Clicks made into visits as far as one batch of them tells, so that a busy user sends few rows to their task."""
+    """Clicks made into visits as far as many of them tell, so that a user sends few rows to their task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for table in larger(batches):
             by_user: dict[str, list[Visit]] = {}
-            for user, ts, ad in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for user, ts, ad in zip(*(c.to_pylist() for c in table.columns), strict=True):
                 by_user.setdefault(user, []).append((ts, ts, 1, frozenset((ad,))))
-            rows = [(user, *v[:3], list(v[3])) for user, clicks in by_user.items() for v in joined(clicks, idle_ms)]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), *[pa.int64()] * 3, pa.list_(pa.string())), strict=True)],
-                    names=["user_id", "started", "ended", "clicks", "ads"])
+            packed = [_packed(joined(clicks, idle_ms)) for clicks in by_user.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(by_user), pa.string()), pa.array(packed, pa.string())], names=["user_id", "visits"])
 
     return run
 
@@ -125,8 +131,9 @@ class LiveVisits:
         # A click dated after its own arrival moves no clock, or visits still going on would be taken for over.
         clock = F.when(F.col("ts") <= F.unix_millis("arrival_ts"), F.timestamp_millis("ts"))
         parts = clicks.withColumn("clock", clock).withWatermark("clock", "0 seconds").select("user_id", "ts", "ads_id").mapInArrow(
-            _parts_of_visits(self.idle_ms), "user_id string, started bigint, ended bigint, clicks bigint, ads array<string>")
-        return parts.groupBy("user_id").transformWithState(UserVisits(self.idle_ms), VISIT_SCHEMA, "Update", "EventTime")
+            _parts_of_visits(self.idle_ms), "user_id string, visits string")
+        changed = parts.groupBy("user_id").transformWithState(UserVisits(self.idle_ms), "user_id string, changes string", "Update", "EventTime")
+        return unpacked(changed, "changes", StructType(VISIT_SCHEMA.fields[1:]))
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's visits, and serve those that are over."""

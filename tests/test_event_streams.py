@@ -4,6 +4,8 @@ import json
 import random
 import uuid
 
+import pyarrow as pa
+
 from shoplens import schemas
 from shoplens.operators import ads
 from shoplens.plans import reference_sql, streams
@@ -12,7 +14,7 @@ from shoplens.sources.adlog_stream import action_stream, ad_log_stream
 from shoplens.sources.tables import ad_log, registered_ads, visit_actions
 from shoplens.streaming.ad_searches import AdSearches
 from shoplens.streaming.advertisers import AdvertiserDashboard
-from shoplens.streaming.visits import IDLE_MS, LiveVisits
+from shoplens.streaming.visits import IDLE_MS, LiveVisits, _parts_of_visits
 from tests.oracle import assert_same_rows
 from tests.rows import ad_messages
 
@@ -39,6 +41,13 @@ def plain_visits(clicks):
     return {k: (end, n, len(seen)) for k, (end, n, seen) in out.items()}
 
 
+def test_a_user_sends_one_row_for_many_batches_of_clicks():
+    # Made-up clicks of one user, a minute apart, each in a batch of its own.
+    batches = [pa.RecordBatch.from_pydict({"user_id": ["u"], "ts": [k * 60_000], "ads_id": ["1"]}) for k in range(20)]
+    sent = [row for batch in _parts_of_visits(IDLE_MS)(iter(batches)) for row in batch.to_pylist()]
+    assert [(r["user_id"], json.loads(r["visits"])) for r in sent] == [("u", [[0, 19 * 60_000, 20, ["1"]]])]
+
+
 def test_late_clicks_extend_and_join_visits(spark):
     draw = random.Random(8)
     base, minute = 1_790_000_000_000, 60_000
