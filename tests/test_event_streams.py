@@ -118,3 +118,15 @@ def test_keyed_state_whatever_the_session_is_set_to(spark):
         assert job.all_visits().count() == 1 and spark.conf.get(key) == other
     finally:
         spark.conf.set(key, usual)
+
+
+def test_searches_keep_their_state_on_disk_whatever_the_session_is_set_to(spark, small_dir):
+    key, root = "spark.sql.streaming.stateStore.providerClass", fresh(spark, "searches-state")
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        job = AdSearches(spark, f"{root}/job")
+        job.start(ad_log_stream(spark, f"{small_dir}/ad_log.parquet"), action_stream(spark, f"{small_dir}/visit_action.parquet")).awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
+    assert "RocksDBStateStoreProvider" in "".join(r.value for r in spark.read.text(f"{root}/job/checkpoint/offsets/0").collect())
