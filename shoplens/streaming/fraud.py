@@ -31,6 +31,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
@@ -66,20 +67,28 @@ _CHANGE = StructType([f for f in (*COUNTER_SCHEMA.fields, *BAN_SCHEMA.fields) if
 
 _NEVER = float("inf")
 _FROM_START = -1
-#: Users are spread over so many slots, each with one state: every access to the store is a call of its own, so their number
-#: stays bounded however many users there are.
-_SLOTS = 1 << 20
+#: Users are spread over so many slots, each with one state.  A slot costs some milliseconds in every micro-batch that has clicks for
+#: it, mostly for calls to the store, while its users' clicks are read and written in far less.
+_SLOTS = 1 << 16
+
+
+def _as_json(values: pa.Array) -> pa.Array:
+    """Each value as JSON; only different ones are converted."""
+    coded = values.dictionary_encode("encode")
+    return pa.array([json.dumps(v) for v in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
 
 
 def _by_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each user of many clicks: ``[day, ad, arrival batch, clicks]`` of each different one, as JSON."""
     for table in larger(batches):
-        clicks: dict[str, list] = {}
-        counts = table.group_by(table.column_names).aggregate([([], "count_all")])
-        for user, *click in zip(*(c.to_pylist() for c in counts.select([*table.column_names, "count_all"]).columns), strict=True):
-            clicks.setdefault(user, []).append(click)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(clicks), pa.string()), pa.array([json.dumps(c) for c in clicks.values()], pa.string())], names=["user_id", "clicks"])
+        counts = table.group_by(table.column_names).aggregate([([], "count_all")]).sort_by("user_id")
+        for part in counts.combine_chunks().to_batches():
+            clicks = pc.binary_join_element_wise(
+                _as_json(part["day"]), _as_json(part["ads_id"]), part["batch"].cast(pa.string()), part["count_all"].cast(pa.string()), ",")
+            users = pc.run_end_encode(part["user_id"].cast(pa.string()))
+            of_user = pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), users.run_ends]), clicks)
+            packed = pc.binary_join_element_wise("[[", pc.binary_join(of_user, "],["), "]]", "")
+            yield pa.RecordBatch.from_arrays([users.values, packed], names=["user_id", "clicks"])
 
 
 class UserClicks(StatefulProcessor):
@@ -95,23 +104,27 @@ class UserClicks(StatefulProcessor):
         self.months = handle.getMapState("months", "month string", "clicks string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        new: dict[str, dict[str, Counter]] = {}
+        new: dict[str, dict[str, list]] = {}
         by_hand = set()
         for r in rows:
             months = new.setdefault(r.user_id, {})
             if r.clicks is None:
                 by_hand.add(r.user_id)
                 continue
-            for day, ad, batch, n in json.loads(r.clicks):
-                day = day or ""
-                months.setdefault(day[:7], Counter())[day, ad, batch] += n
+            for click in json.loads(r.clicks):
+                click[0] = day = click[0] or ""
+                months.setdefault(day[:7], []).append(click)
         known = self.listings.get()
         listings = json.loads(known[0]) if known else {}
         before = dict(listings)
         stored = {month: self._stored(month) for month in {m for months in new.values() for m in months}}
         changed: set[str] = set()
         for user, months in new.items():
-            changes = self._count(user, months, user in by_hand, listings, stored, changed)
+            if user in by_hand or user in listings or self._may_cross(user, months, stored):
+                changes = self._count(user, months, user in by_hand, listings, stored, changed)
+            else:
+                changes = self._add(user, months, stored)
+                changed.update(months)
             if changes:
                 yield Row(user_id=user, changes=json.dumps(changes))
         if listings != before:
@@ -123,7 +136,28 @@ class UserClicks(StatefulProcessor):
         value = self.months.getValue((month,))
         return json.loads(value[0]) if value else {}
 
-    def _count(self, user: str, new: dict[str, Counter], by_hand: bool, listings: dict[str, int],
+    def _may_cross(self, user: str, new: dict[str, list], stored: dict[str, dict[str, list]]) -> bool:
+        """Whether the user has as many clicks in a month as one counter needs."""
+        return any(sum(c[3] for c in clicks) + sum(c[3] for c in stored[month].get(user, ())) >= self.threshold
+                   for month, clicks in new.items())
+
+    @staticmethod
+    def _add(user: str, new: dict[str, list], stored: dict[str, dict[str, list]]) -> list[dict]:
+        """Adds the ``new`` clicks of a user who stays unlisted to ``stored``, and tells the counters that changed."""
+        changes = []
+        for month, clicks in new.items():
+            totals: dict[tuple, int] = {}
+            for day, ad, _, n in clicks:
+                totals[day, ad] = totals.get((day, ad), 0) + n
+            held = stored[month].setdefault(user, [])
+            for day, ad, _, n in held:
+                if (day, ad) in totals:
+                    totals[day, ad] += n
+            held += clicks
+            changes += [{"day": day or None, "ads_id": ad, "clicks": n} for (day, ad), n in totals.items()]
+        return changes
+
+    def _count(self, user: str, new: dict[str, list], by_hand: bool, listings: dict[str, int],
                stored: dict[str, dict[str, list]], changed: set[str]) -> list[dict]:
         """Counts one user's ``new`` clicks into ``listings`` and ``stored``, and tells what changed."""
         before = last = listings.get(user, _NEVER)
@@ -131,7 +165,7 @@ class UserClicks(StatefulProcessor):
             self._read_all(stored)
             last = max((batch for users in stored.values() for _, _, batch, _ in users.get(user, ())), default=_FROM_START)
         held = {month: self._clicks(stored[month].get(user, ())) for month in new} if last >= 0 else {}
-        counts = {month: held[month] + self._until(last, new[month]) for month in held}
+        counts = {month: held[month] + self._until(last, self._clicks(new[month])) for month in held}
         last = min([last, *map(self._crossed, counts.values())])
         changes = []
         if last < before:
@@ -165,7 +199,10 @@ class UserClicks(StatefulProcessor):
     @staticmethod
     def _clicks(stored: Iterable) -> Counter:
         """{(day, ad, arrival batch): clicks} of one user and month."""
-        return Counter({(day, ad, batch): n for day, ad, batch, n in stored})
+        clicks: Counter = Counter()
+        for day, ad, batch, n in stored:
+            clicks[day, ad, batch] += n
+        return clicks
 
     @staticmethod
     def _until(last: float, clicks: Counter) -> Counter:

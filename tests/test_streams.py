@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import uuid
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from shoplens.sources.adlog_stream import ad_log_stream, table_stream
 from shoplens.sources.tables import ad_log, table_path
 from shoplens.streaming.dashboard import TOP_SCHEMA, AdDashboard
 from shoplens.streaming import tables as state_tables
+from shoplens.streaming import fraud as fraud_stream
 from shoplens.streaming.expiring_top import ExpiringTopAds
 from shoplens.streaming.fraud import ClickFraudStream, UserClicks
 from tests.oracle import assert_same_rows
@@ -94,6 +96,22 @@ def test_fraud_state_is_read_once_for_all_users_of_a_slot():
     assert calls == ["get", "getValue", "updateValue"]
 
 
+def test_fraud_clicks_are_packed_without_converting_each_user(monkeypatch):
+    converted = []
+    plain = json.dumps
+    monkeypatch.setattr(fraud_stream.json, "dumps", lambda value: converted.append(value) or plain(value))
+    # Made-up clicks: each of 500 users clicks the first ad twice and the others once.
+    ads_clicked = ["1", "1", 'a"\\é', "3"]
+    rows = [{"user_id": f"u{k}", "day": None if ad == "3" else "2026-10-01", "ads_id": ad, "batch": 7} for ad in ads_clicked for k in range(500)]
+    packed = [r for b in fraud_stream._by_user(iter([pa.RecordBatch.from_pylist(rows)])) for r in b.to_pylist()]
+    assert sorted(r["user_id"] for r in packed) == sorted(f"u{k}" for k in range(500))
+    for r in packed:
+        clicks = json.loads(r["clicks"])
+        assert len(clicks) == 3
+        assert all(c in clicks for c in (["2026-10-01", "1", 7, 2], ["2026-10-01", 'a"\\é', 7, 1], [None, "3", 7, 1]))
+    assert len(converted) == 5
+
+
 def test_fraud_stream_matches_its_statement_on_odd_tables(spark, odd_dir):
     from shoplens.plans import reference_sql
 
