@@ -4,7 +4,8 @@ The model is a weighted automaton.  Its states are contexts: the last two words
 the beginning of a text, or none (the root).  A word that followed a context in training has an arc
 of its own there.  For any other word the state's failure arc leads to the next shorter context, and
 in the end to the root, which has an arc for every word.  One pass over a text from left to right
-carries the state along and adds up the log-probabilities of the arcs taken.
+carries the state along and adds up the log-probabilities of the arcs taken.  As a state is known from the
+last two words, a block of texts is read in many places side by side, each from two words before.
 
 With ``c`` for counts in training texts, ``N`` training tokens and ``V`` different ones:
 
@@ -34,6 +35,7 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -42,12 +44,19 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.arrow_text import LOWER, slices, texts
 from shoplens.llm.scratch import scratch_tables
+from shoplens.session import arrow_batch_rows, shuffles_freed
 
 BLOCK_TOKENS = 1 << 19
 #: Distinct words, pairs or triples that one task adds up, about.
 RANGE_KEYS = 1 << 21
 #: Tokens that one automaton is built for.
 READ_TOKENS = 1 << 16
+#: Tokens that are read one after the other in each place.
+_STRETCH = 16
+#: Words that a state depends on.
+_MEMORY = 2
+#: Blocks that a task takes at a time to list their keys; each holds several MB.
+_BLOCKS_AT_ONCE = 8
 
 _END = b""  # no word is empty
 _START = np.uint64(0x9E3779B97F4A7C15)
@@ -105,7 +114,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], most_tokens: int) -> Iterator[pa.
             words.append(_END)
             tokens.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
             held += len(words)
-        parts.append(batch)
+        parts.append(batch.select([0, 1]))
         if held >= most_tokens:
             yield block()
             parts, numbers, tokens, held = [], {}, [], 0
@@ -123,24 +132,26 @@ class Block:
         self.begins = np.cumsum(self.sizes) - self.sizes
         self.training = np.repeat(np.array([bool(t) for t in row["training"]], bool), self.sizes)
 
-    def keys(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """By length: sorted distinct keys, and for each token the place of its key among them.
+    def keys(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted distinct keys of that length, and for each token the place of its key among them.
 
         A text's first token ends no triple; its place is -1.
         """
-        order = np.argsort(self.words)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        yield 1, self.words[order], place[self.tokens]
+        if length == 1:
+            order = np.argsort(self.words)
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            return self.words[order], place[self.tokens]
         hashes = self.words[self.tokens]
         pairs = _joined(_before(hashes, self.begins, _START), hashes)
-        yield 2, *np.unique(pairs, return_inverse=True)
+        if length == 2:
+            return np.unique(pairs, return_inverse=True)
         later = np.ones(len(hashes), bool)
         later[self.begins] = False
         triples, found = np.unique(_joined(_before(pairs, self.begins, 0), hashes)[later], return_inverse=True)
         place = np.full(len(hashes), -1)
         place[later] = found
-        yield 3, triples, place
+        return triples, place
 
 
 def _requests(length: int, bits: int):
@@ -150,18 +161,16 @@ def _requests(length: int, bits: int):
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                for order, keys, place in block.keys():
-                    if order != length:
-                        continue
-                    counts = np.bincount(place[block.training & (place >= 0)], minlength=len(keys)).astype(np.uint32)
-                    parts = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
-                    used, first = np.unique(parts, return_index=True)
-                    cuts = list(itertools.pairwise([*first, len(keys)]))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(used), order, np.int32)), pa.array(used), pa.array([row["block"]] * len(used), pa.string()),
-                        pa.array([_packed(keys[a:b]) for a, b in cuts], pa.binary()),
-                        pa.array([_packed(counts[a:b]) for a, b in cuts], pa.binary()),
-                    ], names=["length", "part", "block", "keys", "counts"])
+                keys, place = block.keys(length)
+                counts = np.bincount(place[block.training & (place >= 0)], minlength=len(keys)).astype(np.uint32)
+                parts = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+                used, first = np.unique(parts, return_index=True)
+                cuts = list(itertools.pairwise([*first, len(keys)]))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(used), length, np.int32)), pa.array(used), pa.array([row["block"]] * len(used), pa.string()),
+                    pa.array([_packed(keys[a:b]) for a, b in cuts], pa.binary()),
+                    pa.array([_packed(counts[a:b]) for a, b in cuts], pa.binary()),
+                ], names=["length", "part", "block", "keys", "counts"])
 
     return run
 
@@ -170,7 +179,7 @@ def _add_up(group: pa.Table) -> pa.Table:
     """Corpus-wide counts of one range of keys, in the order that each block asked for them."""
     asked = [_unpacked(k, np.uint64) for k in group.column("keys").to_pylist()]
     own = np.concatenate([_unpacked(k, np.uint32) for k in group.column("counts").to_pylist()])
-    keys, place = np.unique(np.concatenate(asked), return_inverse=True)
+    place, keys = pd.factorize(np.concatenate(asked))
     total = np.bincount(place, own, len(keys)).astype(np.int64)
     ends = np.cumsum([len(k) for k in asked])
     answers = [_packed(total[place[end - len(k):end]]) for k, end in zip(asked, ends, strict=True)]
@@ -183,13 +192,16 @@ def _add_up(group: pa.Table) -> pa.Table:
     })
 
 
-def _contexts(block: Block, counts: list[np.ndarray], n_texts: int) -> list[np.ndarray]:
+def _contexts(begins: np.ndarray, counts: list[np.ndarray], n_texts: int) -> list[np.ndarray]:
     """How often the contexts of one and of two words before each token were seen in training."""
-    return [_before(counts[0].astype(np.int64), block.begins, n_texts), _before(counts[1], block.begins, 0)]
+    return [_before(counts[0].astype(np.int64), begins, n_texts), _before(counts[1], begins, 0)]
 
 
 def _counted(n_texts: int):
-    """Join a block with the answers to it: training counts of what ends with each token, and what is new after contexts."""
+    """Join a block with the answers to it, and tally what is new after contexts.
+
+    The training counts are those of each numbered word, and of the pair and the triple that end with each token.
+    """
 
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         found: dict[int, list[tuple[int, bytes]]] = defaultdict(list)
@@ -197,15 +209,18 @@ def _counted(n_texts: int):
             found[order].append((part, totals))
         block = Block(blocks.to_pylist()[0])
         counts = []
-        for order, _, place in block.keys():
-            totals = [_unpacked(t, np.int64) for _, t in sorted(found[order])]
-            counts.append(np.where(place >= 0, np.concatenate([*totals, [0]])[place], 0))
+        for length in (1, 2, 3):
+            totals = [_unpacked(t, np.int64) for _, t in sorted(found.pop(length, []))]
+            counts.append(np.concatenate([*totals, [0]])[block.keys(length)[1]])  # the place -1 has the 0
         tallies = []
-        for left, count in zip(_contexts(block, counts, n_texts), counts[1:], strict=True):
+        for left, count in zip(_contexts(block.begins, counts, n_texts), counts[1:], strict=True):
             others = np.frexp(np.where(block.training, left - 1, 0).clip(0).astype(np.float64))[1]
             tallies += [np.bincount(others[(others > 0) & (count == 1)], minlength=_CLASSES), np.bincount(others[others > 0], minlength=_CLASSES)]
+        by_word = np.zeros(len(block.words), np.int64)
+        by_word[block.tokens] = counts[0]
+        counts[0] = by_word
         return pa.table({
-            **{c: blocks.column(c) for c in ("doc_ids", "training", "sizes", "tokens", "words")},
+            **{c: blocks.column(c) for c in ("doc_ids", "training", "sizes", "tokens")},
             "counts": pa.array([[_packed(c.astype(np.min_scalar_type(c.max()))) for c in counts]], pa.list_(pa.binary())),
             "tallies": pa.array([np.concatenate(tallies).tolist()], pa.list_(pa.int64())),
         })
@@ -213,78 +228,90 @@ def _counted(n_texts: int):
     return run
 
 
-class Arcs:
-    """Arcs by key, each with its weight, a log10 probability, and the state that it leads to."""
-
-    def __init__(self, keys: list[np.ndarray], chances: list[np.ndarray], targets: list[np.ndarray]):
-        self.places = dict(zip(np.concatenate(keys).tolist(), itertools.count(), strict=False))
-        self.weights = np.log10(np.concatenate(chances)).tolist()
-        self.targets = np.concatenate(targets).tolist()
+_ROOT, _BEGINNING, _FIRST_WORD = 0, 1, 2
 
 
 class Automaton:
-    """The states and arcs that some texts can reach.
+    """The states and arcs that some texts can reach; weights are log10 probabilities.
 
-    An arc of a word has the key ``state * n_words + word``, a failure arc that of its state.
+    The root's arcs come first, one for each word.  Those of other states are found by the key
+    ``state * n_words + word``; each of these states has a failure arc, too.
     """
 
-    def __init__(self, n_words: int, arcs: Arcs, failures: Arcs):
-        self.n_words, self.arcs, self.failures = n_words, arcs, failures
-
-    def read(self, words: list[int], end: int, state: int, total: float) -> tuple[list[float], int, float]:
-        """Go on from a state and what was added up so far: the sum at each text's end, and where the reading stopped."""
-        n_words, find, weights, targets = self.n_words, self.arcs.places.get, self.arcs.weights, self.arcs.targets
-        failures, fail_weights, fail_targets = self.failures.places, self.failures.weights, self.failures.targets
-        sums = []
-        for word in words:
-            while (arc := find(state * n_words + word)) is None:
-                failure = failures[state]
-                total += fail_weights[failure]
-                state = fail_targets[failure]
-            total += weights[arc]
-            state = targets[arc]
-            if word == end:
-                sums.append(total)
-                total = 0.0
-        return sums, state, total
-
-
-_ROOT, _BEGINNING, _FIRST_WORD = 0, 1, 2
-
-
-def _read_block(block: Block, counts: list[np.ndarray], n: int, v: int, n_texts: int, news: np.ndarray, most_tokens: int) -> Iterator[float]:
-    """Log10 probability of each text; ``news`` is ``e`` by length and class.
-
-    The block is read in parts, each with the automaton of its tokens; the state is carried from part to
-    part, so a text may be of any length.  A text's end leads to the beginning of the next.
+    def __init__(self, root: tuple[np.ndarray, ...], own: tuple[np.ndarray, ...], failures: tuple[np.ndarray, ...]):
+        """Weights and targets of the root's and of the failure arcs; keys, chances and targets of the other arcs."""
+        keys, chances, targets = own
+        keys = pd.Index(keys)
+        first = ~keys.duplicated()
+        self.n_words, self.keys = len(root[0]), keys[first]
+        self.weights = np.concatenate([root[0], np.log10(chances[first])])
+        self.targets = np.concatenate([root[1], targets[first]])
+        self.fail_weights, self.fail_targets = failures
+
+    def read(self, words: np.ndarray) -> np.ndarray:
+        """Read each column from the root downwards, all side by side: the sum of the weights of the arcs taken for each word."""
+        sums = np.zeros(words.shape)
+        state = np.full(words.shape[1], _ROOT)
+        for word, total in zip(words, sums, strict=True):
+            arc = np.where(state == _ROOT, word, -1)
+            waiting = np.flatnonzero(arc < 0)
+            while len(waiting):
+                own = self.keys.get_indexer(state[waiting] * self.n_words + word[waiting])
+                arc[waiting] = np.where(own < 0, -1, own + self.n_words)
+                waiting = waiting[own < 0]
+                failing = state[waiting]
+                total[waiting] += self.fail_weights[failing]
+                state[waiting] = shorter = self.fail_targets[failing]
+                arc[waiting[shorter == _ROOT]] = word[waiting[shorter == _ROOT]]
+                waiting = waiting[shorter != _ROOT]
+            total += self.weights[arc]
+            state = self.targets[arc]
+        return sums
+
+
+def _read_block(
+        tokens: np.ndarray, begins: np.ndarray, counts: list[np.ndarray],
+        n: int, v: int, n_texts: int, news: np.ndarray, most_tokens: int) -> np.ndarray:
+    """Log10 probability of each token; ``counts`` are as :func:`_counted` has them, ``news`` is ``e`` by length and class.
+
+    The block is read in parts, each with the automaton of its tokens and the two before them, so a text may be of
+    any length.  A text's end leads to the beginning of the next.
     """
-    n_words, end = len(block.words), int(block.tokens[-1])
-    pair_places = next(place for order, _, place in block.keys() if order == 2)
-    left_pairs = _before(pair_places, block.begins, -1)
-    left_words = _before(block.tokens, block.begins, -1)
-    contexts = _contexts(block, counts, n_texts)
-    state, total = _BEGINNING, 0.0
-    for at in range(0, len(block.tokens), most_tokens):
-        part = slice(at, at + most_tokens)
-        words, left_word, left_pair = (x[part].astype(np.int64) for x in (block.tokens, left_words, left_pairs))
-        one, two, three = (c[part].astype(np.int64) for c in counts)
+    n_words, end = len(counts[0]), int(tokens[-1])
+    left_words = _before(tokens, begins, -1).astype(np.int64)
+    pair_places, pairs = pd.factorize(left_words * n_words + tokens)
+    left_pairs = _before(pair_places, begins, -1)
+    contexts = _contexts(begins, [counts[0][tokens], counts[1]], n_texts)
+    after_root = np.where(counts[0] > 0, np.arange(n_words) + _FIRST_WORD, _ROOT)
+    after_root[end] = _BEGINNING
+    root_chances = _root_arcs(counts[0], n, v)
+    root = np.log10(root_chances), after_root
+    n_states = _FIRST_WORD + n_words + len(pairs)
+    failures = np.zeros(n_states), np.full(n_states, _ROOT)
+    scores = np.empty(len(tokens))
+    for at in range(0, len(tokens), most_tokens):
+        stop = min(at + most_tokens, len(tokens))
+        part = slice(max(0, at - _MEMORY), stop)
+        words, left_word, left_pair = tokens[part], left_words[part], left_pairs[part]
         left_one = np.where(left_word < 0, _BEGINNING, left_word + _FIRST_WORD)
         left_two = np.where(left_pair < 0, -1, left_pair + _FIRST_WORD + n_words)  # none before a text's first token
-        after_one = np.where(words == end, _BEGINNING, np.where(one > 0, words + _FIRST_WORD, _ROOT))
-        after_two = np.where(words == end, _BEGINNING, pair_places[part] + _FIRST_WORD + n_words)
-        chance = _root_arcs(one, n, v)
-        arcs, failures = [(_ROOT * n_words + words, chance, after_one)], []
-        steps = ((contexts[0], two, left_one, np.full(len(words), _ROOT)), (contexts[1], three, left_two, left_one))
+        after = np.where(words == end, _BEGINNING, pair_places[part] + _FIRST_WORD + n_words)
+        chance, arcs = root_chances[words], []
+        steps = ((contexts[0], counts[1], left_one, np.full(len(words), _ROOT)), (contexts[1], counts[2], left_two, left_one))
         for (context, count, before, shorter), new in zip(steps, news, strict=True):
-            left = context[part].astype(np.int64)
+            left, count = context[part].astype(np.int64), count[part]
             fail = np.where(left > 0, new[np.frexp(left.astype(np.float64))[1]], 1.0)
             chance = (1 - fail) * count / np.maximum(left, 1) + fail * chance
             own, known = count > 0, before >= 0
-            arcs.append((before[own] * n_words + words[own], chance[own], after_two[own]))
-            failures.append((before[known], fail[known], shorter[known]))
-        automaton = Automaton(n_words, Arcs(*zip(*arcs, strict=True)), Arcs(*zip(*failures, strict=True)))
-        sums, state, total = automaton.read(words.tolist(), end, state, total)
-        yield from sums
+            arcs.append((before[own] * n_words + words[own], chance[own], after[own]))
+            for values, value in zip(failures, (np.log10(fail), shorter), strict=True):
+                values[before[known]] = value[known]
+        automaton = Automaton(root, tuple(map(np.concatenate, zip(*arcs, strict=True))), failures)
+        # Stretches of the part side by side, each after the words that its first state depends on.
+        places = np.arange(at, stop, _STRETCH) + np.arange(-_MEMORY, _STRETCH)[:, None]
+        stretches = np.where(places < 0, end, tokens[places.clip(0, stop - 1)]).astype(np.int64)
+        scores[at:stop] = automaton.read(stretches)[_MEMORY:].T.ravel()[:stop - at]
+    return scores
 
 
 def _root_arcs(counts: np.ndarray, n: int, v: int) -> np.ndarray:
@@ -295,16 +322,19 @@ def _score(n: int, v: int, n_texts: int, news: np.ndarray, most_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for one in (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows)):
             (row,) = one.to_pylist()
-            block = Block(row)
-            counts = [_unpacked(c, f"u{len(c) // len(block.tokens)}") for c in row["counts"]]
+            tokens, sizes = _unpacked(row["tokens"], np.int32), np.array(row["sizes"], np.int64)
+            begins = np.cumsum(sizes) - sizes
+            lengths = (int(tokens.max()) + 1, len(tokens), len(tokens))
+            counts = [_unpacked(c, f"u{len(c) // k}") for c, k in zip(row["counts"], lengths, strict=True)]
+            scores = _read_block(tokens, begins, counts, n, v, n_texts, news, most_tokens)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": one.column("doc_ids").flatten(),
                 "training": pa.array(row["training"], pa.bool_()),
-                "n_tokens": block.sizes,
-                "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), block.begins),
-                "train_tokens": np.full(len(block.sizes), n),
-                "base_score": np.add.reduceat(np.log10(_root_arcs(counts[0], n, v)), block.begins),
-                "score": np.fromiter(_read_block(block, counts, n, v, n_texts, news, most_tokens), np.float64, len(block.sizes)),
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat((counts[0] > 0)[tokens].astype(np.int64), begins),
+                "train_tokens": np.full(len(sizes), n),
+                "base_score": np.add.reduceat(np.log10(_root_arcs(counts[0], n, v))[tokens], begins),
+                "score": np.add.reduceat(scores, begins),
             })
 
     return run
@@ -318,18 +348,19 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     """
     narrow = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     kind = dict(narrow.dtypes)["doc_id"]
-    held = f"doc_ids array<{kind}>, training array<boolean>, sizes array<bigint>, tokens binary, words binary"
-    with scratch_tables(docs.sparkSession, "language-model") as keep:
-        blocks = keep(narrow.mapInArrow(partial(_blocks, most_tokens=BLOCK_TOKENS), f"block string, {held}"))
+    held = f"doc_ids array<{kind}>, training array<boolean>, sizes array<bigint>, tokens binary"
+    with scratch_tables(docs.sparkSession, "language-model") as keep, shuffles_freed(docs.sparkSession):
+        blocks = keep(narrow.mapInArrow(partial(_blocks, most_tokens=BLOCK_TOKENS), f"block string, {held}, words binary"))
         n_texts, n_tokens = blocks.agg(
             F.sum(F.size(F.filter("training", lambda t: t))), F.sum(F.length("tokens") / 4)).first()
         bits = max(0, int(n_tokens or 0) // RANGE_KEYS).bit_length()
         # One length after the other, so that no task holds more than one kind of key.
-        answers = reduce(DataFrame.unionByName, [
-            keep(blocks.mapInArrow(_requests(length, bits), "length int, part bigint, block string, keys binary, counts binary")
-                 .groupBy("length", "part").applyInArrow(
-                     _add_up, "block string, length int, part bigint, totals binary, seen bigint, tokens bigint"))
-            for length in (1, 2, 3)])
+        with arrow_batch_rows(docs.sparkSession, _BLOCKS_AT_ONCE):
+            answers = reduce(DataFrame.unionByName, [
+                keep(blocks.mapInArrow(_requests(length, bits), "length int, part bigint, block string, keys binary, counts binary")
+                     .groupBy("length", "part").applyInArrow(
+                         _add_up, "block string, length int, part bigint, totals binary, seen bigint, tokens bigint"))
+                for length in (1, 2, 3)])
         v, n = answers.where("length = 1").agg(F.sum("seen"), F.sum("tokens")).first()
         counted = keep(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
             _counted(n_texts or 0), f"{held}, counts array<binary>, tallies array<bigint>"))
@@ -338,7 +369,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         for at, total in counted.select(F.posexplode("tallies").alias("at", "tally")).groupBy("at").agg(F.sum("tally")).collect():
             tallies[at] = total
         new, seen = tallies.reshape(2, 2, _CLASSES).swapaxes(0, 1)
-        return counted.mapInArrow(
-            _score(n or 0, v or 0, n_texts or 0, (new + 0.5) / (seen + 1), READ_TOKENS),
-            f"doc_id {kind}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
-        ).checkpoint()
+        with arrow_batch_rows(docs.sparkSession, 1):
+            return counted.mapInArrow(
+                _score(n or 0, v or 0, n_texts or 0, (new + 0.5) / (seen + 1), READ_TOKENS),
+                f"doc_id {kind}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
+            ).checkpoint()
