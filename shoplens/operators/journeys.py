visit_depth_by_source: sum up the visit log once

Symptom: visit_depth_by_source wrote 699 MB and read 848 MB of shuffle for 0.09 GB of logs.
Evidence: The plan scanned and summed up the visit log twice (250 MB of shuffle each time), and sent clicks and sessions through three more exchanges to find each session's last ad.
Fix: One time line per user and day finds the ad for most sessions; a day's sessions before its first click are added up and take the last ad of earlier days.
Effect: at 1 GB of input CPU 1026 -> 563 s, shuffle 8.46 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.56 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 772 -> 503 MB; at 6 GB of input CPU 4606 -> 2576 s, shuffle 54.26 -> 25.95 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.34 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1035 -> 702 s, shuffle 8.85 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.55 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 772 -> 503 MB.

@@ -82,28 +82,28 @@ def purchase_paths(actions: DataFrame, share: float = 0.05, least: int = 2) -> D
 def visit_depth_by_source(clicks: DataFrame, actions: DataFrame) -> DataFrame:
     """Sessions by the ad their user clicked last before them, with mean pages and orders; no ad is an empty text.
 
-    Clicks and sessions are put on one time line per user and day.  A day begins with the last click of the days before
-    it, so a very active user's events are sorted a day at a time.
+    Clicks and sessions are put on one time line per user and day, so a very active user's events are sorted a day at a time.
+    A day's sessions before its first click are added up and then take the last ad of the days before.
     """
-    day = F.floor(F.col("ts") / DAY_MS)
-    # One click for each time: of equal ones, that on the smallest ad.
-    shown = clicks.where("ts is not null").groupBy("user_id", "ts").agg(F.min("ads_id").alias("ads_id")).select(
-        "user_id", day.alias("day"), "ts", F.struct("ts", "ads_id").alias("click"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     sessions = session_summary(actions).select(
-        F.col("user_id").cast("string").alias("user_id"), "pages", "orders",
-        F.timestamp_diff("MILLISECOND", epoch, F.col("started").cast("timestamp_ntz")).alias("ts")).withColumn("day", day)
-    days = shown.select("user_id", "day", "click").unionByName(
-        sessions.select("user_id", "day"), allowMissingColumns=True).groupBy("user_id", "day").agg(F.max("click").alias("click"))
-    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("user_id", "day", F.last("click", ignorenulls=True).over(earlier).alias("click")).where("click is not null")
-    # At one time, sessions come before clicks, which must be earlier; what is carried over comes first.
-    line = Window.partitionBy("user_id", "day").orderBy(F.asc_nulls_first("ts"), F.desc("is_session")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    events = carried.withColumn("ts", F.lit(None).cast("bigint")).unionByName(shown).withColumn("is_session", F.lit(False)).unionByName(
-        sessions.where("ts is not null").withColumn("is_session", F.lit(True)), allowMissingColumns=True)
-    sourced = events.withColumn("click", F.last("click", ignorenulls=True).over(line)).where("is_session").select(
-        F.coalesce("click.ads_id", F.lit("")).alias("source"), "pages", "orders")
-    untimed = sessions.where("ts is null").select(F.lit("").alias("source"), "pages", "orders")
-    return sourced.unionByName(untimed).groupBy("source").agg(
-        F.count(F.lit(1)).alias("sessions"), F.avg("pages").alias("pages_per_session"), F.avg("orders").alias("orders_per_session"))
+        F.col("user_id").cast("string").alias("user_id"), F.lit(1).alias("sessions"), "pages", "orders",
+        F.timestamp_diff("MILLISECOND", epoch, F.col("started").cast("timestamp_ntz")).alias("ts"))
+    events = clicks.where("ts is not null").select("user_id", "ts", "ads_id").unionByName(sessions, allowMissingColumns=True).withColumn(
+        "day", F.floor(F.col("ts") / DAY_MS))
+    # At one time, sessions come before clicks, which must be earlier; of equal clicks, that on the smallest ad counts.
+    line = Window.partitionBy("user_id", "day").orderBy("ts", F.desc_nulls_first("ads_id"))
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    source = F.last("ads_id", ignorenulls=True).over(so_far)
+    told = events.select(
+        "user_id", "day", "ads_id", source.alias("source"), F.lead("ads_id").over(line).isNotNull().alias("click_next"),
+        F.lead(F.lit(1)).over(line).isNull().alias("ends_day"),
+        *(F.when(source.isNull(), F.sum(c).over(so_far)).otherwise(F.col(c)).alias(c) for c in ("sessions", "pages", "orders")),
+    ).where("ends_day or if(source is null, click_next, ads_id is null)")
+    # Sessions that have their ad, and tell later days nothing, stay apart from the user's days.
+    apart = F.when(F.col("source").isNotNull() & ~F.col("ends_day"), F.col("day"))
+    days = Window.partitionBy("user_id", apart).orderBy("day", "ends_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.last("source", ignorenulls=True).over(days)
+    return told.withColumn("source", F.coalesce(carried, F.lit(""))).where("sessions is not null").groupBy("source").agg(
+        F.sum("sessions").alias("sessions"), (F.sum("pages") / F.sum("sessions")).alias("pages_per_session"),
+        (F.sum("orders") / F.sum("sessions")).alias("orders_per_session"))

@@ -2,10 +2,13 @@
 
 import random
 from collections import defaultdict
+from datetime import datetime, timezone
 from itertools import combinations
 
 import pytest
+from pyspark.sql.types import StructField, StructType
 
+from shoplens import schemas
 from shoplens.operators import ad_traffic, ads, journeys, rings
 from shoplens.plans import ad_reports, loads, shop_reports
 from shoplens.sources.tables import ad_log, visit_actions
@@ -135,3 +138,34 @@ def test_summaries_of_late_clicks_add_up(spark):
     both = ad_traffic.daily_reach(first).union(ad_traffic.daily_reach(late))
     (row,) = ad_traffic.reach_between(both, "d", "d").collect()
     assert row.clicks == 40000 and row.users == pytest.approx(30000, rel=0.05)
+
+
+def test_visit_depth_by_source(spark):
+    draw = random.Random(7)
+    # Made-up logs over five days: equal times, resent messages, sessions without a time and rows without a user.
+    second = 1_790_000_000
+    clicks = [(draw.choice("1234"), second + draw.randint(0, 40) * 10_000, draw.choice(["2", "10", "3"])) for _ in range(60)]
+    clicks += clicks[:10]
+    rows = []
+    for s in range(80):
+        user = draw.choice([1, 2, 3, 4, 5, None])
+        start = draw.choice([None, second + draw.randint(-2, 42) * 10_000])
+        for k in range(draw.randint(1, 4)):
+            time = start and datetime.fromtimestamp(start + k, timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+            rows.append((start, action(user_id=user, session_id=f"s{s}", page_id=draw.choice([1, 2, None]), action_time=time,
+                                       order_category_ids=draw.choice(["1", "", None]))))
+    rows += rows[:10]
+    visits = defaultdict(list)
+    for start, row in rows:
+        visits[row[1], row[2], start].append(row)
+    expected = defaultdict(list)
+    for (user, _, start), seen in visits.items():
+        before = [(-ts, ad) for who, ts, ad in clicks if start and who == str(user) and ts < start]
+        expected[min(before)[1] if before else ""].append((len({r[3] for r in seen}), sum(bool(r[8]) for r in seen)))
+    messages = ad_messages(spark, [f"{ts * 1000} North Varn {user} {ad}" for user, ts, ad in clicks])
+    # Ids and times may be missing, whatever the log promises.
+    schema = StructType([StructField(f.name, f.dataType, True) for f in schemas.VISIT_ACTION.fields])
+    log = spark.createDataFrame([row for _, row in rows], schema)
+    for read, told in ((log, expected), (log.limit(0), {})):
+        got = {r.source: (r.sessions, r.pages_per_session, r.orders_per_session) for r in journeys.visit_depth_by_source(ads.valid_clicks(messages), read).collect()}
+        assert got == {ad: (len(v), sum(p for p, _ in v) / len(v), sum(n for _, n in v) / len(v)) for ad, v in told.items()}

@@ -51,3 +51,9 @@ def test_area_report_scans_the_log_once(spark, mid_dir):
     final = df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
     scans = [line for line in final.splitlines() if "FileScan parquet" in line and "visit_action" in line]
     assert len(scans) == 1, scans
+
+
+def test_visit_depth_sums_up_the_log_once(spark, small_dir):
+    text = plan_text(ad_reports.visit_depth_by_source(spark, small_dir))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert sum("visit_action" in line for line in scans) == 1 and len(scans) == 2, scans
