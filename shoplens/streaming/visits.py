live_visits: users of a slot share their timers

Symptom: live_visits took 3406 s of Python time per GB of ad log, over 0.04 GB.
Evidence: Each user had a timer and a state of their own, so the state store was called several times for each of 149,000 users; ending their last visits alone took 48 s of task time.
Fix: Users who share a slot share the timer and the list of visits still going on, and their changes leave the state together. Each user's visits are still read and written on their own.
Effect: at 1 GB of input CPU 4254 -> 2552 s, shuffle 1.59 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 208 -> 178 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 18978 -> 12451 s, shuffle 9.50 -> 9.88 GB, spill 9.03 -> 8.07 GB, read 6.82 -> 6.82 GB, longest task 893 -> 989 s, peak JVM execution memory of a task 1812 -> 1711 MB; with hot keys, at 1 GB of input CPU 3679 -> 2718 s, shuffle 1.59 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 168 -> 188 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -2,7 +2,8 @@
 
 Spark's state store holds each user's visits.  A click extends the visit it is near to, joins two into one or starts a new
 one, however late it arrives.  A visit is over once the user has a later one, or once the newest click of all
-users is past its idle time: then a timer in event time fires.  No click is dropped for being late.
+users is past its idle time: then a timer in event time fires.  No click is dropped for being late.  Users who share a slot
+share its timers and the list of visits still going on, while each one's visits are read and written on their own.
 
 Each micro-batch writes the visits that it changed to the visit table, and publishes those that are over to the serving
 store.  One that a late click changes is published again, and one that has been joined to an earlier visit is set
@@ -28,6 +29,8 @@ from shoplens.streaming.tables import BatchTable
 
 IDLE_MS = 30 * 60_000
 VISITS_HASH = "ad_visits"
+#: Users are spread over so many slots.  A call to the state store costs far more than the few visits it reads or writes.
+_SLOTS = 1 << 12
 
 VISIT_SCHEMA = StructType([
     StructField("user_id", StringType(), True),
@@ -62,35 +65,56 @@ def _visits(packed: str) -> list[Visit]:
 
 
 class UserVisits(StatefulProcessor):
-    """One user's visits."""
+    """The visits of a slot's users."""
 
     def __init__(self, idle_ms: int):
         self.idle_ms = idle_ms
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.visits = handle.getValueState("visits", "visits string")
-
-    def _stored(self) -> list[Visit]:
-        stored = self.visits.get()
-        return _visits(stored[0]) if stored else []
+        self.visits = handle.getMapState("visits", "user_id string", "visits string")
+        # {user: their last visit, as it leaves the state once it is over}, as JSON.
+        self.going_on = handle.getValueState("going_on", "visits string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        before = self._stored()
-        now = joined([*before, *(v for r in rows for v in _visits(r.visits))], self.idle_ms)
-        self.visits.update((_packed(now),))
-        if before[-1:] != now[-1:]:
-            self.handle.registerTimer(now[-1][1] + self.idle_ms)
-        starts = {v[0] for v in now}
-        changes = [self._change(v, v != now[-1]) for v in set(now) - set(before) | set(before[-1:]) & set(now[:-1])]
-        changes += [self._change((started, ended, 0, frozenset()), True) for started, ended, *_ in before if started not in starts]
-        if changes:
-            yield Row(user_id=key[0], changes=json.dumps(changes))
+        new: dict[str, list[Visit]] = {}
+        for r in rows:
+            new.setdefault(r.user_id, []).extend(_visits(r.visits))
+        last = {}
+        for user, visits in new.items():
+            stored = self.visits.getValue((user,))
+            before = _visits(stored[0]) if stored else []
+            now = joined([*before, *visits], self.idle_ms)
+            self.visits.updateValue((user,), (_packed(now),))
+            if before[-1:] != now[-1:]:
+                last[user] = self._change(now[-1], True)
+            starts = {v[0] for v in now}
+            changes = [self._change(v, v != now[-1]) for v in set(now) - set(before) | set(before[-1:]) & set(now[:-1])]
+            changes += [self._change((started, ended, 0, frozenset()), True) for started, ended, *_ in before if started not in starts]
+            if changes:
+                yield Row(user_id=user, changes=json.dumps(changes))
+        if last:
+            self._wait_for(self._going_on() | last)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        last = self._stored()[-1]
-        if last[1] + self.idle_ms == expiredTimerInfo.getExpiryTimeInMs():
-            yield Row(user_id=key[0], changes=json.dumps([self._change(last, True)]))
+        # The other visits whose time is up end with the one that the timer was set for.
+        until = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs() - 1) - self.idle_ms
+        going_on = self._going_on()
+        over = {user: visit for user, visit in going_on.items() if visit["ended"] <= until}
+        if over:
+            self._wait_for({user: visit for user, visit in going_on.items() if user not in over})
+        for user, visit in over.items():
+            yield Row(user_id=user, changes=json.dumps([visit]))
+
+    def _going_on(self) -> dict[str, dict]:
+        stored = self.going_on.get()
+        return json.loads(stored[0]) if stored else {}
+
+    def _wait_for(self, going_on: dict[str, dict]) -> None:
+        """Keeps the visits that are going on, and sets a timer for the first that may end."""
+        self.going_on.update((json.dumps(going_on),))
+        if going_on:
+            self.handle.registerTimer(min(visit["ended"] for visit in going_on.values()) + self.idle_ms)
 
     def close(self) -> None:
         pass
@@ -117,10 +141,12 @@ def _parts_of_visits(idle_ms: int):
 class LiveVisits:
     """Visit table, serving store and checkpoint of one such stream under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, idle_ms: int = IDLE_MS, store=None):
+    def __init__(self, spark: SparkSession, root: str, idle_ms: int = IDLE_MS, store=None, slots: int = _SLOTS):
+        """``slots`` must stay the same for a checkpoint."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.idle_ms = idle_ms
+        self.slots = slots
         self.checkpoint = f"{self.root}/checkpoint"
         self.visits = BatchTable(spark, f"{self.root}/visits", VISIT_SCHEMA, ["user_id", "started"])
         self.store = store if store is not None else ServingStore(spark, f"{self.root}/serving")
@@ -132,7 +158,8 @@ class LiveVisits:
         clock = F.when(F.col("ts") <= F.unix_millis("arrival_ts"), F.timestamp_millis("ts"))
         parts = clicks.withColumn("clock", clock).withWatermark("clock", "0 seconds").select("user_id", "ts", "ads_id").mapInArrow(
             _parts_of_visits(self.idle_ms), "user_id string, visits string")
-        changed = parts.groupBy("user_id").transformWithState(UserVisits(self.idle_ms), "user_id string, changes string", "Update", "EventTime")
+        slotted = parts.withColumn("slot", F.pmod(F.xxhash64("user_id"), F.lit(self.slots)))
+        changed = slotted.groupBy("slot").transformWithState(UserVisits(self.idle_ms), "user_id string, changes string", "Update", "EventTime")
         return unpacked(changed, "changes", StructType(VISIT_SCHEMA.fields[1:]))
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 import json
 import random
 import uuid
+from types import SimpleNamespace
 
 import pyarrow as pa
 
@@ -14,7 +15,7 @@ from shoplens.sources.adlog_stream import action_stream, ad_log_stream
 from shoplens.sources.tables import ad_log, registered_ads, visit_actions
 from shoplens.streaming.ad_searches import AdSearches
 from shoplens.streaming.advertisers import AdvertiserDashboard
-from shoplens.streaming.visits import IDLE_MS, LiveVisits, _parts_of_visits
+from shoplens.streaming.visits import IDLE_MS, LiveVisits, UserVisits, _parts_of_visits
 from tests.oracle import assert_same_rows
 from tests.rows import ad_messages
 
@@ -48,6 +49,36 @@ def test_a_user_sends_one_row_for_many_batches_of_clicks():
     assert [(r["user_id"], json.loads(r["visits"])) for r in sent] == [("u", [[0, 19 * 60_000, 20, ["1"]]])]
 
 
+class Slot:
+    """State of one slot in memory, with the timers set."""
+
+    def __init__(self):
+        self.values, self.timers = {}, []
+
+    def getMapState(self, name, *schema):
+        return SimpleNamespace(getValue=self.values.get, updateValue=self.values.__setitem__)
+
+    def getValueState(self, name, schema):
+        return SimpleNamespace(get=lambda: self.values.get(name), update=lambda value: self.values.__setitem__(name, value))
+
+    def registerTimer(self, at):
+        self.timers.append(at)
+
+
+def test_users_of_a_slot_share_a_timer():
+    slot, visits = Slot(), UserVisits(IDLE_MS)
+    visits.init(slot)
+    # Made-up clicks of 50 users, a minute apart.
+    clicks = [SimpleNamespace(user_id=f"u{k}", visits=json.dumps([[k * 60_000, k * 60_000, 1, ["1"]]])) for k in range(50)]
+    told = list(visits.handleInputRows((7,), iter(clicks), None))
+    assert len(told) == 50 and slot.timers == [IDLE_MS]
+    # The newest click is 20 minutes past the first visit's idle time: a visit that may still take it in goes on.
+    now = SimpleNamespace(getCurrentWatermarkInMs=lambda: IDLE_MS + 20 * 60_000)
+    over = [r.user_id for r in visits.handleExpiredTimer((7,), now, SimpleNamespace(getExpiryTimeInMs=lambda: IDLE_MS))]
+    assert over == [f"u{k}" for k in range(20)] and slot.timers == [IDLE_MS, IDLE_MS + 20 * 60_000]
+    assert not list(visits.handleExpiredTimer((7,), now, SimpleNamespace(getExpiryTimeInMs=lambda: IDLE_MS)))
+
+
 def test_late_clicks_extend_and_join_visits(spark):
     draw = random.Random(8)
     base, minute = 1_790_000_000_000, 60_000
